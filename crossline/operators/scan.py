@@ -22,14 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossline.functions.money import market_cap_crores
+from crossline.functions.timeutil import end_of_day_utc
 from crossline.operators.alignment import align_calendar, in_window, scan_window_bars
 from crossline.operators.crosses import DROP, GOLDEN, detect_crosses, recent
 from crossline.operators.indicators import moving_averages
 from crossline.operators.screening import screen_universe, universe_tickers
-from crossline.operators.snapshots import company_info_as_of
+from crossline.operators.snapshots import company_info_as_of, latest_snapshot
 from crossline.params import DROP as DROP_PARAMS
 from crossline.params import GOLDEN as GOLDEN_PARAMS
 from crossline.params import ScanParams, as_date
+from crossline.session import materialize
 
 SIGNAL_COLUMNS = ("ticker", "company_name", "market_cap_crores", "share_price", "cross_date")
 
@@ -51,18 +53,35 @@ class Screener:
 
     def __init__(self, bars: DataFrame, company_info: DataFrame, index_members: DataFrame,
                  as_of: dt.date, index_code: str | None = None,
-                 min_market_cap: int | None = None):
+                 min_market_cap: int | None = None, materialize_shared: bool = True,
+                 info_is_parsed: bool = False):
+        """``bars`` are current bars; ``company_info`` raw fetches, or parsed
+        snapshots when ``info_is_parsed``.  With ``materialize_shared`` the
+        snapshots and the widest scan window are checkpointed once and shared
+        by every branch of the run's plans.
+        """
         self.bars = bars
         self.company_info = company_info
         self.index_members = index_members
         self.as_of = as_date(as_of)
         self.index_code = index_code
         self.min_market_cap = GOLDEN_PARAMS.min_market_cap if min_market_cap is None else min_market_cap
+        self.materialize_shared = materialize_shared
+        self.info_is_parsed = info_is_parsed
+        self._windows: dict[int, DataFrame] = {}
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize_shared else df
 
     # -- screening ---------------------------------------------------------
     @cached_property
     def snapshots(self) -> DataFrame:
-        return company_info_as_of(self.company_info, self.as_of)
+        if self.info_is_parsed:
+            cutoff = end_of_day_utc(self.as_of)
+            snaps = latest_snapshot(self.company_info.where(F.col("fetched_at") < cutoff))
+        else:
+            snaps = company_info_as_of(self.company_info, self.as_of)
+        return self._shared(snaps)
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -74,8 +93,18 @@ class Screener:
 
     # -- bars ----------------------------------------------------------------
     def window_bars(self, window_days: int) -> DataFrame:
-        """Current bars with ``as_of - window_days <= trade_date < as_of``."""
-        return scan_window_bars(self.bars.where(in_window(self.as_of, window_days)))
+        """Current bars with ``as_of - window_days <= trade_date < as_of``.
+
+        The widest window asked for so far (at least both standard scans') is
+        computed once; narrower windows are filters over it.
+        """
+        widest = max([window_days, GOLDEN_PARAMS.window_days, DROP_PARAMS.window_days])
+        for days, bars in self._windows.items():
+            if days >= window_days:
+                return bars if days == window_days else bars.where(in_window(self.as_of, window_days))
+        bars = self._shared(scan_window_bars(self.bars.where(in_window(self.as_of, widest))))
+        self._windows[widest] = bars
+        return bars if widest == window_days else bars.where(in_window(self.as_of, window_days))
 
     def screened_bars(self, window_days: int) -> DataFrame:
         return self.window_bars(window_days).join(self.screened, "ticker", "left_semi")

@@ -59,3 +59,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+
+    Used for intermediates that several branches of one plan consume (as-of
+    snapshots, a scan window of current bars, the whole current-bar history):
+    they are computed and shuffled once instead of once per branch, lineage is
+    cut so a lost executor does not replay the raw scans, and the hash
+    partitioning by ticker survives, so later per-ticker joins and windows do
+    not shuffle again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

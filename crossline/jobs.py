@@ -343,3 +343,42 @@ def shared_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recipient_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.recipient_audit(Tables(spark, tables_dir).subscribers)
 
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_work(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = work_dir(spark, name)
+    return f"{root}/data", f"{root}/checkpoint"
+
+
+def streaming_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crossline.streaming import bars as streamed
+    data, checkpoint = _stream_work(spark, "stream-bars")
+    streamed.start_bar_upsert(spark, tables_dir, data, checkpoint,
+                              file_glob="daily_bars.parquet").awaitTermination()
+    return streamed.current_table(spark, data)
+
+
+def _alerts(spark: SparkSession, tables_dir: str, factor: str) -> DataFrame:
+    from crossline.streaming import bars as streamed
+    data, checkpoint = _stream_work(spark, f"stream-{factor}-alerts")
+    streamed.start_alerts(spark, tables_dir, data, checkpoint, factor,
+                          file_glob="daily_bars.parquet").awaitTermination()
+    return streamed.current_alerts(spark, data)
+
+
+def streaming_golden_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _alerts(spark, tables_dir, GOLDEN)
+
+
+def streaming_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _alerts(spark, tables_dir, "drop")
+
+
+def streaming_company_info_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crossline.streaming import company_info as streamed
+    data, checkpoint = _stream_work(spark, "stream-company-info")
+    streamed.start_latest_company_info(spark, tables_dir, data, checkpoint,
+                                       file_glob="company_info.parquet").awaitTermination()
+    return streamed.latest_company_info(spark, data)

@@ -184,3 +184,339 @@ DROP_CROSS_SCAN_SQL = scan_sql("drop", 21, "strict")
 GOLDEN_CROSS_LOOKBACK_365_SQL = scan_sql("golden", 40, "bridge", lookback_days=365)
 GOLDEN_CROSS_STRICT_GAPS_SQL = scan_sql("golden", 40, "strict", lookback_days=365)
 DROP_CROSS_WARMUP_40_SQL = scan_sql("drop", 40, "strict")
+
+
+# ---------------------------------------------------------------------------
+# Building blocks for the remaining jobs.
+
+STANDARD_SCAN_CTES = f"""{current_bars_cte()},
+{PARSED_INFO_CTE},
+{snapshot_cte(AS_OF)},
+{UNIVERSE_CTE},
+{screened_cte()}"""
+
+HISTORY_CTES = f"""{current_bars_cte()},
+hist_src AS (SELECT ticker, trade_date, close, exchange_code FROM current_bars),
+{aligned_ctes("hist_src", "h")},
+history AS (
+  SELECT 'golden' AS factor, ticker, trade_date AS cross_date FROM h_prev WHERE {cross_condition("golden", "bridge")}
+  UNION ALL
+  SELECT 'drop', ticker, trade_date FROM h_prev WHERE {cross_condition("drop", "strict")}
+)"""
+
+
+def _golden_window(name: str = "w") -> str:
+    return f"""{window_bars_cte(AS_OF, 50, "wbars")},
+{aligned_ctes("wbars", name)}"""
+
+
+BAR_INGEST_UPSERT_SQL = f"WITH {current_bars_cte()} SELECT * FROM current_bars"
+
+BAR_QUARANTINE_SQL = f"""SELECT DISTINCT ticker, trade_date, loaded_at, reason
+FROM (SELECT ticker, trade_date, loaded_at, {BAR_REASON} AS reason FROM daily_bars)
+WHERE reason IS NOT NULL"""
+
+COMPANY_INFO_INGEST_SQL = f"WITH {PARSED_INFO_CTE} SELECT * FROM parsed_info"
+
+COMPANY_INFO_QUARANTINE_SQL = """SELECT DISTINCT ticker, fetched_at,
+  CASE WHEN NOT json_valid(payload) THEN 'invalid_json' ELSE 'not_an_object' END AS reason,
+  CAST(length(payload) AS INTEGER) AS payload_length
+FROM company_info
+WHERE NOT json_valid(payload) OR CASE WHEN json_valid(payload) THEN json_type(payload) END <> 'OBJECT'"""
+
+UNIVERSE_INGEST_SQL = f"""WITH {UNIVERSE_CTE}
+SELECT DISTINCT index_code, ticker FROM members WHERE ticker IS NOT NULL AND ticker <> ''"""
+
+UNIVERSE_TICKERS_SQL = f"WITH {UNIVERSE_CTE} SELECT ticker FROM universe"
+
+COMPANY_INFO_AS_OF_SQL = f"WITH {PARSED_INFO_CTE}, {snapshot_cte(AS_OF)} SELECT * FROM snap"
+
+SUBSCRIBER_RECIPIENTS_SQL = "SELECT subscriber_id, email FROM subscribers WHERE email IS NOT NULL"
+
+SCREEN_UNIVERSE_SQL = f"WITH {STANDARD_SCAN_CTES} SELECT ticker FROM screened"
+
+MARKET_CAP_FILTER_SQL = f"""WITH {PARSED_INFO_CTE}, {snapshot_cte(AS_OF)}
+SELECT ticker, market_cap FROM snap WHERE coalesce(market_cap, 0) >= 1000"""
+
+MARKET_CAP_CRORES_SQL = f"""WITH {PARSED_INFO_CTE}, {snapshot_cte(AS_OF)}
+SELECT ticker, market_cap,
+       CASE WHEN market_cap <> 0 THEN CAST(market_cap AS DOUBLE) / 10000000 END AS market_cap_crores
+FROM snap"""
+
+INDEX_SCREEN_SQL = f"""WITH {PARSED_INFO_CTE}, {snapshot_cte(AS_OF)}, {UNIVERSE_CTE}
+SELECT m.index_code, m.ticker, s.market_cap
+FROM (SELECT DISTINCT index_code, ticker FROM members WHERE ticker IS NOT NULL AND ticker <> '') m
+JOIN snap s ON s.ticker = m.ticker WHERE coalesce(s.market_cap, 0) >= 1000"""
+
+TICKER_QUARANTINE_SQL = f"""WITH {STANDARD_SCAN_CTES}
+SELECT ticker, 'no_company_info' AS reason FROM universe WHERE ticker NOT IN (SELECT ticker FROM snap)
+UNION ALL
+SELECT ticker, 'no_prices' FROM screened WHERE ticker NOT IN (
+  SELECT ticker FROM current_bars WHERE close IS NOT NULL
+    AND trade_date >= {_d(AS_OF - dt.timedelta(days=50))} AND trade_date < {_d(AS_OF)})"""
+
+SCAN_WINDOW_BARS_SQL = f"""WITH {current_bars_cte()},
+{window_bars_cte(AS_OF, 50, "wbars", only_screened=False)}
+SELECT * FROM wbars"""
+
+SCREENED_BARS_SQL = f"""WITH {STANDARD_SCAN_CTES},
+{window_bars_cte(AS_OF, 50, "wbars")}
+SELECT * FROM wbars"""
+
+CALENDAR_ALIGNED_BARS_SQL = f"""WITH {STANDARD_SCAN_CTES},
+{_golden_window()}
+SELECT ticker, exchange_code, trade_date, close FROM w_aligned"""
+
+MOVING_AVERAGES_SQL = f"""WITH {STANDARD_SCAN_CTES},
+{_golden_window()}
+SELECT ticker, trade_date, close, ma_fast, ma_slow, spread_sign FROM w_ma"""
+
+VALID_AVERAGE_BARS_SQL = f"""WITH {STANDARD_SCAN_CTES},
+{_golden_window()}
+SELECT ticker, trade_date, close, ma_fast, ma_slow, spread_sign FROM w_ma
+WHERE ma_fast IS NOT NULL AND ma_slow IS NOT NULL"""
+
+GOLDEN_CROSS_ALL_SQL = f"""WITH {STANDARD_SCAN_CTES},
+{_golden_window()}
+SELECT ticker, trade_date AS cross_date FROM w_prev WHERE {cross_condition("golden", "bridge")}"""
+
+DROP_CROSS_ALL_SQL = f"""WITH {STANDARD_SCAN_CTES},
+{window_bars_cte(AS_OF, 31, "dbars")},
+{aligned_ctes("dbars", "d")}
+SELECT ticker, trade_date AS cross_date FROM d_prev WHERE {cross_condition("drop", "strict")}"""
+
+_RECENT = f"> {_d(AS_OF - dt.timedelta(days=10))} AND trade_date < {_d(AS_OF)}"
+
+RECENT_UNION_CTES = f"""{STANDARD_SCAN_CTES},
+{_golden_window()},
+{window_bars_cte(AS_OF, 31, "dbars")},
+{aligned_ctes("dbars", "d")},
+recent AS (
+  SELECT 'golden' AS factor, ticker, trade_date AS cross_date FROM w_prev
+  WHERE {cross_condition("golden", "bridge")} AND trade_date {_RECENT}
+  UNION ALL
+  SELECT 'drop', ticker, trade_date FROM d_prev
+  WHERE {cross_condition("drop", "strict")} AND trade_date {_RECENT}
+),
+signals AS (
+  SELECT r.factor, r.ticker, s.short_name AS company_name, s.market_cap,
+         CASE WHEN s.market_cap <> 0 THEN CAST(s.market_cap AS DOUBLE) / 10000000 END AS market_cap_crores,
+         s.current_price AS share_price, r.cross_date
+  FROM recent r JOIN snap s ON s.ticker = r.ticker
+)"""
+
+RECENT_CROSSES_UNION_SQL = f"WITH {RECENT_UNION_CTES} SELECT factor, ticker, cross_date FROM recent"
+
+SIGNALS_WITH_COMPANY_SQL = f"WITH {RECENT_UNION_CTES} SELECT * FROM signals"
+
+TOP_MARKET_CAP_CROSSERS_SQL = f"""WITH {RECENT_UNION_CTES},
+homes AS (SELECT ticker, arg_max(exchange_code, trade_date) AS exchange_code FROM current_bars GROUP BY ticker),
+ranked AS (
+  SELECT s.factor, h.exchange_code, s.ticker, s.cross_date, s.market_cap,
+         row_number() OVER (PARTITION BY s.factor, h.exchange_code
+                            ORDER BY s.market_cap DESC, s.ticker, s.cross_date) AS rank
+  FROM signals s JOIN homes h ON h.ticker = s.ticker WHERE s.market_cap IS NOT NULL
+)
+SELECT factor, exchange_code, CAST(rank AS INTEGER) AS rank, ticker, cross_date, market_cap
+FROM ranked WHERE rank <= 10"""
+
+CROSS_HISTORY_SQL = f"WITH {HISTORY_CTES} SELECT * FROM history"
+
+LATEST_REGIME_SQL = f"""WITH {current_bars_cte()},
+hist_src AS (SELECT ticker, trade_date, close, exchange_code FROM current_bars WHERE trade_date < {_d(AS_OF)}),
+{aligned_ctes("hist_src", "h")},
+last_sign AS (
+  SELECT ticker, max(trade_date) AS last_bar_date, arg_max(spread_sign, trade_date) AS sign
+  FROM h_prev WHERE spread_sign IS NOT NULL GROUP BY ticker
+),
+crosses AS (
+  SELECT ticker,
+    max(CASE WHEN {cross_condition("golden", "bridge")} THEN trade_date END) AS last_golden_date,
+    max(CASE WHEN {cross_condition("drop", "strict")} THEN trade_date END) AS last_drop_date
+  FROM h_prev GROUP BY ticker
+)
+SELECT h.ticker, l.last_bar_date,
+  CASE l.sign WHEN 1 THEN 'above' WHEN -1 THEN 'below' WHEN 0 THEN 'equal' END AS state,
+  c.last_golden_date, c.last_drop_date
+FROM h_home h LEFT JOIN last_sign l ON l.ticker = h.ticker LEFT JOIN crosses c ON c.ticker = h.ticker"""
+
+MARKET_BREADTH_DAILY_SQL = f"""WITH {HISTORY_CTES}
+SELECT exchange_code, trade_date, count(*) AS valid_tickers,
+       count(*) FILTER (WHERE spread_sign = 1) AS above_tickers,
+       CAST(count(*) FILTER (WHERE spread_sign = 1) AS DOUBLE) / count(*) AS above_share
+FROM h_ma WHERE spread_sign IS NOT NULL GROUP BY exchange_code, trade_date"""
+
+EXCHANGE_CROSS_SUMMARY_SQL = f"""WITH {HISTORY_CTES}
+SELECT h.exchange_code, CAST(date_trunc('month', c.cross_date) AS DATE) AS month,
+       count(*) FILTER (WHERE c.factor = 'golden') AS golden_crosses,
+       count(*) FILTER (WHERE c.factor = 'drop') AS drop_crosses,
+       count(DISTINCT c.ticker) AS crossing_tickers
+FROM history c JOIN h_home h ON h.ticker = c.ticker GROUP BY 1, 2"""
+
+CROSS_FORWARD_RETURNS_SQL = f"""WITH {HISTORY_CTES},
+ahead AS (
+  SELECT ticker, trade_date, close,
+         lead(close, 5) OVER w AS c5, lead(close, 21) OVER w AS c21
+  FROM h_aligned WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+)
+SELECT c.factor, c.ticker, c.cross_date, a.close AS close_at_cross,
+       CAST(a.c5 AS DOUBLE) / CAST(a.close AS DOUBLE) - 1 AS return_5,
+       CAST(a.c21 AS DOUBLE) / CAST(a.close AS DOUBLE) - 1 AS return_21
+FROM history c JOIN ahead a ON a.ticker = c.ticker AND a.trade_date = c.cross_date"""
+
+
+def _grid_sql(pairs=((5, 20), (7, 21), (10, 50), (20, 50), (50, 200))) -> str:
+    ctes = [current_bars_cte(),
+            "hist_src AS (SELECT ticker, trade_date, close, exchange_code FROM current_bars)"]
+    selects = []
+    for fast, slow in pairs:
+        p = f"g{fast}_{slow}"
+        ctes.append(aligned_ctes("hist_src", p, fast, slow))
+        selects.append(f"""SELECT {fast} AS fast, {slow} AS slow, 'golden' AS factor, ticker, trade_date AS cross_date
+  FROM {p}_prev WHERE {cross_condition("golden", "bridge")}
+  UNION ALL SELECT {fast}, {slow}, 'drop', ticker, trade_date FROM {p}_prev WHERE {cross_condition("drop", "strict")}""")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+MA_PARAMETER_GRID_SQL = _grid_sql()
+
+CROSSES_PER_DAY_SQL = f"""WITH {HISTORY_CTES}
+SELECT cross_date, count(*) FILTER (WHERE factor = 'golden') AS golden_crosses,
+       count(*) FILTER (WHERE factor = 'drop') AS drop_crosses
+FROM history GROUP BY cross_date"""
+
+WHIPSAW_TICKERS_SQL = f"""WITH {HISTORY_CTES},
+pairs AS (SELECT ticker, cross_date, lag(cross_date) OVER (PARTITION BY ticker ORDER BY cross_date) AS prev FROM history)
+SELECT ticker, count(*) AS whipsaws, max(cross_date) AS last_whipsaw_date
+FROM pairs WHERE cross_date - prev <= 10 GROUP BY ticker"""
+
+REGIME_SEGMENTS_SQL = f"""WITH {HISTORY_CTES},
+numbered AS (SELECT ticker, trade_date, close, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS rn FROM h_aligned),
+entries AS (
+  SELECT g.ticker, g.cross_date AS entry_date,
+         (SELECT min(d.cross_date) FROM history d WHERE d.factor = 'drop' AND d.ticker = g.ticker
+            AND d.cross_date > g.cross_date) AS exit_date
+  FROM history g WHERE g.factor = 'golden'
+)
+SELECT e.ticker, e.entry_date, e.exit_date, CAST(x.rn - n.rn AS INTEGER) AS sessions,
+       n.close AS entry_close, x.close AS exit_close,
+       CAST(x.close AS DOUBLE) / CAST(n.close AS DOUBLE) - 1 AS change
+FROM entries e JOIN numbered n ON n.ticker = e.ticker AND n.trade_date = e.entry_date
+LEFT JOIN numbered x ON x.ticker = e.ticker AND x.trade_date = e.exit_date"""
+
+BAR_GAP_REPORT_SQL = f"""WITH {current_bars_cte()},
+span AS (SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date,
+                arg_max(exchange_code, trade_date) AS exchange_code FROM current_bars GROUP BY ticker),
+expected AS (
+  SELECT s.ticker, s.exchange_code, CAST(d.day AS DATE) AS trade_date
+  FROM span s JOIN exchanges e ON e.exchange_code = s.exchange_code,
+       LATERAL (SELECT unnest(generate_series(s.first_date, s.last_date, INTERVAL 1 DAY)) AS day) d
+  WHERE isodow(CAST(d.day AS DATE)) <= 5
+    AND NOT list_contains(e.holidays, CAST(d.day AS DATE))
+)
+SELECT x.ticker, x.trade_date, CASE WHEN b.ticker IS NULL THEN 'absent' ELSE 'null_close' END AS reason
+FROM expected x LEFT JOIN current_bars b ON b.ticker = x.ticker AND b.trade_date = x.trade_date
+WHERE b.ticker IS NULL OR b.close IS NULL"""
+
+BAR_REVISION_SUMMARY_SQL = """WITH versions AS (
+  SELECT DISTINCT ON (ticker, trade_date, loaded_at) ticker, trade_date, loaded_at, close FROM daily_bars
+)
+SELECT ticker, trade_date, count(*) AS versions, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       arg_min_null(close, loaded_at) AS first_close, arg_max_null(close, loaded_at) AS last_close
+FROM versions GROUP BY ticker, trade_date HAVING count(*) >= 2"""
+
+LATE_BAR_REPORT_SQL = """WITH versions AS (SELECT DISTINCT ticker, trade_date, loaded_at FROM daily_bars)
+SELECT ticker, trade_date, loaded_at,
+       CAST(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) - trade_date AS INTEGER) AS delay_days,
+       loaded_at > min(loaded_at) OVER (PARTITION BY ticker, trade_date) AS is_revision
+FROM versions QUALIFY CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) - trade_date > 3"""
+
+STALE_COMPANY_INFO_SQL = f"""WITH {PARSED_INFO_CTE}, {snapshot_cte(AS_OF)}, {UNIVERSE_CTE}
+SELECT u.ticker, s.fetched_at AS last_fetched_at,
+       CAST({_d(AS_OF)} - CAST(s.fetched_at AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS age_days
+FROM universe u LEFT JOIN snap s ON s.ticker = u.ticker
+WHERE s.ticker IS NULL OR {_d(AS_OF)} - CAST(s.fetched_at AT TIME ZONE 'UTC' AS DATE) > 30"""
+
+SHARED_COMPANY_NAMES_SQL = f"""WITH {PARSED_INFO_CTE}, {snapshot_cte(AS_OF)}
+SELECT short_name, count(*) AS ticker_count, list_sort(list(ticker)) AS tickers
+FROM snap WHERE short_name IS NOT NULL GROUP BY short_name HAVING count(*) >= 2"""
+
+RECIPIENT_AUDIT_SQL = f"""WITH e AS (
+  SELECT email, lower(regexp_replace(email, '^{_WS}+|{_WS}+$', '', 'g')) AS normalized_email
+  FROM subscribers WHERE email IS NOT NULL
+)
+SELECT normalized_email, count(*) AS subscribers, count(DISTINCT email) AS variants,
+       NOT regexp_full_match(normalized_email, '[^@{_WS[1:-1]}]+@[^@{_WS[1:-1]}]+') AS malformed
+FROM e GROUP BY normalized_email
+HAVING count(*) >= 2 OR NOT regexp_full_match(normalized_email, '[^@{_WS[1:-1]}]+@[^@{_WS[1:-1]}]+')"""
+
+def _recent_union_for(as_of: dt.date) -> str:
+    lo = f"> {_d(as_of - dt.timedelta(days=10))} AND trade_date < {_d(as_of)}"
+    return f"""WITH {current_bars_cte()},
+{PARSED_INFO_CTE},
+{snapshot_cte(as_of)},
+{UNIVERSE_CTE},
+{screened_cte()},
+{window_bars_cte(as_of, 50, "wbars")},
+{aligned_ctes("wbars", "w")},
+{window_bars_cte(as_of, 31, "dbars")},
+{aligned_ctes("dbars", "d")}
+SELECT 'golden' AS factor, ticker, trade_date AS cross_date FROM w_prev
+WHERE {cross_condition("golden", "bridge")} AND trade_date {lo}
+UNION ALL
+SELECT 'drop', ticker, trade_date FROM d_prev
+WHERE {cross_condition("drop", "strict")} AND trade_date {lo}"""
+
+
+NEW_SIGNALS_VS_PREVIOUS_DAY_SQL = f"""WITH today AS ({SIGNALS_WITH_COMPANY_SQL}),
+before AS ({_recent_union_for(AS_OF - dt.timedelta(days=1))})
+SELECT t.factor, t.ticker, t.company_name, t.market_cap_crores, t.share_price, t.cross_date
+FROM today t ANTI JOIN before b ON b.factor = t.factor AND b.ticker = t.ticker AND b.cross_date = t.cross_date"""
+
+# Jobs whose result SQL states exactly, by job name.
+ORACLE = {
+    "bar_ingest_upsert": BAR_INGEST_UPSERT_SQL,
+    "bar_quarantine": BAR_QUARANTINE_SQL,
+    "company_info_ingest": COMPANY_INFO_INGEST_SQL,
+    "company_info_quarantine": COMPANY_INFO_QUARANTINE_SQL,
+    "universe_ingest": UNIVERSE_INGEST_SQL,
+    "universe_tickers": UNIVERSE_TICKERS_SQL,
+    "company_info_as_of": COMPANY_INFO_AS_OF_SQL,
+    "subscriber_recipients": SUBSCRIBER_RECIPIENTS_SQL,
+    "screen_universe": SCREEN_UNIVERSE_SQL,
+    "market_cap_filter": MARKET_CAP_FILTER_SQL,
+    "market_cap_crores": MARKET_CAP_CRORES_SQL,
+    "index_screen": INDEX_SCREEN_SQL,
+    "ticker_quarantine": TICKER_QUARANTINE_SQL,
+    "scan_window_bars": SCAN_WINDOW_BARS_SQL,
+    "screened_bars": SCREENED_BARS_SQL,
+    "calendar_aligned_bars": CALENDAR_ALIGNED_BARS_SQL,
+    "moving_averages": MOVING_AVERAGES_SQL,
+    "valid_average_bars": VALID_AVERAGE_BARS_SQL,
+    "golden_cross_all": GOLDEN_CROSS_ALL_SQL,
+    "drop_cross_all": DROP_CROSS_ALL_SQL,
+    "recent_crosses_union": RECENT_CROSSES_UNION_SQL,
+    "signals_with_company": SIGNALS_WITH_COMPANY_SQL,
+    "golden_cross_scan": GOLDEN_CROSS_SCAN_SQL,
+    "drop_cross_scan": DROP_CROSS_SCAN_SQL,
+    "golden_cross_lookback_365": GOLDEN_CROSS_LOOKBACK_365_SQL,
+    "golden_cross_strict_gaps": GOLDEN_CROSS_STRICT_GAPS_SQL,
+    "drop_cross_warmup_40": DROP_CROSS_WARMUP_40_SQL,
+    "top_market_cap_crossers": TOP_MARKET_CAP_CROSSERS_SQL,
+    "new_signals_vs_previous_day": NEW_SIGNALS_VS_PREVIOUS_DAY_SQL,
+    "cross_history": CROSS_HISTORY_SQL,
+    "latest_regime": LATEST_REGIME_SQL,
+    "market_breadth_daily": MARKET_BREADTH_DAILY_SQL,
+    "exchange_cross_summary": EXCHANGE_CROSS_SUMMARY_SQL,
+    "cross_forward_returns": CROSS_FORWARD_RETURNS_SQL,
+    "ma_parameter_grid": MA_PARAMETER_GRID_SQL,
+    "crosses_per_day": CROSSES_PER_DAY_SQL,
+    "whipsaw_tickers": WHIPSAW_TICKERS_SQL,
+    "regime_segments": REGIME_SEGMENTS_SQL,
+    "bar_gap_report": BAR_GAP_REPORT_SQL,
+    "bar_revision_summary": BAR_REVISION_SUMMARY_SQL,
+    "late_bar_report": LATE_BAR_REPORT_SQL,
+    "stale_company_info": STALE_COMPANY_INFO_SQL,
+    "shared_company_names": SHARED_COMPANY_NAMES_SQL,
+    "recipient_audit": RECIPIENT_AUDIT_SQL,
+}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crossline.operators.alignment import align_calendar, home_exchange
 from crossline.operators.crosses import DROP, GOLDEN, fires, previous_sign
-from crossline.operators.indicators import moving_averages, ticker_window
+from crossline.operators.indicators import moving_averages, ticker_window, trailing_sums
 from crossline.params import BRIDGE, DEFAULT_FAST, DEFAULT_SLOW, STRICT, as_date
 from crossline.session import materialize
 
@@ -83,17 +83,14 @@ def flag_crosses(averages: DataFrame, golden_gaps: str = BRIDGE, drop_gaps: str
 def parameter_grid_crosses(aligned: DataFrame, pairs=DEFAULT_GRID) -> DataFrame:
     """Crosses for several (fast, slow) pairs in one pass over the aligned rows.
 
-    Every frame sum shares the ticker partitioning and date order, so all
-    lengths are evaluated by the same window operator after a single sort;
-    the pairs are then unpacked with one ``explode``.
+    All lengths come from one pair of running totals (see
+    :func:`crossline.operators.indicators.trailing_sums`) over the ticker
+    partitioning and date order, so there is a single sort; the pairs are then
+    unpacked with one ``explode``.
     """
     lengths = sorted({n for pair in pairs for n in pair})
     w = ticker_window()
-    sums = aligned
-    for n in lengths:
-        frame = w.rowsBetween(-(n - 1), Window.currentRow)
-        sums = sums.withColumn(
-            f"_s{n}", F.when(F.count("close").over(frame) == F.lit(n), F.sum("close").over(frame)))
+    sums = trailing_sums(aligned, lengths).withColumnsRenamed({f"_sum{n}": f"_s{n}" for n in lengths})
     for fast, slow in pairs:
         spread = F.col(f"_s{fast}") * F.lit(slow) - F.col(f"_s{slow}") * F.lit(fast)
         sums = sums.withColumn(f"_sign_{fast}_{slow}", F.signum(spread).cast("int"))
@@ -212,17 +209,21 @@ def regime_segments(history: History) -> DataFrame:
     """Holding periods from each golden cross to the ticker's next drop cross.
 
     Everything is a window over the ticker's aligned rows: the row number gives
-    session counts, and the next drop cross is the first drop date strictly
-    after the row, found with a forward-looking ``first(..., ignorenulls)``.
+    session counts, and the next drop cross is the nearest drop date strictly
+    after the row.  It is found walking the rows in descending date order with
+    a running ``last(..., ignorenulls)``: running frames are evaluated
+    incrementally, where a frame reaching to the partition's end would be
+    re-scanned for every row.
     """
     w = ticker_window()
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    later_first = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     numbered = history.flagged.select(
         "ticker", "trade_date", "close", "factor", F.row_number().over(w).alias("rn"))
     drop_mark = F.when(F.col("factor") == DROP, F.struct(F.col("trade_date").alias("d"),
                                                           F.col("rn").alias("rn"),
                                                           F.col("close").alias("c")))
-    with_exit = numbered.withColumn("_exit", F.first(drop_mark, ignorenulls=True).over(later))
+    with_exit = numbered.withColumn("_exit", F.last(drop_mark, ignorenulls=True).over(later_first))
     entries = with_exit.where(F.col("factor") == GOLDEN)
     return entries.select(
         "ticker",

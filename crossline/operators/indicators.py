@@ -1,7 +1,7 @@
 """Trailing simple moving averages over rows, and the exact sign of their gap.
 
 Means count *rows* of the aligned calendar, not days.  A mean exists only when
-its whole frame is present: ``count(close)`` over the frame must equal its
+its whole frame is present: the count of closes over the frame must equal its
 length, which also rules out frames that run past a ticker's first row.  Spark's
 ``avg`` alone would accept a short or gappy frame.
 
@@ -23,26 +23,38 @@ def ticker_window():
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
-def _frame(n: int):
-    return ticker_window().rowsBetween(-(n - 1), Window.currentRow)
+def trailing_sums(aligned: DataFrame, lengths) -> DataFrame:
+    """Add ``_sum{n}``: the exact sum of the last ``n`` closes, null unless all ``n`` exist.
 
-
-def _complete_sum(n: int) -> Column:
-    frame = _frame(n)
-    return F.when(F.count("close").over(frame) == F.lit(n), F.sum("close").over(frame))
+    Spark evaluates a sliding row frame by re-aggregating the whole frame on
+    every row, which costs rows x n.  Running (prefix) totals are incremental,
+    so each trailing sum is a running total minus the running total ``n``
+    rows earlier: one pass whatever the lengths.  Totals are decimal, so the
+    subtraction is exact.
+    """
+    w = ticker_window()
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0).cast(aligned.schema["close"].dataType)
+    out = aligned.withColumn("_run_sum", F.sum(F.coalesce(F.col("close"), zero)).over(running)) \
+        .withColumn("_run_count", F.count("close").over(running))
+    for n in sorted(set(lengths)):
+        count_n = F.col("_run_count") - F.lag("_run_count", n, 0).over(w)
+        sum_n = F.col("_run_sum") - F.coalesce(F.lag("_run_sum", n).over(w), zero)
+        out = out.withColumn(f"_sum{n}", F.when(count_n == F.lit(n), sum_n))
+    return out.drop("_run_sum", "_run_count")
 
 
 def moving_averages(aligned: DataFrame, fast: int = DEFAULT_FAST, slow: int = DEFAULT_SLOW) -> DataFrame:
     """Add ``ma_fast``, ``ma_slow`` (doubles) and ``spread_sign`` (-1, 0, 1 or null)."""
     if not 0 < fast < slow:
         raise ValueError("need 0 < fast < slow")
-    with_sums = aligned.withColumn("_sum_fast", _complete_sum(fast)).withColumn(
-        "_sum_slow", _complete_sum(slow))
-    spread = F.col("_sum_fast") * F.lit(slow) - F.col("_sum_slow") * F.lit(fast)
+    with_sums = trailing_sums(aligned, (fast, slow))
+    sum_fast, sum_slow = F.col(f"_sum{fast}"), F.col(f"_sum{slow}")
+    spread = sum_fast * F.lit(slow) - sum_slow * F.lit(fast)
     return with_sums.select(
         *aligned.columns,
-        (F.col("_sum_fast").cast("double") / F.lit(float(fast))).alias("ma_fast"),
-        (F.col("_sum_slow").cast("double") / F.lit(float(slow))).alias("ma_slow"),
+        (sum_fast.cast("double") / F.lit(float(fast))).alias("ma_fast"),
+        (sum_slow.cast("double") / F.lit(float(slow))).alias("ma_slow"),
         F.signum(spread).cast("int").alias("spread_sign"),
     )
 

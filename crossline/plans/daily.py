@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossline.functions.timeutil import end_of_day_utc
 from crossline.operators.crosses import DROP, GOLDEN
 from crossline.operators.ingest import bar_rejects, current_bars, parse_company_info, upsert_bars
 from crossline.operators.notify import DEFAULT_SENDER, daily_outbox, digest_text, outbox, recipients, report_status
@@ -33,6 +34,7 @@ from crossline.operators.snapshots import latest_snapshot
 from crossline.params import DROP as DROP_PARAMS, GOLDEN as GOLDEN_PARAMS
 from crossline.params import ScanParams, as_date
 from crossline.plans.inputs import RawInputs
+from crossline.session import materialize
 from crossline.sinks.files import (write_dated_report, write_day_table, write_signal_file,
                                    write_table, write_ticker_list)
 from crossline.sinks.paths import day_dir, is_complete
@@ -99,22 +101,25 @@ def report_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
                     drop: ScanParams = DROP_PARAMS) -> DataFrame:
     """Write the report of every date in the range, each as if run on that date.
 
-    Bars are made current once for the union of all scan windows and kept in
-    the checkpoint folder; each day then reads only its window from there.
+    Bars are made current once for the union of all scan windows, and company
+    payloads are parsed once; both are kept in the checkpoint folder and each
+    day reads only its window and its as-of snapshots from there.
     Days whose report folder has committed are skipped, so a stopped backfill
     resumes without missing or doubled days, and the result does not depend
     on the order days are processed in.
     """
     days = _days(from_date, to_date)
     widest = max(golden.window_days, drop.window_days)
-    bars = current_bars(inputs.bars_between(days[0] - dt.timedelta(days=widest), days[-1]))
-    bars = bars.checkpoint()
     root = f"{out_root.rstrip('/')}/reports"
-    for day in days:
-        if is_complete(spark, day_dir(root, day)):
-            continue
-        screener = Screener(bars, inputs.company_info, inputs.index_members, day,
-                            index_code=golden.index_code, min_market_cap=golden.min_market_cap)
+    pending = [d for d in days if not is_complete(spark, day_dir(root, d))]
+    if pending:
+        bars = materialize(current_bars(
+            inputs.bars_between(pending[0] - dt.timedelta(days=widest), pending[-1])))
+        parsed = materialize(parse_company_info(
+            inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(pending[-1]))))
+    for day in pending:
+        screener = Screener(bars, parsed, inputs.index_members, day, index_code=golden.index_code,
+                            min_market_cap=golden.min_market_cap, info_is_parsed=True)
         write_dated_report(daily_report(screener.golden_scan(golden), screener.drop_scan(drop)),
                            root, day)
     return read_reports(spark, root, days)

@@ -20,9 +20,9 @@ from crossline.operators import history as H
 from crossline.operators import quality as QA
 from crossline.operators.crosses import GOLDEN
 from crossline.operators.indicators import valid_average_bars as valid_average_rows
-from crossline.operators.ingest import bar_rejects, clean_universe, company_info_rejects, parse_company_info
-from crossline.operators.notify import DEFAULT_SENDER, daily_outbox, digest_text, recipients, report_status
-from crossline.operators.report import combine_values, daily_report, merge_signals_outer, report_by_ticker
+from crossline.operators.ingest import bar_rejects, clean_universe, company_info_rejects
+from crossline.operators.notify import DEFAULT_SENDER, digest_text, recipients, report_status
+from crossline.operators.report import combine_values, index_report, merge_signals_outer, report_by_ticker
 from crossline.operators.report import signal_texts
 from crossline.operators.scan import Screener
 from crossline.operators.screening import index_screen as index_screen_op
@@ -32,6 +32,7 @@ from crossline.operators.screening import universe_tickers as universe_tickers_o
 from crossline.operators.snapshots import company_info_as_of as company_info_as_of_op
 from crossline.params import DEFAULT_AS_OF, DROP as DROP_PARAMS, GOLDEN as GOLDEN_PARAMS
 from crossline.plans import daily as plans
+from crossline.plans import ingest
 from crossline.plans.inputs import RawInputs
 from crossline.session import work_dir
 from crossline.sinks.files import write_signal_file
@@ -60,23 +61,29 @@ def _history(spark: SparkSession, tables_dir: str) -> H.History:
 # ------------------------------------------------------------------ ingest
 
 def bar_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _inputs(spark, tables_dir).current_bars()
+    """Load every bar delivery into a new current bar table; bad rows go to its rejects."""
+    return ingest.ingest_bars(spark, Tables(spark, tables_dir).daily_bars, work_dir(spark, "bar-ingest"))
 
 
 def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bar_rejects(Tables(spark, tables_dir).daily_bars)
+    return ingest.write_and_read(spark, bar_rejects(Tables(spark, tables_dir).daily_bars),
+                                 work_dir(spark, "bar-rejects"))
 
 
 def company_info_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_company_info(Tables(spark, tables_dir).company_info)
+    """Parse every fetch into the snapshot table; invalid payloads go to its rejects."""
+    return ingest.ingest_company_info(spark, Tables(spark, tables_dir).company_info,
+                                      work_dir(spark, "company-info-ingest"))
 
 
 def company_info_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return company_info_rejects(Tables(spark, tables_dir).company_info)
+    return ingest.write_and_read(spark, company_info_rejects(Tables(spark, tables_dir).company_info),
+                                 work_dir(spark, "company-info-rejects"))
 
 
 def universe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_universe(Tables(spark, tables_dir).index_members)
+    return ingest.ingest_universe(spark, Tables(spark, tables_dir).index_members,
+                                  work_dir(spark, "universe"))
 
 
 def company_info_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +101,8 @@ def subscriber_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- screening
 
 def screen_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _screener(spark, tables_dir).screened
+    """Screen the universe; writes the ticker list and the tickers without company information."""
+    return plans.publish_screening(_screener(spark, tables_dir), work_dir(spark, "screening"))
 
 
 def market_cap_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,8 +123,9 @@ def index_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticker_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _screener(spark, tables_dir)
-    return ticker_quarantine_op(s.universe, s.snapshots, s.screened,
-                                s.priced_tickers(GOLDEN_PARAMS.window_days))
+    rejects = ticker_quarantine_op(s.universe, s.snapshots, s.screened,
+                                   s.priced_tickers(GOLDEN_PARAMS.window_days))
+    return ingest.write_and_read(spark, rejects, work_dir(spark, "ticker-rejects"))
 
 
 # ------------------------------------------------------------- scan stages
@@ -160,11 +169,15 @@ def signals_with_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- scans
 
 def golden_cross_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _screener(spark, tables_dir).golden_scan()
+    """Recent golden crosses with company details; also writes the golden signal file."""
+    path = f"{work_dir(spark, 'golden-scan')}/golden_cross_results"
+    return plans.publish_scan(_screener(spark, tables_dir), GOLDEN_PARAMS, path)
 
 
 def drop_cross_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _screener(spark, tables_dir).drop_scan()
+    """Recent drop crosses with company details; also writes the drop signal file."""
+    path = f"{work_dir(spark, 'drop-scan')}/drop_cross_results"
+    return plans.publish_scan(_screener(spark, tables_dir), DROP_PARAMS, path)
 
 
 def golden_cross_lookback_365(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +211,9 @@ def _scans(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def daily_cross_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_report(*_scans(spark, tables_dir))
+    """The run date's report, written under its report date and returned as written."""
+    root = f"{work_dir(spark, 'daily-report')}/reports"
+    return plans.publish_report(spark, *_scans(spark, tables_dir), root, AS_OF)
 
 
 def combine_values_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,6 +229,12 @@ def report_by_ticker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_by_ticker(*_scans(spark, tables_dir))
 
 
+def index_cross_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report of every index at once, keyed by index and company name."""
+    s = _screener(spark, tables_dir)
+    return index_report(s.golden_scan(), s.drop_scan(), clean_universe(s.index_members))
+
+
 def report_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_status(daily_cross_report(spark, tables_dir), AS_OF)
 
@@ -223,8 +244,11 @@ def digest_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscriber_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    digest = digest_text_job(spark, tables_dir)
-    return daily_outbox(Tables(spark, tables_dir).subscribers, digest, AS_OF, DEFAULT_SENDER)
+    """Write the run date's report, then the outbox decided from the report file as stored."""
+    out = work_dir(spark, "subscriber-outbox")
+    plans.publish_report(spark, *_scans(spark, tables_dir), f"{out}/reports", AS_OF)
+    return plans.publish_outbox(spark, Tables(spark, tables_dir).subscribers, f"{out}/reports", AS_OF,
+                                f"{out}/outbox", GOLDEN_PARAMS.lookback_days, DEFAULT_SENDER)
 
 
 def signal_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +263,13 @@ def daily_screener_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.run_daily(spark, _inputs(spark, tables_dir), AS_OF, work_dir(spark, "daily-run"))
 
 
+def daily_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole day, then list every output it wrote with its row count."""
+    out = work_dir(spark, "daily-run")
+    plans.run_daily(spark, _inputs(spark, tables_dir), AS_OF, out)
+    return plans.run_outputs(spark, out, AS_OF)
+
+
 def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.report_backfill(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO,
                                  work_dir(spark, "report-backfill"))
@@ -305,6 +336,10 @@ def regime_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.regime_segments(_history(spark, tables_dir))
 
 
+def cross_signal_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.cross_signal_persistence(_history(spark, tables_dir))
+
+
 def approx_spread_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.approx_spread_quantiles(_history(spark, tables_dir).averages())
 

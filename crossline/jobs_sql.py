@@ -404,6 +404,22 @@ SELECT e.ticker, e.entry_date, e.exit_date, CAST(x.rn - n.rn AS INTEGER) AS sess
 FROM entries e JOIN numbered n ON n.ticker = e.ticker AND n.trade_date = e.entry_date
 LEFT JOIN numbered x ON x.ticker = e.ticker AND x.trade_date = e.exit_date"""
 
+CROSS_SIGNAL_PERSISTENCE_SQL = f"""WITH {HISTORY_CTES},
+numbered AS (
+  SELECT ticker, trade_date, spread_sign,
+         row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS rn,
+         count(*) OVER (PARTITION BY ticker) AS n
+  FROM h_ma
+)
+SELECT c.factor, c.ticker, c.cross_date,
+       CAST(coalesce(min(o.rn), x.n + 1) - x.rn AS INTEGER) AS sessions,
+       min(o.trade_date) AS ended_on
+FROM history c
+JOIN numbered x ON x.ticker = c.ticker AND x.trade_date = c.cross_date
+LEFT JOIN numbered o ON o.ticker = c.ticker AND o.trade_date > c.cross_date
+  AND o.spread_sign IS DISTINCT FROM (CASE WHEN c.factor = 'golden' THEN 1 ELSE -1 END)
+GROUP BY c.factor, c.ticker, c.cross_date, x.rn, x.n"""
+
 BAR_GAP_REPORT_SQL = f"""WITH {current_bars_cte()},
 span AS (SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date,
                 arg_max(exchange_code, trade_date) AS exchange_code FROM current_bars GROUP BY ticker),
@@ -474,6 +490,18 @@ SELECT t.factor, t.ticker, t.company_name, t.market_cap_crores, t.share_price, t
 FROM today t ANTI JOIN before b ON b.factor = t.factor AND b.ticker = t.ticker AND b.cross_date = t.cross_date"""
 
 # Jobs whose result SQL states exactly, by job name.
+DAILY_RUN_OUTPUTS_SQL = f"""
+SELECT 'screened_tickers' AS output, (SELECT count(*) FROM ({SCREEN_UNIVERSE_SQL})) AS row_count
+UNION ALL SELECT 'golden_cross_results', (SELECT count(*) FROM ({GOLDEN_CROSS_SCAN_SQL}))
+UNION ALL SELECT 'drop_cross_results', (SELECT count(*) FROM ({DROP_CROSS_SCAN_SQL}))
+UNION ALL SELECT 'report', (
+  SELECT count(DISTINCT coalesce(company_name, ticker)) FROM (
+    SELECT company_name, ticker FROM ({GOLDEN_CROSS_SCAN_SQL})
+    UNION ALL SELECT company_name, ticker FROM ({DROP_CROSS_SCAN_SQL})))
+UNION ALL SELECT 'outbox', (SELECT count(*) FROM subscribers WHERE email IS NOT NULL)
+UNION ALL SELECT 'ticker_rejects', (SELECT count(*) FROM ({TICKER_QUARANTINE_SQL}))
+UNION ALL SELECT 'bar_rejects', (SELECT count(*) FROM ({BAR_QUARANTINE_SQL}))"""
+
 ORACLE = {
     "bar_ingest_upsert": BAR_INGEST_UPSERT_SQL,
     "bar_quarantine": BAR_QUARANTINE_SQL,
@@ -513,6 +541,8 @@ ORACLE = {
     "crosses_per_day": CROSSES_PER_DAY_SQL,
     "whipsaw_tickers": WHIPSAW_TICKERS_SQL,
     "regime_segments": REGIME_SEGMENTS_SQL,
+    "cross_signal_persistence": CROSS_SIGNAL_PERSISTENCE_SQL,
+    "daily_run_outputs": DAILY_RUN_OUTPUTS_SQL,
     "bar_gap_report": BAR_GAP_REPORT_SQL,
     "bar_revision_summary": BAR_REVISION_SUMMARY_SQL,
     "late_bar_report": LATE_BAR_REPORT_SQL,

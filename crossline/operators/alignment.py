@@ -6,14 +6,13 @@ ticker missed, so bars are first aligned on their exchange's calendar: each
 ticker gets one row per calendar date of its exchange, with a null close where
 it has no bar.
 
-Plan shape: current bars arrive hash-partitioned by ticker (see
-:func:`crossline.operators.ingest.current_bars`).  The calendar, one row per
-``(exchange_code, session date)``, is tiny and bounded by venues x sessions --
-about 250 rows per venue-year, so even a century of history on thousands of
-venues stays a few tens of megabytes -- and is broadcast.  The grid of ticker x
-calendar is produced by a broadcast hash join that keeps the ticker
-partitioning, the left join to the bars is then partition-local, and the
-per-ticker windows reuse the same partitioning and sort.
+Plan shape: the home exchange of each ticker is an aggregate by ticker, so
+its output is hash-partitioned by ticker.  The calendar, one row per
+``(exchange_code, session date)``, is bounded by venues x sessions -- about
+250 rows per venue-year -- and its row count is checked before it is
+broadcast.  The grid of ticker x calendar is then a broadcast hash join that
+keeps the ticker partitioning, and the per-ticker windows over the aligned
+rows reuse it: one shuffle of the bars for the whole scan.
 """
 
 from __future__ import annotations
@@ -24,8 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossline.params import as_date
+from crossline.session import materialize
 
 CLOSE_TYPE = "decimal(18,6)"
+# Largest calendar (exchange x session rows) that is broadcast: about 40 MB as a hash relation.
+CALENDAR_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def window_bounds(as_of: dt.date, window_days: int) -> tuple[dt.date, dt.date]:
@@ -60,7 +62,7 @@ def home_exchange(bars: DataFrame) -> DataFrame:
         F.max_by(F.col("exchange_code"), F.col("trade_date")).alias("exchange_code"))
 
 
-def align_calendar(bars: DataFrame) -> DataFrame:
+def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST_MAX_ROWS) -> DataFrame:
     """Closes of each ticker on its exchange's calendar; a missing session is a null close.
 
     The calendar of an exchange is every ``trade_date`` among ``bars`` with that
@@ -68,9 +70,19 @@ def align_calendar(bars: DataFrame) -> DataFrame:
     every date of that calendar, also before its first and after its last bar.
     Closes are rounded half away from zero to 6 decimals so that ties between
     means are decided exactly.
+
+    The calendar is written once to the checkpoint folder and counted.  Up to
+    ``max_broadcast_rows`` rows it is broadcast, so the grid keeps the ticker
+    partitioning of the home exchanges.  Beyond that it is joined by sort-merge
+    on the exchange code, where adaptive execution splits the partition of a
+    venue that holds a large share of the tickers.
     """
-    calendar = exchange_calendars(bars)
-    grid = home_exchange(bars).join(F.broadcast(calendar), "exchange_code")
+    calendar = materialize(exchange_calendars(bars))
+    if calendar.count() <= max_broadcast_rows:
+        calendar = F.broadcast(calendar)
+    else:
+        calendar = calendar.hint("merge")
+    grid = home_exchange(bars).join(calendar, "exchange_code")
     closes = bars.select("ticker", "trade_date", F.col("close").cast(CLOSE_TYPE).alias("close"))
     return (
         grid.join(closes, ["ticker", "trade_date"], "left")

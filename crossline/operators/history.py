@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.operators.alignment import align_calendar, home_exchange
@@ -236,6 +236,45 @@ def regime_segments(history: History) -> DataFrame:
     )
 
 
+def cross_signal_persistence(history: History) -> DataFrame:
+    """For each cross, how many sessions the fast mean stayed on its new side.
+
+    After a golden cross the new side is a spread sign of 1, after a drop cross
+    -1.  The run starts on the cross session and lasts while the sign keeps
+    that value; the first session with another sign, or with no sign (a gap
+    in the means), ends it.  ``sessions`` counts the run's sessions, the cross
+    included; ``ended_on`` is the first session off the side, null when the
+    run lasts to the ticker's last session.
+
+    The first session off each side after a row is found walking the rows in
+    descending date order with a running ``last(..., ignorenulls)``, as in
+    :func:`regime_segments`: one sort of the ticker's rows, evaluated
+    incrementally.
+    """
+    w = ticker_window()
+    later_first = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("ticker")
+    sign = F.col("spread_sign")
+    numbered = history.flagged.select(
+        "ticker", "trade_date", "spread_sign", "factor",
+        F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(whole).alias("n"))
+
+    def first_off(side: int) -> Column:
+        off = F.when(~sign.eqNullSafe(F.lit(side)), F.struct(F.col("rn").alias("rn"),
+                                                             F.col("trade_date").alias("d")))
+        return F.last(off, ignorenulls=True).over(later_first)
+
+    ends = numbered.withColumn("_off_up", first_off(1)).withColumn("_off_down", first_off(-1))
+    crosses = ends.where(F.col("factor").isNotNull())
+    end = F.when(F.col("factor") == GOLDEN, F.col("_off_up")).otherwise(F.col("_off_down"))
+    return crosses.select(
+        "factor", "ticker", F.col("trade_date").alias("cross_date"),
+        (F.coalesce(end["rn"], F.col("n") + F.lit(1)) - F.col("rn")).cast("int").alias("sessions"),
+        end["d"].alias("ended_on"),
+    )
+
+
 def approx_spread_quantiles(averages: DataFrame, quantiles=(0.1, 0.5, 0.9),
                             accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of ``ma_fast / ma_slow - 1`` per exchange.

@@ -67,19 +67,24 @@ def current_bars(raw_bars: DataFrame, cluster_by_ticker: bool = True) -> DataFra
     """One current bar per ``(ticker, trade_date)``: the latest valid delivery.
 
     Bad deliveries are ignored; among the rest the greatest ``loaded_at`` wins,
-    and exact repeats collapse.  NaN prices become null.  With
-    ``cluster_by_ticker`` the result is hash-partitioned by ticker, which is the
-    partitioning every later per-ticker window, calendar join and upsert reuses,
-    so the whole screener shuffles the bars once.
+    and exact repeats collapse.  NaN prices become null.
+
+    The latest version is a ``max_by`` hash aggregate, so each map task keeps
+    one candidate per key before the shuffle: repeats and revisions never
+    cross the network, and a key delivered millions of times costs its reducer
+    one row per map task.  With ``cluster_by_ticker`` the deduplicated bars are
+    then hash-partitioned by ticker, the partitioning that every later
+    per-ticker window reuses; after deduplication a ticker holds at most one
+    row per session, so that partitioning cannot gather a hot key.
     """
     good = raw_bars.where(bar_reject_reason().isNull())
-    if cluster_by_ticker:
-        good = good.repartition("ticker")
     latest = (
         good.groupBy(*BAR_KEY)
         .agg(F.max_by(F.struct(*[F.col(c) for c in BAR_COLUMNS if c not in BAR_KEY]),
                       F.col("loaded_at")).alias("v"))
     )
+    if cluster_by_ticker:
+        latest = latest.repartition("ticker")
     return latest.select(
         "ticker", "trade_date",
         *[F.when(~F.isnan(F.col(f"v.{c}")), F.col(f"v.{c}")).alias(c) for c in PRICE_COLUMNS],

@@ -14,7 +14,7 @@ shared by very many listings therefore costs no more than its report cell.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,23 +37,28 @@ def signal_texts(signals: DataFrame, date_column: str, keep_ticker: bool = True)
     return texts
 
 
-def combine_values(rows: DataFrame, key: str, values: Mapping[str, Column],
+def combine_values(rows: DataFrame, key: str | Sequence[str], values: Mapping[str, Column],
                    order_by: tuple[str, ...] = ("ticker", "cross_date")) -> DataFrame:
     """Group by ``key``; each value column becomes its distinct non-null texts in first-seen order.
 
-    One value gives itself, several are joined by ``", "`` and none gives null.
-    Rows with a null key are dropped, as grouping drops missing keys.
+    ``key`` is one column name or several.  One value gives itself, several are
+    joined by ``", "`` and none gives null.  Rows with a null key are dropped,
+    as grouping drops missing keys.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     names = list(values)
     cells = F.array(*[F.struct(F.lit(n).alias("col"), values[n].cast("string").alias("val"))
                       for n in names])
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     long = (
-        rows.where(F.col(key).isNotNull())
-        .select(F.col(key), F.struct(*order_by).alias("ord"), F.explode(cells).alias("cell"))
-        .select(key, "ord", "cell.col", "cell.val")
+        rows.where(present)
+        .select(*keys, F.struct(*order_by).alias("ord"), F.explode(cells).alias("cell"))
+        .select(*keys, "ord", "cell.col", "cell.val")
     )
-    firsts = long.groupBy(key, "col", "val").agg(F.min("ord").alias("ord"))
-    grouped = firsts.groupBy(key).agg(
+    firsts = long.groupBy(*keys, "col", "val").agg(F.min("ord").alias("ord"))
+    grouped = firsts.groupBy(*keys).agg(
         F.collect_list(F.struct("col", "ord", "val")).alias("items"))
 
     def cell_text(n: str) -> Column:
@@ -61,7 +66,7 @@ def combine_values(rows: DataFrame, key: str, values: Mapping[str, Column],
         ordered = F.transform(F.array_sort(mine), lambda x: x["val"])
         return F.when(F.size(ordered) > 0, F.array_join(ordered, SEPARATOR))
 
-    return grouped.select(key, *[cell_text(n).alias(n) for n in names])
+    return grouped.select(*keys, *[cell_text(n).alias(n) for n in names])
 
 
 def name_or_ticker(signals: DataFrame) -> DataFrame:
@@ -69,25 +74,41 @@ def name_or_ticker(signals: DataFrame) -> DataFrame:
     return signals.withColumn("company_name", F.coalesce(F.col("company_name"), F.col("ticker")))
 
 
-def daily_report(golden: DataFrame, drop: DataFrame) -> DataFrame:
+def daily_report(golden: DataFrame, drop: DataFrame,
+                 keys: Sequence[str] = ("company_name",)) -> DataFrame:
     """One row per company with its recent golden and drop dates, sorted by name.
 
     Shared columns take the golden side's value, else the drop side's.  The
     result always has the six report columns, also when both sides are empty.
+    ``keys`` may put columns before the name (such as an index code), which
+    then lead the key and the sort order.
     """
-    g = combine_values(name_or_ticker(golden), "company_name",
-                       signal_texts(golden, "golden_cross_date"))
-    d = combine_values(name_or_ticker(drop), "company_name",
-                       signal_texts(drop, "drop_cross_date"))
+    keys = list(keys)
+    g = combine_values(name_or_ticker(golden), keys, signal_texts(golden, "golden_cross_date"))
+    d = combine_values(name_or_ticker(drop), keys, signal_texts(drop, "drop_cross_date"))
     shared = ("ticker", "market_cap_crores", "share_price")
-    g = g.select("company_name", "golden_cross_date", *[F.col(c).alias(f"g_{c}") for c in shared])
-    d = d.select("company_name", "drop_cross_date", *[F.col(c).alias(f"d_{c}") for c in shared])
-    merged = g.join(d, "company_name", "full_outer")
+    g = g.select(*keys, "golden_cross_date", *[F.col(c).alias(f"g_{c}") for c in shared])
+    d = d.select(*keys, "drop_cross_date", *[F.col(c).alias(f"d_{c}") for c in shared])
+    merged = g.join(d, keys, "full_outer")
     return merged.select(
-        "company_name",
+        *keys,
         *[F.coalesce(F.col(f"g_{c}"), F.col(f"d_{c}")).alias(c) for c in shared],
         "golden_cross_date", "drop_cross_date",
-    ).orderBy("company_name")
+    ).orderBy(*keys)
+
+
+def index_report(golden: DataFrame, drop: DataFrame, members: DataFrame) -> DataFrame:
+    """The daily report of every index at once: one row per index and company.
+
+    ``members`` holds ``(index_code, ticker)``.  Each index's rows are the
+    crosses of its member tickers in the run's scans, grouped by company name
+    as in :func:`daily_report`; a ticker listed by several indices reports in
+    each of them.  The scans are computed once for the whole universe, so the
+    calendar, means and crosses are those of the daily report.
+    """
+    pairs = members.select("index_code", "ticker").distinct()
+    keys = ("index_code", "company_name")
+    return daily_report(golden.join(pairs, "ticker"), drop.join(pairs, "ticker"), keys)
 
 
 def merge_signals_outer(golden: DataFrame, drop: DataFrame) -> DataFrame:

@@ -47,6 +47,12 @@ def index_screen(members: DataFrame, snapshots: DataFrame,
         "index_code", "ticker", "market_cap")
 
 
+def no_company_info(universe: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Universe tickers without an as-of snapshot, with the reason ``no_company_info``."""
+    return (universe.select("ticker").join(snapshots.select("ticker"), "ticker", "left_anti")
+            .withColumn("reason", F.lit("no_company_info")))
+
+
 def ticker_quarantine(universe: DataFrame, snapshots: DataFrame, screened: DataFrame,
                       priced_tickers: DataFrame) -> DataFrame:
     """Universe tickers left out of a run, with one reason each.
@@ -56,8 +62,7 @@ def ticker_quarantine(universe: DataFrame, snapshots: DataFrame, screened: DataF
     the tickers that do have one).  The two cannot overlap, because a ticker
     without a snapshot is never screened.
     """
-    no_info = (universe.select("ticker").join(snapshots.select("ticker"), "ticker", "left_anti")
-               .withColumn("reason", F.lit("no_company_info")))
+    no_info = no_company_info(universe, snapshots)
     no_prices = (screened.select("ticker").join(priced_tickers.select("ticker"), "ticker", "left_anti")
                  .withColumn("reason", F.lit("no_prices")))
     return no_info.unionByName(no_prices)

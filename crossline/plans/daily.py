@@ -19,17 +19,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossline.functions.timeutil import end_of_day_utc
 from crossline.operators.crosses import DROP, GOLDEN
 from crossline.operators.ingest import bar_rejects, current_bars, parse_company_info, upsert_bars
-from crossline.operators.notify import DEFAULT_SENDER, daily_outbox, digest_text, outbox, recipients, report_status
+from crossline.operators.notify import (DEFAULT_SENDER, OUTBOX_COLUMNS, daily_outbox, digest_text, outbox,
+                                        recipients, report_status)
 from crossline.operators.report import daily_report
 from crossline.operators.scan import SIGNAL_COLUMNS, Screener
-from crossline.operators.screening import ticker_quarantine
+from crossline.operators.screening import no_company_info, ticker_quarantine
 from crossline.operators.snapshots import latest_snapshot
 from crossline.params import DROP as DROP_PARAMS, GOLDEN as GOLDEN_PARAMS
 from crossline.params import ScanParams, as_date
@@ -38,7 +38,7 @@ from crossline.session import materialize
 from crossline.sinks.files import (write_dated_report, write_day_table, write_signal_file,
                                    write_table, write_ticker_list)
 from crossline.sinks.paths import day_dir, is_complete
-from crossline.sources.files import read_dated_report
+from crossline.sources.files import read_dated_report, read_signal_file, read_ticker_list
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -60,10 +60,10 @@ def run_daily(spark: SparkSession, inputs: RawInputs, as_of: dt.date, out_root:
     screener = Screener(inputs.current_bars(), inputs.company_info, inputs.index_members, as_of,
                         index_code=golden.index_code, min_market_cap=golden.min_market_cap)
 
-    screened = screener.screened.persist(StorageLevel.MEMORY_AND_DISK)
+    screened = materialize(screener.screened)
     write_ticker_list(screened, f"{out}/screened_tickers")
 
-    signals = screener.signals_with_company(golden, drop).persist(StorageLevel.MEMORY_AND_DISK)
+    signals = materialize(screener.signals_with_company(golden, drop))
     golden_rows = signals.where(F.col("factor") == GOLDEN).select(*SIGNAL_COLUMNS)
     drop_rows = signals.where(F.col("factor") == DROP).select(*SIGNAL_COLUMNS)
     write_signal_file(golden_rows, f"{out}/golden_cross_results", GOLDEN)
@@ -72,20 +72,93 @@ def run_daily(spark: SparkSession, inputs: RawInputs, as_of: dt.date, out_root:
     write_dated_report(daily_report(golden_rows, drop_rows), f"{out}/reports", as_of)
     written = read_dated_report(spark, f"{out}/reports", as_of)
 
-    digest = digest_text(report_status(written, as_of), golden.lookback_days)
     if inputs.subscribers is not None:
-        write_day_table(daily_outbox(inputs.subscribers, digest, as_of, sender), f"{out}/outbox", as_of)
+        publish_outbox(spark, inputs.subscribers, f"{out}/reports", as_of, f"{out}/outbox",
+                       golden.lookback_days, sender)
 
     rejects = ticker_quarantine(screener.universe, screener.snapshots, screened,
                                 screener.priced_tickers(golden.window_days))
     write_table(rejects, f"{out}/ticker_rejects")
     write_table(bar_rejects(inputs.daily_bars), f"{out}/bar_rejects")
-
-    signals.unpersist()
-    screened.unpersist()
     return written
 
 
+def publish_screening(screener: Screener, out_root: str) -> DataFrame:
+    """Write the screened ticker list and the tickers without company information.
+
+    Writes ``screened_tickers/`` (CSV with a header) and ``ticker_rejects/``
+    under ``out_root``, both replaced; returns the screened tickers as stored.
+    """
+    out = out_root.rstrip("/")
+    screened = materialize(screener.screened)
+    write_ticker_list(screened, f"{out}/screened_tickers")
+    write_table(no_company_info(screener.universe, screener.snapshots), f"{out}/ticker_rejects")
+    return screened
+
+
+def publish_scan(screener: Screener, params: ScanParams, path: str) -> DataFrame:
+    """Scan one factor and replace its display signal file at ``path``; returns the signals."""
+    signals = materialize(screener.scan(params))
+    write_signal_file(signals, path, params.factor)
+    return signals
+
+
+def publish_report(spark: SparkSession, golden: DataFrame, drop: DataFrame, root: str,
+                   as_of: dt.date) -> DataFrame:
+    """Write the report of ``as_of`` under ``root``, replacing that day only; returns it as written."""
+    write_dated_report(daily_report(golden, drop), root, as_of)
+    return read_dated_report(spark, root, as_of).orderBy("company_name")
+
+
+def publish_outbox(spark: SparkSession, subscribers: DataFrame, report_root: str, as_of: dt.date,
+                   out_root: str, lookback_days: int | None = GOLDEN_PARAMS.lookback_days,
+                   sender: str = DEFAULT_SENDER) -> DataFrame:
+    """Write the outbox of ``as_of`` from the report file as stored; returns the outbox.
+
+    Whether the report is attached is decided by reading the written file: a
+    missing or blank file is a day without crosses, any other read failure
+    stops the run.
+    """
+    as_of = as_date(as_of)
+    written = read_dated_report(spark, report_root, as_of)
+    digest = digest_text(report_status(written, as_of), lookback_days)
+    messages = daily_outbox(subscribers, digest, as_of, sender)
+    write_day_table(messages.drop("report_date"), out_root, as_of)
+    return read_outbox(spark, out_root, [as_of])
+
+
+def read_outbox(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
+    """Stored outbox messages of ``days``; the day folders are pruned by ``report_date``."""
+    stored = spark.read.option("basePath", root).parquet(root)
+    return stored.where(F.col("report_date").isin(*days)).select(*OUTBOX_COLUMNS)
+
+
+def run_outputs(spark: SparkSession, out_root: str, as_of: dt.date) -> DataFrame:
+    """The outputs a daily run left under ``out_root``, each read back with its row count.
+
+    Each file is read the way its consumer reads it (CSV files by header,
+    tables as Parquet), so a count of 0 for a file that should have rows, or
+    a read failure, shows a broken run.
+    """
+    as_of = as_date(as_of)
+    out = out_root.rstrip("/")
+    outputs = {
+        "screened_tickers": read_ticker_list(spark, f"{out}/screened_tickers"),
+        "golden_cross_results": read_signal_file(spark, f"{out}/golden_cross_results", GOLDEN),
+        "drop_cross_results": read_signal_file(spark, f"{out}/drop_cross_results", DROP),
+        "report": read_dated_report(spark, f"{out}/reports", as_of),
+        "outbox": read_outbox(spark, f"{out}/outbox", [as_of]),
+        "ticker_rejects": spark.read.parquet(f"{out}/ticker_rejects"),
+        "bar_rejects": spark.read.parquet(f"{out}/bar_rejects"),
+    }
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+              for name, df in outputs.items()]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
 def read_reports(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
     """Reports of ``days`` under ``root`` as one table with ``report_date``."""
     frames = [read_dated_report(spark, root, d).select(F.lit(d).alias("report_date"), "*")
@@ -152,8 +225,7 @@ def outbox_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
         if is_complete(spark, day_dir(root, day)):
             continue
         write_day_table(messages.where(F.col("report_date") == F.lit(day)).drop("report_date"), root, day)
-    return spark.read.parquet(root).select(
-        "report_date", "sender", "recipient", "subject", "body", "attachment_name")
+    return read_outbox(spark, root, days)
 
 
 def vintage_screener(inputs: RawInputs, as_of: dt.date, params: ScanParams = GOLDEN_PARAMS) -> Screener:

@@ -62,14 +62,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root
+    and return a DataFrame reading it.
 
     Used for intermediates that several branches of one plan consume (as-of
     snapshots, a scan window of current bars, the whole current-bar history):
-    they are computed and shuffled once instead of once per branch, lineage is
-    cut so a lost executor does not replay the raw scans, and the hash
-    partitioning by ticker survives, so later per-ticker joins and windows do
-    not shuffle again.
+    they are computed and shuffled once instead of once per branch, and
+    lineage is cut, so a lost executor re-reads the written table instead of
+    replaying the raw scans and shuffles.  Parquet keeps the copy compressed
+    and columnar, so later readers prune columns and get filters pushed into
+    the scan -- which an RDD checkpoint of serialized rows would not allow.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "materialized")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

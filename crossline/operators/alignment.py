@@ -51,18 +51,19 @@ def scan_window_bars(bars: DataFrame) -> DataFrame:
     return bars.select("ticker", "trade_date", "close", "exchange_code")
 
 
-def exchange_calendars(bars: DataFrame) -> DataFrame:
-    """Per exchange, the set of session dates present among ``bars``."""
-    return bars.select("exchange_code", "trade_date").distinct()
+def exchange_calendars(bars: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per exchange (and value of ``by``), the set of session dates present among ``bars``."""
+    return bars.select(*by, "exchange_code", "trade_date").distinct()
 
 
-def home_exchange(bars: DataFrame) -> DataFrame:
-    """Each ticker's exchange: that of its latest bar in ``bars``."""
-    return bars.groupBy("ticker").agg(
+def home_exchange(bars: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each ticker's exchange: that of its latest bar in ``bars`` (per value of ``by``)."""
+    return bars.groupBy(*by, "ticker").agg(
         F.max_by(F.col("exchange_code"), F.col("trade_date")).alias("exchange_code"))
 
 
-def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST_MAX_ROWS) -> DataFrame:
+def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST_MAX_ROWS,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """Closes of each ticker on its exchange's calendar; a missing session is a null close.
 
     The calendar of an exchange is every ``trade_date`` among ``bars`` with that
@@ -76,15 +77,19 @@ def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST
     partitioning of the home exchanges.  Beyond that it is joined by sort-merge
     on the exchange code, where adaptive execution splits the partition of a
     venue that holds a large share of the tickers.
+
+    With ``by`` columns (such as a run date) each value is aligned on its own:
+    calendars, home exchanges and rows are all keyed by ``by`` as well.
     """
-    calendar = materialize(exchange_calendars(bars))
+    by = tuple(by)
+    calendar = materialize(exchange_calendars(bars, by))
     if calendar.count() <= max_broadcast_rows:
         calendar = F.broadcast(calendar)
     else:
         calendar = calendar.hint("merge")
-    grid = home_exchange(bars).join(calendar, "exchange_code")
-    closes = bars.select("ticker", "trade_date", F.col("close").cast(CLOSE_TYPE).alias("close"))
+    grid = home_exchange(bars, by).join(calendar, [*by, "exchange_code"])
+    closes = bars.select(*by, "ticker", "trade_date", F.col("close").cast(CLOSE_TYPE).alias("close"))
     return (
-        grid.join(closes, ["ticker", "trade_date"], "left")
-        .select("ticker", "exchange_code", "trade_date", "close")
+        grid.join(closes, [*by, "ticker", "trade_date"], "left")
+        .select(*by, "ticker", "exchange_code", "trade_date", "close")
     )

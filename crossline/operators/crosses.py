@@ -29,12 +29,12 @@ GOLDEN = "golden"
 DROP = "drop"
 
 
-def previous_sign(gaps: str) -> Column:
+def previous_sign(gaps: str, by: tuple[str, ...] = ()) -> Column:
     """The spread sign a row is compared with under a gap policy."""
     if gaps == STRICT:
-        return F.lag("spread_sign").over(ticker_window())
+        return F.lag("spread_sign").over(ticker_window(by))
     if gaps == BRIDGE:
-        earlier = ticker_window().rowsBetween(Window.unboundedPreceding, -1)
+        earlier = ticker_window(by).rowsBetween(Window.unboundedPreceding, -1)
         return F.last("spread_sign", ignorenulls=True).over(earlier)
     raise ValueError(f"unknown gap policy {gaps!r}")
 
@@ -48,13 +48,13 @@ def fires(factor: str, sign: Column, prev: Column) -> Column:
     raise ValueError(f"unknown factor {factor!r}")
 
 
-def detect_crosses(averages: DataFrame, factor: str, gaps: str) -> DataFrame:
-    """Every cross of one factor under one gap policy: ``(ticker, cross_date)``."""
+def detect_crosses(averages: DataFrame, factor: str, gaps: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every cross of one factor under one gap policy: ``(*by, ticker, cross_date)``."""
     sign = F.col("spread_sign")
     return (
-        averages.select("ticker", "trade_date", "spread_sign", previous_sign(gaps).alias("_prev"))
+        averages.select(*by, "ticker", "trade_date", "spread_sign", previous_sign(gaps, by).alias("_prev"))
         .where(F.coalesce(fires(factor, sign, F.col("_prev")), F.lit(False)))
-        .select("ticker", F.col("trade_date").alias("cross_date"))
+        .select(*by, "ticker", F.col("trade_date").alias("cross_date"))
     )
 
 

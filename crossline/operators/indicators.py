@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from crossline.params import DEFAULT_FAST, DEFAULT_SLOW
 
 
-def ticker_window():
-    return Window.partitionBy("ticker").orderBy("trade_date")
+def ticker_window(by: tuple[str, ...] = ()):
+    """Rows of one series in date order: a ticker, or a ticker within each value of ``by``."""
+    return Window.partitionBy(*by, "ticker").orderBy("trade_date")
 
 
-def trailing_sums(aligned: DataFrame, lengths) -> DataFrame:
+def trailing_sums(aligned: DataFrame, lengths, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_sum{n}``: the exact sum of the last ``n`` closes, null unless all ``n`` exist.
 
     Spark evaluates a sliding row frame by re-aggregating the whole frame on
@@ -32,7 +33,7 @@ def trailing_sums(aligned: DataFrame, lengths) -> DataFrame:
     rows earlier: one pass whatever the lengths.  Totals are decimal, so the
     subtraction is exact.
     """
-    w = ticker_window()
+    w = ticker_window(by)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = F.lit(0).cast(aligned.schema["close"].dataType)
     out = aligned.withColumn("_run_sum", F.sum(F.coalesce(F.col("close"), zero)).over(running)) \
@@ -44,11 +45,16 @@ def trailing_sums(aligned: DataFrame, lengths) -> DataFrame:
     return out.drop("_run_sum", "_run_count")
 
 
-def moving_averages(aligned: DataFrame, fast: int = DEFAULT_FAST, slow: int = DEFAULT_SLOW) -> DataFrame:
-    """Add ``ma_fast``, ``ma_slow`` (doubles) and ``spread_sign`` (-1, 0, 1 or null)."""
+def moving_averages(aligned: DataFrame, fast: int = DEFAULT_FAST, slow: int = DEFAULT_SLOW,
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``ma_fast``, ``ma_slow`` (doubles) and ``spread_sign`` (-1, 0, 1 or null).
+
+    A series is one ticker's rows, or one ticker's rows within each value of
+    the ``by`` columns (such as a run date, when many runs are computed at once).
+    """
     if not 0 < fast < slow:
         raise ValueError("need 0 < fast < slow")
-    with_sums = trailing_sums(aligned, (fast, slow))
+    with_sums = trailing_sums(aligned, (fast, slow), by)
     sum_fast, sum_slow = F.col(f"_sum{fast}"), F.col(f"_sum{slow}")
     spread = sum_fast * F.lit(slow) - sum_slow * F.lit(fast)
     return with_sums.select(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from crossline.functions.timeutil import end_of_day_utc
 from crossline.operators.crosses import DROP, GOLDEN
+from crossline.operators.many_runs import RUN, ManyRuns
 from crossline.operators.ingest import bar_rejects, current_bars, parse_company_info, upsert_bars
 from crossline.operators.notify import (DEFAULT_SENDER, OUTBOX_COLUMNS, daily_outbox, digest_text, outbox,
                                         recipients, report_status)
@@ -41,6 +42,11 @@ from crossline.sinks.paths import day_dir, is_complete
 from crossline.sources.files import read_dated_report, read_signal_file, read_ticker_list
 
 
+# Run dates computed together by a backfill: each bar is copied into at most
+# this many run dates' windows at once.
+BACKFILL_BLOCK_DAYS = 31
+
+
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     first, last = as_date(first), as_date(last)
     if last < first:
@@ -171,12 +177,14 @@ def read_reports(spark: SparkSession, root: str, days: list[dt.date]) -> DataFra
 
 def report_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date, to_date: dt.date,
                     out_root: str, golden: ScanParams = GOLDEN_PARAMS,
-                    drop: ScanParams = DROP_PARAMS) -> DataFrame:
+                    drop: ScanParams = DROP_PARAMS, block_days: int = BACKFILL_BLOCK_DAYS) -> DataFrame:
     """Write the report of every date in the range, each as if run on that date.
 
     Bars are made current once for the union of all scan windows, and company
-    payloads are parsed once; both are kept in the checkpoint folder and each
-    day reads only its window and its as-of snapshots from there.
+    payloads are parsed once; both are kept in the checkpoint folder.  The
+    reports of up to ``block_days`` pending dates are then computed in one
+    plan (see :mod:`crossline.operators.many_runs`) and kept as one small
+    table, from which each day's report file is written to its own folder.
     Days whose report folder has committed are skipped, so a stopped backfill
     resumes without missing or doubled days, and the result does not depend
     on the order days are processed in.
@@ -190,11 +198,13 @@ def report_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
             inputs.bars_between(pending[0] - dt.timedelta(days=widest), pending[-1])))
         parsed = materialize(parse_company_info(
             inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(pending[-1]))))
-    for day in pending:
-        screener = Screener(bars, parsed, inputs.index_members, day, index_code=golden.index_code,
-                            min_market_cap=golden.min_market_cap, info_is_parsed=True)
-        write_dated_report(daily_report(screener.golden_scan(golden), screener.drop_scan(drop)),
-                           root, day)
+    for start in range(0, len(pending), block_days):
+        block = pending[start:start + block_days]
+        runs = ManyRuns(bars, parsed, inputs.index_members, block, index_code=golden.index_code,
+                        min_market_cap=golden.min_market_cap)
+        reports = materialize(runs.reports(golden, drop))
+        for day in block:
+            write_dated_report(reports.where(F.col(RUN) == F.lit(day)).drop(RUN), root, day)
     return read_reports(spark, root, days)
 
 

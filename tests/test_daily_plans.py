@@ -71,3 +71,14 @@ def test_incremental_scan_matches_recomputation_and_restarts(spark, inputs, tmp_
         got = result.where(F.col("report_date") == F.lit(day)).drop("report_date").collect()
         ok, message = same_rows(got, visible_signals(inputs, day).collect())
         assert ok, (day, message)
+
+
+def test_backfill_blocks_equal_single_day_runs(spark, inputs, tmp_path):
+    first, last = dt.date(2025, 10, 14), dt.date(2025, 10, 22)
+    result = plans.report_backfill(spark, inputs, first, last, str(tmp_path / "blocks"), block_days=4)
+    day = first
+    while day <= last:
+        got = result.where(F.col("report_date") == F.lit(day)).drop("report_date").collect()
+        ok, message = same_rows(got, fresh_report(inputs, day).collect())
+        assert ok, (day, message)
+        day += dt.timedelta(days=1)

@@ -74,6 +74,36 @@ def name_or_ticker(signals: DataFrame) -> DataFrame:
     return signals.withColumn("company_name", F.coalesce(F.col("company_name"), F.col("ticker")))
 
 
+def normalize_key_column(df: DataFrame, key: str = "company_name") -> DataFrame:
+    """Name the first column ``key`` when no column has that name yet.
+
+    A signal file whose key header is spelled differently still groups by its
+    first column, which is the company name in every layout the screener writes.
+    """
+    if key in df.columns or not df.columns:
+        return df
+    return df.withColumnRenamed(df.columns[0], key)
+
+
+def coalesce_duplicate_columns(df: DataFrame, columns: Sequence[str],
+                               variants: Sequence[str] = ("_x", "_y")) -> DataFrame:
+    """Fold the variants of each column into one: the first non-null, in ``variants`` order.
+
+    ``c_x`` and ``c_y`` become ``c`` at the place of the first variant; other
+    columns are kept as they are.
+    """
+    out, done = [], set()
+    for name in df.columns:
+        base = next((c for c in columns if name in {c + v for v in variants}), None)
+        if base is None:
+            out.append(F.col(name))
+        elif base not in done:
+            present = [F.col(base + v) for v in variants if base + v in df.columns]
+            out.append(F.coalesce(*present).alias(base))
+            done.add(base)
+    return df.select(*out)
+
+
 def daily_report(golden: DataFrame, drop: DataFrame,
                  keys: Sequence[str] = ("company_name",)) -> DataFrame:
     """One row per company with its recent golden and drop dates, sorted by name.
@@ -87,14 +117,10 @@ def daily_report(golden: DataFrame, drop: DataFrame,
     g = combine_values(name_or_ticker(golden), keys, signal_texts(golden, "golden_cross_date"))
     d = combine_values(name_or_ticker(drop), keys, signal_texts(drop, "drop_cross_date"))
     shared = ("ticker", "market_cap_crores", "share_price")
-    g = g.select(*keys, "golden_cross_date", *[F.col(c).alias(f"g_{c}") for c in shared])
-    d = d.select(*keys, "drop_cross_date", *[F.col(c).alias(f"d_{c}") for c in shared])
-    merged = g.join(d, keys, "full_outer")
-    return merged.select(
-        *keys,
-        *[F.coalesce(F.col(f"g_{c}"), F.col(f"d_{c}")).alias(c) for c in shared],
-        "golden_cross_date", "drop_cross_date",
-    ).orderBy(*keys)
+    g = g.select(*keys, *[F.col(c).alias(f"{c}_golden") for c in shared], "golden_cross_date")
+    d = d.select(*keys, *[F.col(c).alias(f"{c}_drop") for c in shared], "drop_cross_date")
+    merged = coalesce_duplicate_columns(g.join(d, keys, "full_outer"), shared, ("_golden", "_drop"))
+    return merged.select(*keys, *shared, "golden_cross_date", "drop_cross_date").orderBy(*keys)
 
 
 def index_report(golden: DataFrame, drop: DataFrame, members: DataFrame) -> DataFrame:

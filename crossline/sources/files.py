@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossline.functions.text import trim_white_space
+from crossline.operators.report import normalize_key_column
 from crossline.params import as_date
 from crossline.sinks.paths import day_dir
 
@@ -54,12 +55,13 @@ def empty_frame(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, columns: dict[str, str],
-                      rename: dict[str, str] | None = None) -> DataFrame:
+                      rename: dict[str, str] | None = None, key_header: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder, binding ``columns`` (name to type) by header.
 
     ``rename`` maps header names in the file to column names (for display
-    headers).  Columns absent from the file are null.  A missing or blank file
-    gives an empty table with ``columns``.
+    headers).  With ``key_header``, a file without that header has its first
+    column taken as it.  Columns absent from the file are null.  A missing or
+    blank file gives an empty table with ``columns``.
     """
     try:
         raw = spark.read.option("header", True).option("nullValue", NULL_TEXT).csv(path)
@@ -69,6 +71,8 @@ def read_csv_or_empty(spark: SparkSession, path: str, columns: dict[str, str],
         raise
     if not raw.columns:
         return empty_frame(spark, columns)
+    if key_header is not None:
+        raw = normalize_key_column(raw, key_header)
     rename = rename or {}
     present = {rename.get(c, c): c for c in raw.columns}
     if not any(name in present for name in columns):
@@ -109,7 +113,7 @@ def read_signal_file(spark: SparkSession, path: str, factor: str) -> DataFrame:
     rename[date_header] = "cross_date"
     columns = {name: kind for name, kind in SIGNAL_FILE_COLUMNS.values()}
     columns["cross_date"] = "date"
-    return read_csv_or_empty(spark, path, columns, rename)
+    return read_csv_or_empty(spark, path, columns, rename, key_header="Company Name")
 
 
 def read_dated_report(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:

@@ -119,10 +119,6 @@ def _bars(spark, closes):
     return spark.createDataFrame(rows, "ticker string, trade_date date, close double, exchange_code string")
 
 
-def _day(n):
-    return START + dt.timedelta(days=n - 1)
-
-
 PERSISTENCE_CASES = {
     # name: (closes, [(factor, cross bar, sessions, bar that ends the run or None)])
     "rise that holds": ([100] * 21 + [121, 121, 121], [("golden", 22, 3, None)]),
@@ -147,3 +143,23 @@ def test_drop_scan_file_of_an_empty_scan_reads_back_empty(spark, screener, tmp_p
     path = str(tmp_path / "drop_cross_results")
     assert plans.publish_scan(later, DROP, path).count() == 0
     assert read_signal_file(spark, path, "drop").count() == 0
+
+
+def test_key_column_and_duplicate_columns(spark, tmp_path):
+    from crossline.operators.report import coalesce_duplicate_columns, normalize_key_column
+
+    df = spark.createDataFrame([("Acme", 1)], "Name string, n int")
+    assert normalize_key_column(df).columns == ["company_name", "n"]
+    assert normalize_key_column(df.withColumnRenamed("n", "company_name")).columns == ["Name", "company_name"]
+
+    pairs = spark.createDataFrame([("a", None, "2"), ("b", "1", "2"), ("c", None, None)],
+                                  "k string, v_x string, v_y string")
+    folded = coalesce_duplicate_columns(pairs, ["v"])
+    assert folded.columns == ["k", "v"]
+    assert sorted(tuple(r) for r in folded.collect()) == [("a", "2"), ("b", "1"), ("c", None)]
+
+    path = tmp_path / "signals.csv"
+    path.write_text("Company,Market Cap (crores),Share Price (rupees),Golden Cross Date\n"
+                    "Acme Ltd,12.5,N/A,2025-10-20\n")
+    rows = read_signal_file(spark, str(path), "golden").collect()
+    assert [tuple(r) for r in rows] == [("Acme Ltd", 12.5, None, dt.date(2025, 10, 20))]

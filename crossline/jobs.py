@@ -288,6 +288,11 @@ def new_signals_vs_previous_day(spark: SparkSession, tables_dir: str) -> DataFra
     return plans.new_signals_vs_previous_day(_inputs(spark, tables_dir), AS_OF)
 
 
+def report_changes_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies entering or leaving the daily report, for every run date of the range."""
+    return plans.report_changes(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO)
+
+
 def incremental_daily_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.incremental_daily_scan(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO,
                                         work_dir(spark, "incremental-scan"))
@@ -320,6 +325,10 @@ def cross_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.cross_forward_returns(_history(spark, tables_dir))
 
 
+def signal_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.signal_hit_rate(_history(spark, tables_dir))
+
+
 def ma_parameter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.parameter_grid_crosses(_history(spark, tables_dir).aligned)
 

@@ -365,6 +365,24 @@ SELECT c.factor, c.ticker, c.cross_date, a.close AS close_at_cross,
 FROM history c JOIN ahead a ON a.ticker = c.ticker AND a.trade_date = c.cross_date"""
 
 
+SIGNAL_HIT_RATE_SQL = f"""WITH {HISTORY_CTES},
+ahead AS (
+  SELECT ticker, trade_date, close, lead(close, 21) OVER w AS c21
+  FROM h_aligned WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+),
+r AS (
+  SELECT c.factor, c.ticker, c.cross_date, CAST(a.c21 AS DOUBLE) / CAST(a.close AS DOUBLE) - 1 AS ret
+  FROM history c JOIN ahead a ON a.ticker = c.ticker AND a.trade_date = c.cross_date
+)
+SELECT h.exchange_code, r.factor, CAST(date_trunc('month', r.cross_date) AS DATE) AS month,
+       count(*) AS crosses, count(r.ret) AS measured,
+       count(*) FILTER (WHERE (r.factor = 'golden' AND r.ret > 0) OR (r.factor = 'drop' AND r.ret < 0)) AS hits,
+       CASE WHEN count(r.ret) > 0 THEN CAST(count(*) FILTER (WHERE (r.factor = 'golden' AND r.ret > 0)
+            OR (r.factor = 'drop' AND r.ret < 0)) AS DOUBLE) / count(r.ret) END AS hit_rate
+FROM r JOIN h_home h ON h.ticker = r.ticker
+GROUP BY h.exchange_code, r.factor, CAST(date_trunc('month', r.cross_date) AS DATE)"""
+
+
 def _grid_sql(pairs=((5, 20), (7, 21), (10, 50), (20, 50), (50, 200))) -> str:
     ctes = [current_bars_cte(),
             "hist_src AS (SELECT ticker, trade_date, close, exchange_code FROM current_bars)"]
@@ -537,6 +555,7 @@ ORACLE = {
     "market_breadth_daily": MARKET_BREADTH_DAILY_SQL,
     "exchange_cross_summary": EXCHANGE_CROSS_SUMMARY_SQL,
     "cross_forward_returns": CROSS_FORWARD_RETURNS_SQL,
+    "signal_hit_rate": SIGNAL_HIT_RATE_SQL,
     "ma_parameter_grid": MA_PARAMETER_GRID_SQL,
     "crosses_per_day": CROSSES_PER_DAY_SQL,
     "whipsaw_tickers": WHIPSAW_TICKERS_SQL,

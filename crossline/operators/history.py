@@ -194,6 +194,26 @@ def cross_forward_returns(history: History, horizons=(5, 21)) -> DataFrame:
     )
 
 
+def signal_hit_rate(history: History, horizon: int = 21) -> DataFrame:
+    """Per exchange, factor and month: how often a cross was followed by a move its way.
+
+    A golden cross hits when the aligned close ``horizon`` sessions later is
+    above the close at the cross, a drop cross when it is below.  ``measured``
+    counts the crosses with a close at that horizon; ``hit_rate`` is
+    ``hits / measured``, null when nothing could be measured.
+    """
+    ret = F.col(f"return_{horizon}")
+    returns = cross_forward_returns(history, horizons=(horizon,)).join(history.homes, "ticker")
+    hit = F.when(F.col("factor") == GOLDEN, ret > F.lit(0.0)).otherwise(ret < F.lit(0.0))
+    counts = returns.groupBy("exchange_code", "factor", F.trunc("cross_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("crosses"),
+        F.count(ret).alias("measured"),
+        F.count(F.when(hit, F.lit(1))).alias("hits"),
+    )
+    return counts.withColumn(
+        "hit_rate", F.when(F.col("measured") > 0, F.col("hits") / F.col("measured")))
+
+
 def whipsaw_tickers(history: History, max_gap_days: int = 10) -> DataFrame:
     """Listings whose consecutive crosses lie at most ``max_gap_days`` apart."""
     w = Window.partitionBy("ticker").orderBy("cross_date")

@@ -82,3 +82,20 @@ def test_backfill_blocks_equal_single_day_runs(spark, inputs, tmp_path):
         ok, message = same_rows(got, fresh_report(inputs, day).collect())
         assert ok, (day, message)
         day += dt.timedelta(days=1)
+
+
+def test_report_changes_follow_the_single_day_reports(spark, inputs):
+    first, last = dt.date(2025, 10, 21), dt.date(2025, 10, 23)
+    got = plans.report_changes(spark, inputs, first, last).collect()
+    names = {}
+    day = first - dt.timedelta(days=1)
+    while day <= last:
+        names[day] = {r["company_name"] for r in fresh_report(inputs, day).collect()}
+        day += dt.timedelta(days=1)
+    expected = set()
+    for day in sorted(names)[1:]:
+        before = names[day - dt.timedelta(days=1)]
+        expected |= {(day, n, "entered") for n in names[day] - before}
+        expected |= {(day, n, "left") for n in before - names[day]}
+    assert {(r["report_date"], r["company_name"], r["change"]) for r in got} == expected
+    assert len(got) == len(expected)

@@ -89,6 +89,11 @@ def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST
         calendar = calendar.hint("merge")
     grid = home_exchange(bars, by).join(calendar, [*by, "exchange_code"])
     closes = bars.select(*by, "ticker", "trade_date", F.col("close").cast(CLOSE_TYPE).alias("close"))
+    if by:
+        # Keyed rows are copies made by ``explode``, whose size the optimizer
+        # takes to be that of its input; they are joined by sort-merge, never
+        # broadcast on that under-estimate.
+        closes = closes.hint("merge")
     return (
         grid.join(closes, [*by, "ticker", "trade_date"], "left")
         .select(*by, "ticker", "exchange_code", "trade_date", "close")

@@ -74,10 +74,18 @@ def snapshots_by_run_date(parsed: DataFrame, days: list[dt.date]) -> DataFrame:
 
 
 def window_bars_by_run_date(bars: DataFrame, days: list[dt.date], window_days: int) -> DataFrame:
-    """Current bars copied into the scan window of every run date in ``days`` that holds them."""
+    """Current bars copied into the scan window of every run date in ``days`` that holds them.
+
+    The bars are hash-partitioned by ticker *before* they are copied: the copy
+    is a narrow ``explode`` that keeps that partitioning, so the per-run-date
+    home exchanges, the calendar join and the windows keyed by
+    ``(report_date, ticker)`` all reuse one shuffle of the original rows
+    instead of shuffling the copies.
+    """
     first, last = min(days), max(days)
     t = F.col("trade_date")
-    scoped = bars.where((t >= F.lit(first - dt.timedelta(days=window_days))) & (t < F.lit(last)))
+    scoped = bars.where((t >= F.lit(first - dt.timedelta(days=window_days))) & (t < F.lit(last))) \
+        .repartition("ticker")
     start = F.greatest(F.date_add(t, 1), F.lit(first))
     end = F.least(F.date_add(t, window_days), F.lit(last))
     return (
@@ -106,7 +114,9 @@ class ManyRuns:
     def recent_crosses(self, params: ScanParams) -> DataFrame:
         """``(report_date, ticker, cross_date)`` of one factor for every run date."""
         window = window_bars_by_run_date(self.bars, self.days, params.window_days)
-        screened_bars = window.join(self.screened, [RUN, "ticker"], "left_semi")
+        # Both sides are copies made by ``explode``, so the optimizer's size
+        # estimate is too small to trust for a broadcast.
+        screened_bars = window.join(self.screened.hint("merge"), [RUN, "ticker"], "left_semi")
         averages = moving_averages(align_calendar(screened_bars, by=(RUN,)), params.fast, params.slow,
                                    by=(RUN,))
         crosses = detect_crosses(averages, params.factor, params.gaps, by=(RUN,))
@@ -119,7 +129,8 @@ class ManyRuns:
             RUN, "ticker", F.col("short_name").alias("company_name"),
             market_cap_crores(F.col("market_cap")).alias("market_cap_crores"),
             F.col("current_price").alias("share_price"))
-        return self.recent_crosses(params).join(details, [RUN, "ticker"]).select(RUN, *SIGNAL_COLUMNS)
+        return (self.recent_crosses(params).join(details.hint("merge"), [RUN, "ticker"])
+                .select(RUN, *SIGNAL_COLUMNS))
 
     def reports(self, golden: ScanParams = GOLDEN_PARAMS, drop: ScanParams = DROP_PARAMS) -> DataFrame:
         """The daily report of every run date: ``report_date`` and the six report columns."""

@@ -362,7 +362,8 @@ class _SnapshotScreener(Screener):
 
     def __init__(self, bars: DataFrame, snapshots: DataFrame, index_members: DataFrame,
                  as_of: dt.date):
-        super().__init__(bars, None, index_members, as_of)
+        # Bars and snapshots are the day's state tables as stored, so nothing is copied again.
+        super().__init__(bars, None, index_members, as_of, materialize_shared=False)
         self.__dict__["snapshots"] = snapshots
 
 

@@ -158,6 +158,7 @@ def test_key_column_and_duplicate_columns(spark, tmp_path):
     assert folded.columns == ["k", "v"]
     assert sorted(tuple(r) for r in folded.collect()) == [("a", "2"), ("b", "1"), ("c", None)]
 
+    # A made-up signal file whose key header is spelled differently.
     path = tmp_path / "signals.csv"
     path.write_text("Company,Market Cap (crores),Share Price (rupees),Golden Cross Date\n"
                     "Acme Ltd,12.5,N/A,2025-10-20\n")

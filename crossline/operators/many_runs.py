@@ -123,15 +123,24 @@ class ManyRuns:
         d, run = F.col("cross_date"), F.col(RUN)
         return crosses.where((d > F.date_sub(run, params.lookback_days)) & (d < run))
 
-    def scan(self, params: ScanParams) -> DataFrame:
-        """The signal table of one factor for every run date."""
-        details = self.snapshots.select(
-            RUN, "ticker", F.col("short_name").alias("company_name"),
+    def details(self) -> DataFrame:
+        """Company details of every run date, keyed by ``(report_date, ticker)``."""
+        return self.snapshots.select(
+            RUN, "ticker", F.col("short_name").alias("company_name"), "market_cap",
             market_cap_crores(F.col("market_cap")).alias("market_cap_crores"),
             F.col("current_price").alias("share_price"))
-        return (self.recent_crosses(params).join(details.hint("merge"), [RUN, "ticker"])
+
+    def scan(self, params: ScanParams) -> DataFrame:
+        """The signal table of one factor for every run date."""
+        return (self.recent_crosses(params).join(self.details().hint("merge"), [RUN, "ticker"])
                 .select(RUN, *SIGNAL_COLUMNS))
 
+    def recent_union(self, golden: ScanParams = GOLDEN_PARAMS, drop: ScanParams = DROP_PARAMS) -> DataFrame:
+        """Both factors' recent crosses of every run date: ``(report_date, factor, ticker, cross_date)``."""
+        g = self.recent_crosses(golden).withColumn("factor", F.lit(golden.factor))
+        d = self.recent_crosses(drop).withColumn("factor", F.lit(drop.factor))
+        return g.unionByName(d).select(RUN, "factor", "ticker", "cross_date")
+
     def reports(self, golden: ScanParams = GOLDEN_PARAMS, drop: ScanParams = DROP_PARAMS) -> DataFrame:
         """The daily report of every run date: ``report_date`` and the six report columns."""
         return daily_report(self.scan(golden), self.scan(drop), keys=(RUN, "company_name"))

@@ -286,13 +286,23 @@ def vintage_daily_report(inputs: RawInputs, as_of: dt.date) -> DataFrame:
 
 
 def new_signals_vs_previous_day(inputs: RawInputs, as_of: dt.date) -> DataFrame:
-    """Today's recent crosses that yesterday's run did not have."""
+    """Today's recent crosses that yesterday's run did not have, with today's company details.
+
+    Both run dates are computed in one plan
+    (:class:`~crossline.operators.many_runs.ManyRuns`) over the same current
+    bars, each with its own snapshots and screening; every screened ticker
+    has a snapshot, so yesterday's crosses are exactly its signals.
+    """
     as_of = as_date(as_of)
-    bars = inputs.current_bars()
-    today = Screener(bars, inputs.company_info, inputs.index_members, as_of).signals_with_company()
-    before = Screener(bars, inputs.company_info, inputs.index_members,
-                      as_of - dt.timedelta(days=1)).recent_union()
-    return today.join(before, ["factor", "ticker", "cross_date"], "left_anti").select(
+    before = as_of - dt.timedelta(days=1)
+    parsed = parse_company_info(inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(as_of)))
+    runs = ManyRuns(inputs.current_bars(), parsed, inputs.index_members, [before, as_of])
+    crosses = materialize(runs.recent_union())
+    keys = ["factor", "ticker", "cross_date"]
+    today = crosses.where(F.col(RUN) == F.lit(as_of)).drop(RUN)
+    earlier = crosses.where(F.col(RUN) == F.lit(before)).select(*keys)
+    details = runs.details().where(F.col(RUN) == F.lit(as_of)).drop(RUN)
+    return today.join(earlier, keys, "left_anti").join(details, "ticker").select(
         "factor", "ticker", "company_name", "market_cap_crores", "share_price", "cross_date")
 
 

@@ -42,3 +42,35 @@ def test_no_python_and_partitioned_windows(spark, sf001):
 def test_only_needed_columns_are_read(spark, sf001):
     plan = plan_text(Tables(spark, sf001).daily_bars.select("ticker", "trade_date").where("trade_date > '2025-01-01'"))
     assert "ReadSchema: struct<ticker:string,trade_date:date>" in plan
+
+
+def test_history_shuffles_the_bars_at_most_twice(spark, sf001):
+    from crossline.operators.history import History
+
+    t = Tables(spark, sf001)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        crosses = History(current_bars(t.daily_bars)).crosses
+        crosses.write.format("noop").mode("overwrite").save()
+        plan = plan_text(crosses)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning") <= 2, plan
+
+
+def test_many_run_dates_window_by_run_date_and_ticker(spark, sf001):
+    from crossline.operators.ingest import parse_company_info
+    from crossline.operators.many_runs import ManyRuns
+
+    t = Tables(spark, sf001)
+    days = [dt.date(2025, 10, 20), dt.date(2025, 10, 21)]
+    runs = ManyRuns(current_bars(t.daily_bars), parse_company_info(t.company_info), t.index_members, days)
+    plan = plan_text(runs.recent_union())
+    # Windows over bars (ordered by session) are per run date and ticker; the
+    # only other window orders one ticker's fetch days.
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    over_bars = [line for line in windows if "fetch_day" not in line]
+    assert over_bars and all("windowspecdefinition(report_date" in line for line in over_bars)
+    assert all("windowspecdefinition(ticker" in line for line in windows if "fetch_day" in line)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

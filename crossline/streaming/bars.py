@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crossline.operators.history import History
 from crossline.operators.ingest import BAR_COLUMNS, bar_rejects, current_bars
 from crossline.sources.tables import DAILY_BARS
-from crossline.streaming.store import (batch_dir, latest_version, read_or_none, replace_partitions,
-                                       write_version)
+from crossline.sinks.paths import exists
+from crossline.streaming.store import batch_dir, latest_version, replace_partitions, write_version
 
 MONTH = "trade_month"
 
@@ -52,8 +53,17 @@ def read_bar_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    table = read_or_none(spark, f"{root.rstrip('/')}/current")
-    return None if table is None else table.select(*BAR_COLUMNS)
+    """The stored current bars, or None before the first write.
+
+    The table is read with its declared schema, so a folder whose first
+    commit was interrupted (no data files yet) reads as an empty table
+    instead of failing schema inference.
+    """
+    path = f"{root.rstrip('/')}/current"
+    if not exists(spark, path):
+        return None
+    schema = T.StructType([*DAILY_BARS.fields, T.StructField(MONTH, T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*BAR_COLUMNS)
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
@@ -70,7 +80,14 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
             F.broadcast(months), MONTH, "left_semi").drop(MONTH)
         merged_input = touched.unionByName(arriving.drop(MONTH))
     merged = current_bars(merged_input).withColumn(MONTH, F.trunc("trade_date", "month"))
-    replace_partitions(spark, merged, f"{root}/current", batch_dir(f"{root}/staging", batch_id), MONTH)
+    if stored is None:
+        # Nothing is read from the table yet, so the merge is written to it directly.  A replay
+        # after a partial commit finds those months stored and merges them again, which is
+        # idempotent.
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(f"{root}/current"))
+    else:
+        replace_partitions(spark, merged, f"{root}/current", batch_dir(f"{root}/staging", batch_id), MONTH)
     return months
 
 

@@ -164,3 +164,12 @@ def test_key_column_and_duplicate_columns(spark, tmp_path):
                     "Acme Ltd,12.5,N/A,2025-10-20\n")
     rows = read_signal_file(spark, str(path), "golden").collect()
     assert [tuple(r) for r in rows] == [("Acme Ltd", 12.5, None, dt.date(2025, 10, 20))]
+
+
+def test_bar_ingest_recovers_from_an_interrupted_first_commit(spark, tables, tmp_path):
+    # A table folder holding only the staging folder of a commit that never finished.
+    root = tmp_path / "bars"
+    (root / "current" / ".spark-staging-interrupted").mkdir(parents=True)
+    raw = tables.daily_bars
+    got = ingest_bars(spark, raw, str(root), 0).collect()
+    assert same_rows(got, current_bars(raw).collect())[0]

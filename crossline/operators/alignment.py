@@ -62,8 +62,17 @@ def home_exchange(bars: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.max_by(F.col("exchange_code"), F.col("trade_date")).alias("exchange_code"))
 
 
+def checked_calendar(bars: DataFrame, by: tuple[str, ...] = (),
+                     max_broadcast_rows: int = CALENDAR_BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """The calendar of ``bars``, written once to the checkpoint folder, and whether
+    its row count allows a broadcast."""
+    calendar = materialize(exchange_calendars(bars, tuple(by)))
+    return calendar, calendar.count() <= max_broadcast_rows
+
+
 def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST_MAX_ROWS,
-                   by: tuple[str, ...] = ()) -> DataFrame:
+                   by: tuple[str, ...] = (),
+                   calendar: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Closes of each ticker on its exchange's calendar; a missing session is a null close.
 
     The calendar of an exchange is every ``trade_date`` among ``bars`` with that
@@ -80,14 +89,14 @@ def align_calendar(bars: DataFrame, max_broadcast_rows: int = CALENDAR_BROADCAST
 
     With ``by`` columns (such as a run date) each value is aligned on its own:
     calendars, home exchanges and rows are all keyed by ``by`` as well.
+
+    ``calendar`` passes a calendar already checked by :func:`checked_calendar`
+    (for example a wider window's, filtered), so it is not written again.
     """
     by = tuple(by)
-    calendar = materialize(exchange_calendars(bars, by))
-    if calendar.count() <= max_broadcast_rows:
-        calendar = F.broadcast(calendar)
-    else:
-        calendar = calendar.hint("merge")
-    grid = home_exchange(bars, by).join(calendar, [*by, "exchange_code"])
+    dates, small = calendar if calendar is not None else checked_calendar(bars, by, max_broadcast_rows)
+    dates = F.broadcast(dates) if small else dates.hint("merge")
+    grid = home_exchange(bars, by).join(dates, [*by, "exchange_code"])
     closes = bars.select(*by, "ticker", "trade_date", F.col("close").cast(CLOSE_TYPE).alias("close"))
     if by:
         # Keyed rows are copies made by ``explode``, whose size the optimizer

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crossline.functions.money import market_cap_crores
 from crossline.functions.timeutil import end_of_day_utc
-from crossline.operators.alignment import align_calendar, in_window, scan_window_bars
+from crossline.operators.alignment import align_calendar, checked_calendar, in_window, scan_window_bars
 from crossline.operators.crosses import DROP, GOLDEN, detect_crosses, recent
 from crossline.operators.indicators import moving_averages
 from crossline.operators.screening import screen_universe, universe_tickers
@@ -69,6 +69,7 @@ class Screener:
         self.materialize_shared = materialize_shared
         self.info_is_parsed = info_is_parsed
         self._windows: dict[int, DataFrame] = {}
+        self._calendars: dict[int, tuple[DataFrame, bool]] = {}
 
     def _shared(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize_shared else df
@@ -109,8 +110,25 @@ class Screener:
     def screened_bars(self, window_days: int) -> DataFrame:
         return self.window_bars(window_days).join(self.screened, "ticker", "left_semi")
 
+    def calendar(self, window_days: int) -> tuple[DataFrame, bool]:
+        """The checked calendar of the screened bars inside a window.
+
+        The widest window's calendar is written and counted once; a narrower
+        window's is the same dates filtered to it, since both come from the
+        same screened bars.
+        """
+        for days, (dates, small) in self._calendars.items():
+            if days >= window_days:
+                return (dates if days == window_days else dates.where(in_window(self.as_of, window_days)),
+                        small)
+        widest = max([window_days, GOLDEN_PARAMS.window_days, DROP_PARAMS.window_days])
+        dates, small = checked_calendar(self.screened_bars(widest))
+        self._calendars[widest] = (dates, small)
+        return (dates if widest == window_days else dates.where(in_window(self.as_of, window_days))), small
+
     def aligned(self, params: ScanParams) -> DataFrame:
-        return align_calendar(self.screened_bars(params.window_days))
+        return align_calendar(self.screened_bars(params.window_days),
+                              calendar=self.calendar(params.window_days))
 
     def averages(self, params: ScanParams) -> DataFrame:
         return moving_averages(self.aligned(params), params.fast, params.slow)

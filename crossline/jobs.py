@@ -66,6 +66,7 @@ def bar_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad bar deliveries with the first validation rule each breaks; writes the rejects table."""
     return ingest.write_and_read(spark, bar_rejects(Tables(spark, tables_dir).daily_bars),
                                  work_dir(spark, "bar-rejects"))
 
@@ -77,24 +78,29 @@ def company_info_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_info_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches whose payload is not a JSON object; writes the rejects table."""
     return ingest.write_and_read(spark, company_info_rejects(Tables(spark, tables_dir).company_info),
                                  work_dir(spark, "company-info-rejects"))
 
 
 def universe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index member lists trimmed and deduplicated, one row per index and ticker; writes the table."""
     return ingest.ingest_universe(spark, Tables(spark, tables_dir).index_members,
                                   work_dir(spark, "universe"))
 
 
 def company_info_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's latest parsed snapshot fetched by the end of the run date."""
     return company_info_as_of_op(Tables(spark, tables_dir).company_info, AS_OF)
 
 
 def universe_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clean tickers of every index."""
     return universe_tickers_op(Tables(spark, tables_dir).index_members)
 
 
 def subscriber_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber with an email, exactly as stored; repeated addresses kept."""
     return recipients(Tables(spark, tables_dir).subscribers)
 
 
@@ -106,22 +112,26 @@ def screen_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_cap_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers whose run-date capitalisation, null counted as 0, reaches the threshold."""
     t = Tables(spark, tables_dir)
     return market_cap_filter_op(company_info_as_of_op(t.company_info, AS_OF))
 
 
 def market_cap_crores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-date capitalisation in crores (units of ten million); null when absent or zero."""
     from crossline.functions.money import market_cap_crores as crores
     snaps = company_info_as_of_op(Tables(spark, tables_dir).company_info, AS_OF)
     return snaps.select("ticker", "market_cap", crores(F.col("market_cap")).alias("market_cap_crores"))
 
 
 def index_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened tickers of every index at once, with their capitalisation."""
     t = Tables(spark, tables_dir)
     return index_screen_op(clean_universe(t.index_members), company_info_as_of_op(t.company_info, AS_OF))
 
 
 def ticker_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Universe tickers left out of the run, with why; writes the rejects table."""
     s = _screener(spark, tables_dir)
     rejects = ticker_quarantine_op(s.universe, s.snapshots, s.screened,
                                    s.priced_tickers(GOLDEN_PARAMS.window_days))
@@ -131,38 +141,47 @@ def ticker_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- scan stages
 
 def scan_window_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars inside the golden scan's window: 50 days before the run date."""
     return _screener(spark, tables_dir).window_bars(GOLDEN_PARAMS.window_days)
 
 
 def screened_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan-window bars of screened tickers only."""
     return _screener(spark, tables_dir).screened_bars(GOLDEN_PARAMS.window_days)
 
 
 def calendar_aligned_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened closes on each exchange's session calendar; a missing session is a null close."""
     return _screener(spark, tables_dir).aligned(GOLDEN_PARAMS)
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """7- and 21-session trailing means of the aligned closes and the sign of their gap."""
     return _screener(spark, tables_dir).averages(GOLDEN_PARAMS).drop("exchange_code")
 
 
 def valid_average_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned rows on which both means exist."""
     return valid_average_rows(moving_averages(spark, tables_dir))
 
 
 def golden_cross_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every golden cross in the scan window, before the recency filter."""
     return _screener(spark, tables_dir).crosses_all(GOLDEN_PARAMS)
 
 
 def drop_cross_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every drop cross in the drop scan's window, before the recency filter."""
     return _screener(spark, tables_dir).crosses_all(DROP_PARAMS)
 
 
 def recent_crosses_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both factors' crosses of the last ten days, before company details."""
     return _screener(spark, tables_dir).recent_union()
 
 
 def signals_with_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both factors' recent crosses with the run date's company details."""
     return _screener(spark, tables_dir).signals_with_company()
 
 
@@ -181,18 +200,22 @@ def drop_cross_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def golden_cross_lookback_365(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golden crosses of screened tickers over the past year, bridging gaps in the means."""
     return _screener(spark, tables_dir).scan(GOLDEN_PARAMS.with_(lookback_days=365))
 
 
 def golden_cross_strict_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golden crosses over the past year where a missing mean blocks the cross."""
     return _screener(spark, tables_dir).scan(GOLDEN_PARAMS.with_(lookback_days=365, gaps="strict"))
 
 
 def drop_cross_warmup_40(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop crosses with a 40-day warm-up, enough sessions for the slow mean."""
     return _screener(spark, tables_dir).scan(DROP_PARAMS.with_(warmup_days=40))
 
 
 def top_market_cap_crossers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per factor and exchange, the recent crossers with the largest capitalisation."""
     from pyspark.sql import Window
     s = _screener(spark, tables_dir)
     homes = H.home_exchange_of(s.bars)
@@ -217,15 +240,18 @@ def daily_cross_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_values_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golden signals grouped by company name, each column its distinct values in order."""
     golden = _screener(spark, tables_dir).golden_scan()
     return combine_values(golden, "company_name", signal_texts(golden, "golden_cross_date"))
 
 
 def merge_signals_outer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grouped golden and drop signals fully merged on company name, suffixed layout."""
     return merge_signals_outer(*_scans(spark, tables_dir))
 
 
 def report_by_ticker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report keyed by ticker, so listings that share a name stay apart."""
     return report_by_ticker(*_scans(spark, tables_dir))
 
 
@@ -236,10 +262,12 @@ def index_cross_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the run date's report, as written, has rows to send."""
     return report_status(daily_cross_report(spark, tables_dir), AS_OF)
 
 
 def digest_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject, body and attachment name of the run date's notification."""
     return digest_text(report_status_job(spark, tables_dir), GOLDEN_PARAMS.lookback_days)
 
 
@@ -252,6 +280,7 @@ def subscriber_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golden signals written as the display file and read back by header."""
     path = f"{work_dir(spark, 'signal-file')}/golden_cross_results"
     write_signal_file(_screener(spark, tables_dir).golden_scan(), path, GOLDEN)
     return read_signal_file(spark, path, GOLDEN)
@@ -260,6 +289,7 @@ def signal_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ daily runs
 
 def daily_screener_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run for the run date: screening, both scans, report, outbox and rejects."""
     return plans.run_daily(spark, _inputs(spark, tables_dir), AS_OF, work_dir(spark, "daily-run"))
 
 
@@ -271,20 +301,24 @@ def daily_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of every date of the standard two-week range, each as if run that day."""
     return plans.report_backfill(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO,
                                  work_dir(spark, "report-backfill"))
 
 
 def outbox_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outboxes of every date of the standard range, from the backfilled reports."""
     return plans.outbox_backfill(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO,
                                  work_dir(spark, "outbox-backfill"))
 
 
 def vintage_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run date's report from only the bars and snapshots that had arrived by then."""
     return plans.vintage_daily_report(_inputs(spark, tables_dir), AS_OF)
 
 
 def new_signals_vs_previous_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent crosses of the run date that the previous day's run did not have."""
     return plans.new_signals_vs_previous_day(_inputs(spark, tables_dir), AS_OF)
 
 
@@ -294,6 +328,7 @@ def report_changes_by_company(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def incremental_daily_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily signals advanced one date at a time over the range, with stored state."""
     return plans.incremental_daily_scan(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO,
                                         work_dir(spark, "incremental-scan"))
 
@@ -301,59 +336,73 @@ def incremental_daily_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ history
 
 def cross_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every golden and drop cross of every listing over the whole history."""
     return _history(spark, tables_dir).crosses
 
 
 def latest_regime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's side of the means on its last session before the run date, with its latest crosses."""
     bars = H.bars_before(_inputs(spark, tables_dir).current_bars(), AS_OF)
     return H.latest_regime(H.History(bars))
 
 
 def market_breadth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and session, how many listings have the fast mean above the slow one."""
     return H.market_breadth(_history(spark, tables_dir).averages())
 
 
 def exchange_cross_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cross counts and distinct crossing listings per exchange."""
     return H.exchange_cross_summary(_history(spark, tables_dir))
 
 
 def approx_crossing_ticker_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct crossing listings per exchange and month."""
     return H.approx_crossing_ticker_count(_history(spark, tables_dir))
 
 
 def cross_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of the close 5 and 21 sessions after each historical cross."""
     return H.cross_forward_returns(_history(spark, tables_dir))
 
 
 def signal_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange, factor and month, how often the close 21 sessions later moved the cross's way."""
     return H.signal_hit_rate(_history(spark, tables_dir))
 
 
 def ma_parameter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosses over the whole history for several fast and slow mean lengths at once."""
     return H.parameter_grid_crosses(_history(spark, tables_dir).aligned)
 
 
 def crosses_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of golden and drop crosses over all listings."""
     return H.crosses_per_day(_history(spark, tables_dir))
 
 
 def whipsaw_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose consecutive crosses lie at most ten days apart."""
     return H.whipsaw_tickers(_history(spark, tables_dir))
 
 
 def regime_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holding periods from each golden cross to the next drop cross, with length and price change."""
     return H.regime_segments(_history(spark, tables_dir))
 
 
 def cross_signal_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each cross, how many sessions the fast mean stayed on its new side."""
     return H.cross_signal_persistence(_history(spark, tables_dir))
 
 
 def approx_spread_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch deciles of the relative gap between the means, per exchange."""
     return H.approx_spread_quantiles(_history(spark, tables_dir).averages())
 
 
 def approx_market_cap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch median and 90th percentile of run-date capitalisation per exchange."""
     i = _inputs(spark, tables_dir)
     snaps = company_info_as_of_op(i.company_info, AS_OF)
     return H.approx_market_cap_quantiles(snaps, H.home_exchange_of(i.current_bars()))
@@ -362,29 +411,35 @@ def approx_market_cap_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------------ quality
 
 def bar_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected sessions for which a listing has no usable close."""
     i = _inputs(spark, tables_dir)
     return QA.bar_gap_report(i.current_bars(), i.exchanges)
 
 
 def bar_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars delivered in several versions, with the first and last close delivered."""
     return QA.bar_revision_summary(Tables(spark, tables_dir).daily_bars)
 
 
 def late_bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar versions that arrived more than three days after their session."""
     return QA.late_bar_report(Tables(spark, tables_dir).daily_bars)
 
 
 def stale_company_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Universe tickers whose company information is missing or over a month old."""
     t = Tables(spark, tables_dir)
     return QA.stale_company_info(universe_tickers_op(t.index_members),
                                  company_info_as_of_op(t.company_info, AS_OF), AS_OF)
 
 
 def shared_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company names held by several tickers, which the name-keyed report merges."""
     return QA.shared_company_names(company_info_as_of_op(Tables(spark, tables_dir).company_info, AS_OF))
 
 
 def recipient_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriber addresses that are malformed or collide once case and spaces are ignored."""
     return QA.recipient_audit(Tables(spark, tables_dir).subscribers)
 
 
@@ -397,6 +452,7 @@ def _stream_work(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the streaming upsert of the bar feed to completion; returns the current table."""
     from crossline.streaming import bars as streamed
     data, checkpoint = _stream_work(spark, "stream-bars")
     streamed.start_bar_upsert(spark, tables_dir, data, checkpoint,
@@ -413,14 +469,17 @@ def _alerts(spark: SparkSession, tables_dir: str, factor: str) -> DataFrame:
 
 
 def streaming_golden_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the streaming golden-cross alerts to completion; returns the alert set."""
     return _alerts(spark, tables_dir, GOLDEN)
 
 
 def streaming_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the streaming drop-cross alerts to completion; returns the alert set."""
     return _alerts(spark, tables_dir, "drop")
 
 
 def streaming_company_info_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the streaming latest-snapshot job to completion; returns the table."""
     from crossline.streaming import company_info as streamed
     data, checkpoint = _stream_work(spark, "stream-company-info")
     streamed.start_latest_company_info(spark, tables_dir, data, checkpoint,

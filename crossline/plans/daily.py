@@ -213,10 +213,11 @@ def outbox_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
                     golden: ScanParams = GOLDEN_PARAMS, drop: ScanParams = DROP_PARAMS) -> DataFrame:
     """Outbox of every date in the range, from the backfilled reports.
 
-    The digest of each day is one row; all days' digests form a table of one
-    row per date that is broadcast to the recipients, whose rows are repeated
-    once per date with ``explode`` -- no cross join.  Each day's outbox folder
-    is written on its own, and committed days are skipped on resume.
+    The reports' row counts give one digest row per date, kept as a small
+    table; each day's outbox is the recipients with that day's date joined to
+    that day's digest (broadcast: one row), so a day's job reads the
+    recipients once and never the other days' reports.  Each day's outbox
+    folder is written on its own, and committed days are skipped on resume.
     """
     days = _days(from_date, to_date)
     reports = report_backfill(spark, inputs, from_date, to_date, out_root, golden, drop)
@@ -226,52 +227,17 @@ def outbox_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
         "report_date",
         (F.coalesce(F.col("row_count"), F.lit(0)) > 0).alias("has_rows"),
         F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"))
-    digests = digest_text(status, golden.lookback_days)
+    digests = materialize(digest_text(status, golden.lookback_days))
     root = f"{out_root.rstrip('/')}/outbox"
-    rows = recipients(inputs.subscribers).withColumn(
-        "report_date", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
-    messages = outbox(rows, digests, sender)
     for day in days:
         if is_complete(spark, day_dir(root, day)):
             continue
-        write_day_table(messages.where(F.col("report_date") == F.lit(day)).drop("report_date"), root, day)
+        rows = recipients(inputs.subscribers).withColumn("report_date", F.lit(day))
+        messages = outbox(rows, digests.where(F.col("report_date") == F.lit(day)), sender)
+        write_day_table(messages.drop("report_date"), root, day)
     return read_outbox(spark, root, days)
 
 
-def report_changes(spark: SparkSession, inputs: RawInputs, from_date: dt.date, to_date: dt.date,
-                   golden: ScanParams = GOLDEN_PARAMS, drop: ScanParams = DROP_PARAMS) -> DataFrame:
-    """Companies that entered or left the daily report from one run date to the next.
-
-    The reports of the range and of the day before are computed in one plan
-    (:class:`~crossline.operators.many_runs.ManyRuns`); each run date's report
-    is then fully joined with the previous run date's on the company name.
-    ``entered`` rows carry the new report's cross dates, ``left`` rows the
-    previous report's.
-    """
-    days = _days(as_date(from_date) - dt.timedelta(days=1), to_date)
-    widest = max(golden.window_days, drop.window_days)
-    bars = materialize(current_bars(inputs.bars_between(days[0] - dt.timedelta(days=widest), days[-1])))
-    parsed = materialize(parse_company_info(
-        inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(days[-1]))))
-    runs = ManyRuns(bars, parsed, inputs.index_members, days, index_code=golden.index_code,
-                    min_market_cap=golden.min_market_cap)
-    reports = materialize(runs.reports(golden, drop)).select(
-        RUN, "company_name", "golden_cross_date", "drop_cross_date")
-    previous = reports.select(
-        F.date_add(F.col(RUN), 1).alias(RUN), "company_name",
-        F.col("golden_cross_date").alias("_prev_golden"), F.col("drop_cross_date").alias("_prev_drop"))
-    joined = reports.join(previous, [RUN, "company_name"], "full_outer").where(
-        F.col(RUN).between(F.lit(days[1]), F.lit(days[-1])))
-    entered = F.col("_prev_golden").isNull() & F.col("_prev_drop").isNull()
-    left = F.col("golden_cross_date").isNull() & F.col("drop_cross_date").isNull()
-    change = F.when(entered, F.lit("entered")).when(left, F.lit("left"))
-    return joined.select(
-        RUN, "company_name", change.alias("change"),
-        F.when(entered, F.col("golden_cross_date")).otherwise(F.col("_prev_golden")).alias("golden_cross_date"),
-        F.when(entered, F.col("drop_cross_date")).otherwise(F.col("_prev_drop")).alias("drop_cross_date"),
-    ).where(F.col("change").isNotNull())
-
-
 def vintage_screener(inputs: RawInputs, as_of: dt.date, params: ScanParams = GOLDEN_PARAMS) -> Screener:
     """A screener that sees only bars and snapshots that had arrived by ``as_of``."""
     as_of = as_date(as_of)

@@ -99,3 +99,17 @@ def test_report_changes_follow_the_single_day_reports(spark, inputs):
         expected |= {(day, n, "left") for n in before - names[day]}
     assert {(r["report_date"], r["company_name"], r["change"]) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_outbox_backfill_has_every_recipient_each_day_and_resumes(spark, inputs, tmp_path):
+    out = str(tmp_path / "outbox")
+    plans.outbox_backfill(spark, inputs, D1, D2, out)
+    stamps = {d: marker_time(f"{out}/outbox", d) for d in (D1, D2)}
+    result = plans.outbox_backfill(spark, inputs, D1, D3, out)
+    assert {d: marker_time(f"{out}/outbox", d) for d in (D1, D2)} == stamps
+    recipients = inputs.subscribers.where(F.col("email").isNotNull()).count()
+    for day in (D1, D2, D3):
+        rows = result.where(F.col("report_date") == F.lit(day)).collect()
+        assert len(rows) == recipients
+        has_rows = fresh_report(inputs, day).count() > 0
+        assert {r["attachment_name"] is not None for r in rows} == {has_rows}

@@ -6,12 +6,15 @@ table and returns its full result; compact digests stand in for long outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import bpe
+from crossline.llm import bpe, quality, secrets
 from crossline.llm.corpus import read_table
 
+#: Documents are good from this score on.
+GOOD_SCORE = 0.7
+
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
@@ -21,3 +24,41 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out(doc_id: str) -> Column:
+    """Whether a document's labels are kept apart for measuring classifiers."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def fitted_quality(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    """The quality model learned from the labels that are not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.fit_quality(docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels.
+
+    Labels of the remaining quarter, told by a checksum of the id, are never
+    read and serve to measure the score.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    scored = quality.score_quality(docs.select("doc_id", "text"), fitted_quality(spark, tables_dir))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the fixed
+    patterns' spans and all spans as text."""
+    docs = read_table(spark, tables_dir, "documents")
+    ratio = secrets.fit_ratio(secrets.random_strings(), secrets.sample_identifiers(docs))
+    found = secrets.find_secrets(docs, ratio)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s.kind != "random")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import bpe, quality, secrets, simhash
+from crossline.llm import attribution, bpe, pseudonyms, quality, secrets, simhash
 from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
 GOOD_SCORE = 0.7
+#: Key of the pseudonyms; runs that share it replace a value alike.
+PSEUDONYM_KEY = "corpus"
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def held_out(doc_id: str) -> Column:
 def fitted_quality(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
     """The quality model learned from the labels that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id"))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.fit_quality(docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    return quality.fit_quality(read_table(spark, tables_dir, "documents"),
+                               labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +70,13 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, attributed from whole encodings."""
+    return attribution.tokens_by_section(read_table(spark, tables_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced."""
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), PSEUDONYM_KEY)

@@ -210,7 +210,7 @@ class BpeCodec:
 _codecs: dict[int, BpeCodec] = {}
 
 
-def _codec(vocabulary) -> BpeCodec:
+def codec_of(vocabulary) -> BpeCodec:
     """The process's codec for a broadcast vocabulary; its word cache outlives a task."""
     text = vocabulary.value
     key = hash(text)
@@ -220,7 +220,7 @@ def _codec(vocabulary) -> BpeCodec:
     return _codecs[key]
 
 
-def _broadcast(spark: SparkSession, path: str | None):
+def broadcast_vocabulary(spark: SparkSession, path: str | None):
     """Send the vocabulary file (fixed size, about 1.5 MB) to the executors."""
     with open(path or default_vocabulary(), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -232,26 +232,27 @@ def encoder(spark: SparkSession, vocabulary_path: str | None = None):
     A null or empty text has no tokens.  Special tokens written out in a text
     are encoded as such.
     """
-    vocabulary = _broadcast(spark, vocabulary_path)
+    vocabulary = broadcast_vocabulary(spark, vocabulary_path)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = _codec(vocabulary).encode_batch(texts.to_pylist())
+        encoded = codec_of(vocabulary).encode_batch(texts.to_pylist())
         offsets = np.zeros(len(encoded) + 1, dtype=np.int64)
         np.cumsum([len(x) // 4 for x in encoded], out=offsets[1:])
         ids = np.frombuffer(b"".join(encoded), dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
-    return encode
+    # Marked so that the optimizer doesn't repeat it in each column that uses the ids.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, vocabulary_path: str | None = None):
     """A column function from token ids to text; null ids give an empty text."""
-    vocabulary = _broadcast(spark, vocabulary_path)
+    vocabulary = broadcast_vocabulary(spark, vocabulary_path)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
+        codec = codec_of(vocabulary)
         bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
         return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import attribution, bpe, pseudonyms, quality, secrets, simhash
+from crossline.llm import attribution, bpe, embeddings, pseudonyms, quality, secrets, simhash
 from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
@@ -80,3 +80,8 @@ def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced."""
     return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, whatever its label."""
+    return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))

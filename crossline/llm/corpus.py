@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossline.session import work_dir
 
@@ -12,6 +13,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def sample_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """At most ``count`` distinct keys, the same ones whatever the partitioning.
+
+    Keys are chosen by their hash before anything else is read, so the result
+    is small enough to broadcast.  Null keys are never chosen.
+    """
+    order = F.xxhash64(F.col(key).cast("string"), F.lit("sample"))
+    return rows.select(key).where(F.col(key).isNotNull()).distinct().orderBy(order, key).limit(count)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly over all shuffle partitions, before each one becomes many."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 class Scratch:
     """Parquet copies of intermediate tables under the session's checkpoint folder.
 

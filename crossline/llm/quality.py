@@ -18,8 +18,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossline.llm.corpus import sample_keys
+
 PIECE_BYTES = 2048
-PIECES_PER_DOCUMENT = 8
+PIECES_PER_DOCUMENT = 4
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 #: Short texts say little either way: their evidence is damped by this many bytes.
@@ -77,8 +79,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / scale), float(weights[1])
 
 
-def fit_quality(labelled: DataFrame, max_documents: int = 6000) -> QualityModel:
-    """Fit on ``doc_id``, ``text`` and ``label`` (1 good, 0 bad).
+def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 5000) -> QualityModel:
+    """Fit on the texts of ``docs`` and on ``labels`` (``doc_id``, ``label``: 1 good, 0 bad).
 
     At most ``max_documents`` of each label are used, chosen by a hash of their
     id; every fourth of them fits the curve, the others the dictionaries.  Up
@@ -87,19 +89,19 @@ def fit_quality(labelled: DataFrame, max_documents: int = 6000) -> QualityModel:
     labels there is nothing to tell apart, and every score is the smoothed
     share of good labels.
     """
-    spark = labelled.sparkSession
-    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("quality sample"))
-    known = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label"), order.alias("_order"))
-    known = known.where("doc_id is not null and text is not null")
-    stride = F.greatest(F.lit(PIECE_BYTES), F.ceil(F.length("text") / PIECES_PER_DOCUMENT))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), stride.cast("int"))
+    chosen = [sample_keys(labels.where(F.col("label") == label), "doc_id", max_documents)
+              .withColumn("label", F.lit(label)) for label in (0, 1)]
+    stride = F.greatest(F.lit(PIECE_BYTES), F.ceil(F.length("text") / PIECES_PER_DOCUMENT)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), stride)
+    pieces = F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(PIECE_BYTES)))
+    rows = (docs.select("doc_id", "text").where("text is not null")
+            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .select("label", (F.crc32(F.concat(F.lit("curve"), F.col("doc_id").cast("string"))) % 4 == 0).alias("held"),
+                    pieces.alias("pieces")).collect())
     samples, held = {0: [], 1: []}, {0: [], 1: []}
-    for label in (0, 1):
-        chosen = known.where(F.col("label") == label).orderBy("_order", "doc_id").limit(max_documents)
-        pieces = F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(PIECE_BYTES)))
-        for row in chosen.select("_order", pieces.alias("pieces")).toLocalIterator():
-            part = [piece.encode("utf-8", "replace")[:PIECE_BYTES] for piece in row.pieces if piece]
-            (held if row._order % 4 == 0 else samples)[label].append(part)
+    for row in rows:
+        part = [piece.encode("utf-8", "replace")[:PIECE_BYTES] for piece in row.pieces if piece]
+        (held if row.held else samples)[row.label].append(part)
     total = {label: len(samples[label]) + len(held[label]) for label in (0, 1)}
     if not all(samples.values()) or not all(held.values()):
         share = (total[1] + 1) / (total[0] + total[1] + 2)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossline.llm.corpus import sample_keys
+
 #: Patterns with a fixed form, in the order in which spans of equal start are
 #: listed.  A match counts when the last group (or the match) is long enough.
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -63,11 +65,10 @@ def fit_ratio(randoms: list[str], identifiers: list[str]) -> np.ndarray:
 def sample_identifiers(docs: DataFrame, max_documents: int = 2000, max_each: int = 200) -> list[str]:
     """Ordinary identifiers: long runs from a bounded sample of documents, without
     those that a fixed pattern marks as a secret or that hold a digit string."""
-    order = F.xxhash64(F.col("text"), F.lit("identifier sample"))
+    chosen = F.broadcast(sample_keys(docs, "doc_id", max_documents))
     runs = F.slice(F.array_distinct(F.regexp_extract_all(
         F.regexp_replace("text", ASSIGNED.pattern, " "), F.lit(r"([A-Za-z0-9+/_=-]{6,})"), F.lit(1))), 1, max_each)
-    rows = (docs.select("text").where("text is not null").withColumn("_order", order)
-            .orderBy("_order").limit(max_documents).select(runs.alias("runs")).toLocalIterator())
+    rows = docs.where("text is not null").join(chosen, "doc_id", "left_semi").select(runs.alias("runs")).collect()
     return [run for row in rows for run in row.runs if not re.search(r"\d{4}|\d[a-zA-Z]+\d", run)]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import attribution, bpe, embeddings, pseudonyms, quality, secrets, simhash
+from crossline.llm import attribution, bpe, embeddings, lines, pseudonyms, quality, secrets, simhash
 from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
@@ -85,3 +85,9 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, whatever its label."""
     return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the later copies of line runs that repeat in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    return lines.remove_repeated_lines(docs.select("doc_id", "text"))

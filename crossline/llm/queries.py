@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import attribution, bpe, embeddings, lines, pseudonyms, quality, secrets, simhash
+from crossline.llm import attribution, bpe, decontamination, embeddings, lines, pseudonyms, quality, secrets, simhash
 from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
@@ -91,3 +91,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the later copies of line runs that repeat in the corpus."""
     docs = read_table(spark, tables_dir, "documents")
     return lines.remove_repeated_lines(docs.select("doc_id", "text"))
+
+
+def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark table as questions and answers."""
+    return decontamination.last_sentence_as_answer(read_table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in training documents, with score and overlaps."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), benchmark_items(spark, tables_dir))

@@ -20,11 +20,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.llm.components import connected_components
-from crossline.llm.corpus import Scratch
+from crossline.llm.corpus import Scratch, spread
 
 HASH_SEED = 42
 #: First bit and number of bits of the blocks that the second step leaves out.
@@ -74,13 +74,12 @@ def _signed(bits: int) -> int:
 
 def _near_hubs(prints: DataFrame) -> DataFrame:
     """Links of fingerprints up to two bits apart, through the variants they share."""
-    variants = prints.select("fingerprint", F.explode(_flips(list(range(64)))).alias("variant"))
-    hubs = variants.groupBy("variant").agg(F.min("fingerprint").alias("hub"), F.max("fingerprint").alias("other"))
-    hubs = hubs.where("hub < other").select("variant", "hub")
-    return variants.join(hubs, "variant").where("fingerprint <> hub").select("fingerprint", "hub").distinct()
+    variants = spread(prints).select("fingerprint", F.explode(_flips(list(range(64)))).alias("variant"))
+    hub = F.min("fingerprint").over(Window.partitionBy("variant"))
+    return variants.select("fingerprint", hub.alias("hub")).where("fingerprint <> hub").distinct()
 
 
-def _third_bit(groups: DataFrame) -> DataFrame:
+def _third_bit(groups: DataFrame, scratch: Scratch) -> DataFrame:
     """Links between groups that hold fingerprints exactly three bits apart.
 
     ``groups`` has ``fingerprint`` and ``root``.  Such fingerprints differ in
@@ -92,12 +91,12 @@ def _third_bit(groups: DataFrame) -> DataFrame:
         keep = F.lit(_signed(((1 << 64) - 1) ^ (((1 << width) - 1) << first)))
         mark = F.lit(_signed(number << first))       # tells the blocks' variants apart
         keys.append(_flips(outside, lambda variant: variant.bitwiseAND(keep).bitwiseOR(mark)))
-    variants = groups.select("fingerprint", "root", (F.bit_count("fingerprint") % 2).alias("odd"),
-                             F.explode(F.concat(*keys)).alias("variant"))
-    shared = (variants.groupBy("variant")
-              .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("odd").alias("even"), F.max("odd").alias("odd"))
-              .where("low < high and even < odd").select("variant"))
-    met = variants.join(shared, "variant")
+    variants = spread(groups).select("fingerprint", "root", F.explode(F.concat(*keys)).alias("variant"))
+    odd, same = F.bit_count("fingerprint") % 2, Window.partitionBy("variant")
+    met = variants.select("variant", "fingerprint", "root", odd.alias("odd"),
+                          (F.min("root").over(same) < F.max("root").over(same)).alias("groups_differ"),
+                          (F.min(odd).over(same) < F.max(odd).over(same)).alias("parities_differ"))
+    met = scratch.save(met.where("groups_differ and parities_differ"))
     even = met.where("odd = 0").select("variant", F.col("fingerprint").alias("a"), F.col("root").alias("a_root"))
     odd = met.where("odd = 1").select("variant", F.col("fingerprint").alias("b"), F.col("root").alias("b_root"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
@@ -121,7 +120,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     near = connected_components(_near_hubs(distinct), scratch).withColumnRenamed("node", "fingerprint")
     groups = scratch.save(distinct.join(near, "fingerprint", "left")
                           .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    merged = connected_components(_third_bit(groups), scratch).select(
+    merged = connected_components(_third_bit(groups, scratch), scratch).select(
         F.col("node").alias("root"), F.col("root").alias("top"))
     groups = scratch.save(groups.join(merged, "root", "left")
                           .select("fingerprint", "first_id", F.coalesce("top", "root").alias("root")))

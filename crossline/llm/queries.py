@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import attribution, bpe, decontamination, embeddings, lines, pseudonyms, quality, secrets, simhash
+from crossline.llm import attribution, bpe, decontamination, embeddings, lines, pseudonyms, quality, secrets, simhash, toxicity
 from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
@@ -33,11 +33,10 @@ def held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
 
 
-def fitted_quality(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
-    """The quality model learned from the labels that are not held out."""
+def learnable_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality labels that aren't held out."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id"))
-    return quality.fit_quality(read_table(spark, tables_dir, "documents"),
-                               labels.select("doc_id", F.col("quality").alias("label")))
+    return labels.select("doc_id", F.col("quality").alias("label"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +46,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     read and serve to measure the score.
     """
     docs = read_table(spark, tables_dir, "documents")
-    scored = quality.score_quality(docs.select("doc_id", "text"), fitted_quality(spark, tables_dir))
+    model = quality.fit_quality(docs, learnable_quality(spark, tables_dir))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
@@ -101,3 +101,10 @@ def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in training documents, with score and overlaps."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), benchmark_items(spark, tables_dir))
+
+
+def toxicity_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each toxicity category for every document, and the verdict."""
+    docs = read_table(spark, tables_dir, "documents")
+    chain = toxicity.fit_chain(docs, read_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
+    return toxicity.score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)

@@ -104,19 +104,13 @@ def _third_bit(groups: DataFrame, scratch: Scratch) -> DataFrame:
         "a_root", "b_root").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+def link_fingerprints(prints: DataFrame, scratch: Scratch) -> DataFrame:
+    """``fingerprint`` and ``component_id`` of every distinct fingerprint.
 
-    Documents whose fingerprints differ in at most three bits are linked;
-    ``component_id`` is the smallest id that links reach, the document's own
-    included.  Texts without words all have fingerprint 0 and are linked like
-    others.  Repeated rows are kept, each with its result.  A row with a null id
-    is kept too; its component is the smallest known id among its links, or null.
+    ``prints`` has ``doc_id`` and ``fingerprint``; ``component_id`` is the
+    smallest known id among the fingerprints that links reach, or null.
     """
-    scratch = Scratch(docs.sparkSession, "simhash")
-    prints = scratch.save(fingerprints(docs, shingle_words))
     distinct = scratch.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-
     near = connected_components(_near_hubs(distinct), scratch).withColumnRenamed("node", "fingerprint")
     groups = scratch.save(distinct.join(near, "fingerprint", "left")
                           .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
@@ -125,5 +119,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     groups = scratch.save(groups.join(merged, "root", "left")
                           .select("fingerprint", "first_id", F.coalesce("top", "root").alias("root")))
     components = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = groups.join(components, "root").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return groups.join(components, "root").select("fingerprint", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+
+    Documents whose fingerprints differ in at most three bits are linked;
+    ``component_id`` is the smallest id that links reach, the document's own
+    included.  Texts without words all have fingerprint 0 and are linked like
+    others.  Repeated rows are kept, each with its result.  A row with a null id
+    is kept too; its component is the smallest known id among its links, or null.
+    """
+    scratch = Scratch(docs.sparkSession, "simhash")
+    prints = scratch.save(fingerprints(docs, shingle_words))
+    return prints.join(link_fingerprints(prints, scratch), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -67,7 +67,7 @@ class _Samples:
     """Labelled documents as lists of word numbers, with columns for earlier probabilities."""
 
     def __init__(self, documents: list[list[int]], size: int):
-        self.lengths = np.array([len(words) for words in documents])
+        self.lengths = np.array([len(words) for words in documents], np.int64)
         self.words = np.array([word for words in documents for word in words], np.int64)
         self.rows = np.repeat(np.arange(len(documents)), self.lengths)
         self.size = size

@@ -161,7 +161,8 @@ def _search(index, overlap: float):
     def search(texts: pa.Array) -> pa.Array:
         fields = [("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]
         return pa.array([index.value.search(text.as_py(), overlap) for text in texts], pa.list_(pa.struct(fields)))
-    return search
+    # Marked so that the filter which Spark puts before unpacking the items doesn't repeat the search.
+    return search.asNondeterministic()
 
 
 def leaks(text: Column | str, searches: list) -> Column:

@@ -16,20 +16,17 @@ _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _LONG_MIN = -(2 ** 63)
 _LONG_MAX = 2 ** 63 - 1
 
-# Closing character of each JSON value type, used to reject text that has a
-# valid JSON prefix followed by trailing content.
-_CLOSERS = {"OBJECT": "}", "ARRAY": "]", "STRING": '"'}
-
 
 def parse_payload(payload: Column) -> Column:
-    """VARIANT of the payload, or null when the text is not a single JSON value."""
-    parsed = F.try_parse_json(payload)
-    kind = F.schema_of_variant(parsed)
-    last_char = F.substring(F.rtrim(payload), -1, 1)
-    closed = F.lit(True)
-    for prefix, closer in _CLOSERS.items():
-        closed = F.when(kind.startswith(prefix), last_char == F.lit(closer)).otherwise(closed)
-    return F.when(parsed.isNotNull() & closed, parsed)
+    """VARIANT of the payload, or null when the text is not a single JSON value.
+
+    The parser stops after the first value.  The payload is therefore read as
+    the first of two elements of an array: text that goes on behind its value
+    breaks the array or adds elements to it.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    single = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def variant_kind(v: Column) -> Column:
@@ -64,7 +61,7 @@ def double_field(v: Column, key: str) -> Column:
 def long_field(v: Column, key: str) -> Column:
     """Value of ``key`` when it is an integral JSON number within the long range."""
     f = _field(v, key)
-    exact = F.try_variant_get(f, "$", "decimal(38,6)")
+    exact = F.try_variant_get(f, "$", "decimal(38,18)")
     integral = exact == F.floor(exact)
     in_range = (exact >= F.lit(_LONG_MIN)) & (exact <= F.lit(_LONG_MAX))
     return F.when(_is_number(variant_kind(f)) & integral & in_range, exact.cast("long"))

@@ -21,6 +21,7 @@ from crossline.operators import quality as QA
 from crossline.operators.crosses import GOLDEN
 from crossline.operators.indicators import valid_average_bars as valid_average_rows
 from crossline.operators.ingest import bar_rejects, clean_universe, company_info_rejects
+from crossline.operators.membership import membership_periods
 from crossline.operators.notify import DEFAULT_SENDER, digest_text, recipients, report_status
 from crossline.operators.report import combine_values, index_report, merge_signals_outer, report_by_ticker
 from crossline.operators.report import signal_texts
@@ -37,7 +38,7 @@ from crossline.plans.inputs import RawInputs
 from crossline.session import work_dir
 from crossline.sinks.files import write_signal_file
 from crossline.sources.files import read_signal_file
-from crossline.sources.tables import Tables
+from crossline.sources.tables import Tables, stream_path
 
 AS_OF = DEFAULT_AS_OF
 # Default range of the multi-day jobs: the two weeks ending on the standard run date.
@@ -239,6 +240,12 @@ def daily_cross_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.publish_report(spark, *_scans(spark, tables_dir), root, AS_OF)
 
 
+def report_attachment_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run date's report as the one file that the mail attaches, returned record by record."""
+    report = daily_cross_report(spark, tables_dir)
+    return plans.publish_attachment(report, AS_OF, f"{work_dir(spark, 'attachment')}/attachments")
+
+
 def combine_values_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Golden signals grouped by company name, each column its distinct values in order."""
     golden = _screener(spark, tables_dir).golden_scan()
@@ -327,6 +334,17 @@ def report_changes_by_company(spark: SparkSession, tables_dir: str) -> DataFrame
     return plans.report_changes(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO)
 
 
+def report_changes_digest_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject and body of a change digest for every run date since July 2025."""
+    return plans.report_changes_digest(spark, _inputs(spark, tables_dir), dt.date(2025, 7, 1), AS_OF)
+
+
+def index_membership_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each ticker belonged to each index, from the present lists and past changes."""
+    t = Tables(spark, tables_dir)
+    return membership_periods(clean_universe(t.index_members), t.index_changes)
+
+
 def incremental_daily_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily signals advanced one date at a time over the range, with stored state."""
     return plans.incremental_daily_scan(spark, _inputs(spark, tables_dir), RANGE_FROM, RANGE_TO,
@@ -455,16 +473,14 @@ def streaming_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the streaming upsert of the bar feed to completion; returns the current table."""
     from crossline.streaming import bars as streamed
     data, checkpoint = _stream_work(spark, "stream-bars")
-    streamed.start_bar_upsert(spark, tables_dir, data, checkpoint,
-                              file_glob="daily_bars.parquet").awaitTermination()
+    streamed.start_bar_upsert(spark, stream_path(tables_dir, "daily_bars"), data, checkpoint).awaitTermination()
     return streamed.current_table(spark, data)
 
 
 def _alerts(spark: SparkSession, tables_dir: str, factor: str) -> DataFrame:
     from crossline.streaming import bars as streamed
     data, checkpoint = _stream_work(spark, f"stream-{factor}-alerts")
-    streamed.start_alerts(spark, tables_dir, data, checkpoint, factor,
-                          file_glob="daily_bars.parquet").awaitTermination()
+    streamed.start_alerts(spark, stream_path(tables_dir, "daily_bars"), data, checkpoint, factor).awaitTermination()
     return streamed.current_alerts(spark, data)
 
 
@@ -482,6 +498,5 @@ def streaming_company_info_latest(spark: SparkSession, tables_dir: str) -> DataF
     """Runs the streaming latest-snapshot job to completion; returns the table."""
     from crossline.streaming import company_info as streamed
     data, checkpoint = _stream_work(spark, "stream-company-info")
-    streamed.start_latest_company_info(spark, tables_dir, data, checkpoint,
-                                       file_glob="company_info.parquet").awaitTermination()
+    streamed.start_latest_company_info(spark, stream_path(tables_dir, "company_info"), data, checkpoint).awaitTermination()
     return streamed.latest_company_info(spark, data)

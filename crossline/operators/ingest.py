@@ -7,9 +7,9 @@
   payloads that are not JSON objects go to a rejects table.
 * Universe: index member lists are trimmed and deduplicated.
 
-All three are single-pass aggregations.  Duplicate handling uses hash
-aggregates with map-side partial aggregation, so repeats are collapsed before
-the shuffle and no key gathers more than its own versions.
+All three are single-pass aggregations with partial results on the map side, so
+repeats are collapsed before the shuffle and no key gathers more than its own
+versions.
 """
 
 from __future__ import annotations
@@ -69,8 +69,8 @@ def current_bars(raw_bars: DataFrame, cluster_by_ticker: bool = True) -> DataFra
     Bad deliveries are ignored; among the rest the greatest ``loaded_at`` wins,
     and exact repeats collapse.  NaN prices become null.
 
-    The latest version is a ``max_by`` hash aggregate, so each map task keeps
-    one candidate per key before the shuffle: repeats and revisions never
+    The latest version is a ``max_by`` aggregate, so each map task keeps one
+    candidate per key before the shuffle: repeats and revisions never
     cross the network, and a key delivered millions of times costs its reducer
     one row per map task.  With ``cluster_by_ticker`` the deduplicated bars are
     then hash-partitioned by ticker, the partitioning that every later
@@ -111,8 +111,14 @@ SNAPSHOT_COLUMNS = ("ticker", "fetched_at", "short_name", "long_name", "exchange
 
 
 def _with_parsed_payload(raw_info: DataFrame) -> DataFrame:
+    """Fetches with their payload as ``v``, parsed once for all fields.
+
+    An object may repeat a key; its last value counts.  Unpacking a one-element
+    array keeps the optimizer from copying the parser into every field.
+    """
+    raw_info.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return raw_info.select("ticker", "fetched_at", "payload",
-                           J.parse_payload(F.col("payload")).alias("v"))
+                           F.explode(F.array(J.parse_payload(F.col("payload")))).alias("v"))
 
 
 def parse_company_info(raw_info: DataFrame) -> DataFrame:

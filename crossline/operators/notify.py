@@ -57,6 +57,31 @@ def digest_text(status: DataFrame, lookback_days: int | None = DEFAULT_LOOKBACK_
     )
 
 
+def changes_digest(changes: DataFrame, days: DataFrame) -> DataFrame:
+    """Subject and body that tell which companies entered or left the report of each day.
+
+    ``changes`` has ``report_date``, ``company_name`` and ``change`` (``entered``
+    or ``left``), ``days`` the dates to write for.  Names stand one on a line, in
+    binary order and unchanged.
+    """
+    names = lambda change: F.array_sort(F.collect_list(F.when(F.col("change") == change, F.col("company_name"))))
+    by_day = changes.groupBy("report_date").agg(names("entered").alias("entered"), names("left").alias("left"))
+    none = F.array().cast("array<string>")
+    rows = days.join(by_day, "report_date", "left").select(
+        "report_date", F.coalesce("entered", none).alias("entered"), F.coalesce("left", none).alias("left"))
+    entered, left = F.size("entered"), F.size("left")
+    lines = F.concat(F.array(F.concat(F.lit("Entered: "), entered.cast("string"))),
+                     F.transform("entered", lambda name: F.concat(F.lit("+ "), name)),
+                     F.array(F.concat(F.lit("Left: "), left.cast("string"))),
+                     F.transform("left", lambda name: F.concat(F.lit("- "), name)))
+    return rows.select(
+        "report_date", entered.cast("long").alias("entered_count"), left.cast("long").alias("left_count"),
+        F.format_string("Cross report changes on %s: %d entered, %d left", F.col("report_date").cast("string"), entered, left)
+        .alias("subject"),
+        F.when(entered + left == 0, F.lit("No changes since the previous report.")).otherwise(F.array_join(lines, "\n"))
+        .alias("body"))
+
+
 def recipients(subscribers: DataFrame) -> DataFrame:
     """Every subscriber with a non-null email, exactly as stored; repeats kept."""
     return subscribers.where(F.col("email").isNotNull()).select("subscriber_id", "email")

@@ -17,7 +17,7 @@ AS_OF_COLUMNS = ("ticker", "fetched_at", "short_name", "market_cap", "current_pr
 def latest_snapshot(parsed: DataFrame, columns=AS_OF_COLUMNS) -> DataFrame:
     """Per ticker, the parsed snapshot with the greatest ``fetched_at``.
 
-    ``max_by`` is a hash aggregate with partial aggregation, so each map task
+    ``max_by`` is an aggregate with partial results, so each map task
     keeps one candidate per ticker before the shuffle.
     """
     rest = [c for c in columns if c != "ticker"]

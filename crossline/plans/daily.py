@@ -18,6 +18,7 @@ touched.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from crossline.functions.timeutil import end_of_day_utc
 from crossline.operators.crosses import DROP, GOLDEN
 from crossline.operators.many_runs import RUN, ManyRuns
 from crossline.operators.ingest import bar_rejects, current_bars, parse_company_info, upsert_bars
-from crossline.operators.notify import (DEFAULT_SENDER, OUTBOX_COLUMNS, daily_outbox, digest_text, outbox,
-                                        recipients, report_status)
+from crossline.operators.notify import (DEFAULT_SENDER, OUTBOX_COLUMNS, attachment_name, changes_digest,
+                                        daily_outbox, digest_text, outbox, recipients, report_status)
 from crossline.operators.report import daily_report
 from crossline.operators.scan import SIGNAL_COLUMNS, Screener
 from crossline.operators.screening import no_company_info, ticker_quarantine
@@ -36,7 +37,7 @@ from crossline.params import DROP as DROP_PARAMS, GOLDEN as GOLDEN_PARAMS
 from crossline.params import ScanParams, as_date
 from crossline.plans.inputs import RawInputs
 from crossline.session import materialize
-from crossline.sinks.files import (write_dated_report, write_day_table, write_signal_file,
+from crossline.sinks.files import (report_records, write_attachment, write_dated_report, write_day_table, write_signal_file,
                                    write_table, write_ticker_list)
 from crossline.sinks.paths import day_dir, is_complete
 from crossline.sources.files import read_dated_report, read_signal_file, read_ticker_list
@@ -78,6 +79,9 @@ def run_daily(spark: SparkSession, inputs: RawInputs, as_of: dt.date, out_root:
     write_dated_report(daily_report(golden_rows, drop_rows), f"{out}/reports", as_of)
     written = read_dated_report(spark, f"{out}/reports", as_of)
 
+    if not written.isEmpty():
+        publish_attachment(written, as_of, f"{out}/attachments")
+
     if inputs.subscribers is not None:
         publish_outbox(spark, inputs.subscribers, f"{out}/reports", as_of, f"{out}/outbox",
                        golden.lookback_days, sender)
@@ -116,6 +120,15 @@ def publish_report(spark: SparkSession, golden: DataFrame, drop: DataFrame, root
     return read_dated_report(spark, root, as_of).orderBy("company_name")
 
 
+def publish_attachment(report: DataFrame, as_of: dt.date, folder: str) -> DataFrame:
+    """Write the report of ``as_of`` as the file that the mail attaches; returns its records."""
+    as_of = as_date(as_of)
+    name = report.sparkSession.range(1).select(attachment_name(F.lit(as_of))).first()[0]
+    records = materialize(report_records(report))
+    write_attachment(records, folder, name)
+    return records.select(F.lit(name).alias("file_name"), "record_number", "record")
+
+
 def publish_outbox(spark: SparkSession, subscribers: DataFrame, report_root: str, as_of: dt.date,
                    out_root: str, lookback_days: int | None = GOLDEN_PARAMS.lookback_days,
                    sender: str = DEFAULT_SENDER) -> DataFrame:
@@ -272,6 +285,16 @@ def report_changes(spark: SparkSession, inputs: RawInputs, from_date: dt.date, t
     ).where(F.col("change").isNotNull())
 
 
+def report_changes_digest(spark: SparkSession, inputs: RawInputs, from_date: dt.date, to_date: dt.date,
+                          block_days: int = BACKFILL_BLOCK_DAYS) -> DataFrame:
+    """A change digest for every date of the range, also for dates without changes."""
+    days = _days(from_date, to_date)
+    blocks = [days[start:start + block_days] for start in range(0, len(days), block_days)]
+    changes = [materialize(report_changes(spark, inputs, block[0], block[-1]).select(RUN, "company_name", "change"))
+               for block in blocks]
+    return changes_digest(reduce(DataFrame.unionByName, changes), spark.createDataFrame([(d,) for d in days], f"{RUN} date"))
+
+
 def vintage_screener(inputs: RawInputs, as_of: dt.date, params: ScanParams = GOLDEN_PARAMS) -> Screener:
     """A screener that sees only bars and snapshots that had arrived by ``as_of``."""
     as_of = as_date(as_of)

@@ -2,8 +2,8 @@
 
 Under one table root a run writes:
 
-* ``bars/current/`` -- the current bar table, partitioned by trade month, and
-  ``bars/rejects/batch=<run_id>/`` -- the run's bad deliveries;
+* ``bars/current/`` -- the versions of the current bar table, kept by trade
+  month, with the bad deliveries of each run;
 * ``company_info/snapshots/`` -- one parsed snapshot per fetch, and
   ``company_info/rejects/`` -- fetches whose payload is not a JSON object;
 * ``universe/`` -- one row per index and clean ticker.
@@ -23,13 +23,9 @@ from crossline.sinks.files import write_table
 from crossline.streaming.bars import current_table, rejects_table, upsert_batch
 
 
-def ingest_bars(spark: SparkSession, deliveries: DataFrame, root: str, run_id: int = 0) -> DataFrame:
-    """Upsert raw bar deliveries into ``root/current``; returns the current table.
-
-    ``run_id`` names the run's rejects folder; a rerun with the same id
-    replaces that folder, a new id adds one.
-    """
-    upsert_batch(spark, deliveries, run_id, root)
+def ingest_bars(spark: SparkSession, deliveries: DataFrame, root: str) -> DataFrame:
+    """Upsert raw bar deliveries into ``root/current``; returns the current table."""
+    upsert_batch(spark, deliveries, root)
     return current_table(spark, root)
 
 

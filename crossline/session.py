@@ -5,8 +5,8 @@ execution (runtime broadcast of small sides, partition coalescing, skew-join
 splitting), so :func:`build_session` turns those on.  Jobs that need scratch
 space for checkpoints, staged writes or streaming state use
 :func:`work_dir`, which lives under the session's ``spark.checkpoint.dir``:
-on a cluster that is a shared folder every executor can reach.  Only when the
-setting is absent (a local run or a test) is a temporary folder chosen.
+on a cluster that is a shared folder every executor can reach.  Only a local
+run may leave the setting out; it gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="crossline-checkpoints-"))
     return sc.getCheckpointDir()

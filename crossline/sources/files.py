@@ -3,7 +3,7 @@
 CSV files are read *by header name*, as strings, and then cast by name with
 ``try_cast``.  A positional schema would silently misread a file whose columns
 are in another order or count, and a plain cast would fail on the display
-placeholder ``N/A``, which is read as null.  A missing path or a blank file
+placeholder ``N/A``, which signal files use for null.  A missing path or a blank file
 (zero bytes, one newline) is an empty table with the declared columns; any
 other failure propagates, so an unreadable report is never mistaken for a day
 without crosses.
@@ -55,16 +55,19 @@ def empty_frame(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, columns: dict[str, str],
-                      rename: dict[str, str] | None = None, key_header: str | None = None) -> DataFrame:
+                      rename: dict[str, str] | None = None, key_header: str | None = None,
+                      null_text: str = "") -> DataFrame:
     """Read a headed CSV file or folder, binding ``columns`` (name to type) by header.
 
     ``rename`` maps header names in the file to column names (for display
     headers).  With ``key_header``, a file without that header has its first
-    column taken as it.  Columns absent from the file are null.  A missing or
+    column taken as it.  Fields equal to ``null_text`` are null, as are columns
+    absent from the file.  A missing or
     blank file gives an empty table with ``columns``.
     """
     try:
-        raw = spark.read.option("header", True).option("nullValue", NULL_TEXT).csv(path)
+        raw = (spark.read.option("header", True).option("nullValue", null_text).option("multiLine", True)
+               .option("escape", '"').csv(path))
     except AnalysisException as error:
         if _is_missing(error):
             return empty_frame(spark, columns)
@@ -113,7 +116,7 @@ def read_signal_file(spark: SparkSession, path: str, factor: str) -> DataFrame:
     rename[date_header] = "cross_date"
     columns = {name: kind for name, kind in SIGNAL_FILE_COLUMNS.values()}
     columns["cross_date"] = "date"
-    return read_csv_or_empty(spark, path, columns, rename, key_header="Company Name")
+    return read_csv_or_empty(spark, path, columns, rename, key_header="Company Name", null_text=NULL_TEXT)
 
 
 def read_dated_report(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:

@@ -44,6 +44,13 @@ SUBSCRIBERS = T.StructType([
     T.StructField("subscribed_at", T.TimestampType()),
 ])
 
+INDEX_CHANGES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("index_code", T.StringType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("added", T.BooleanType()),
+])
+
 EXCHANGES = T.StructType([
     T.StructField("exchange_code", T.StringType()),
     T.StructField("suffix", T.StringType()),
@@ -58,6 +65,7 @@ SCHEMAS = {
     "daily_bars": DAILY_BARS,
     "company_info": COMPANY_INFO,
     "index_members": INDEX_MEMBERS,
+    "index_changes": INDEX_CHANGES,
     "subscribers": SUBSCRIBERS,
     "exchanges": EXCHANGES,
 }
@@ -67,6 +75,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table's path for a file stream, whether it is one file or a folder of part files.
+
+    Spark streams from a plain path only if it is a folder, so the path is given
+    as a pattern that matches just the table.
+    """
+    return os.path.join(tables_dir, f"[{name[0]}]{name[1:]}.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
@@ -94,6 +111,10 @@ class Tables:
     def index_members(self) -> DataFrame:
         return self._read("index_members")
 
+    @property
+    def index_changes(self) -> DataFrame:
+        return self._read("index_changes")
+
     @property
     def subscribers(self) -> DataFrame:
         return self._read("subscribers")

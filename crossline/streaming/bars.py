@@ -1,171 +1,172 @@
 """Streaming upsert of the current bar table, and streaming cross alerts.
 
 The bar feed is read as a file stream with the declared schema.  Each
-micro-batch:
-
-1. sets its invalid rows aside in ``rejects/batch=<id>``;
-2. merges its valid rows into the current table, which is partitioned by
-   trade month: only the months the batch touches are read, merged (greatest
-   ``loaded_at`` wins, repeats collapse) and replaced.  A late or revised bar
-   always lands in the month of its session, so a key never moves between
-   partitions.
-
-The alert job adds a third step: crosses are recomputed for the exchanges the
-batch touched -- a new session changes its exchange's calendar and so every
-listing on it -- and the alert set of those listings is replaced.  Alerts
-emitted and withdrawn are logged per batch.  The final alert set equals the
-batch cross history whatever the arrival order or batch boundaries.
+micro-batch sets its invalid rows aside and merges its valid rows into the
+current table.  That table is kept by trade month: only the months the batch
+touches are read, merged (greatest ``loaded_at`` wins, repeats collapse) and
+replaced.  A late or revised bar always lands in the month of its session, so a
+key never moves between months.
+
+The alert job adds a step: crosses are recomputed for the exchanges the batch
+touched -- a new session changes its exchange's calendar and so every listing
+on it -- and the alert set of those listings is replaced.  An exchange that
+loses a bar to another one is touched as well.  Alerts emitted and withdrawn
+are kept per batch.  The final alert set equals the batch cross history
+whatever the arrival order or batch boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from crossline.operators.alignment import home_exchange
 from crossline.operators.history import History
-from crossline.operators.ingest import BAR_COLUMNS, bar_rejects, current_bars
+from crossline.operators.ingest import BAR_COLUMNS, BAR_KEY, bar_rejects, current_bars
 from crossline.sources.tables import DAILY_BARS
-from crossline.sinks.paths import exists
-from crossline.streaming.store import batch_dir, latest_version, replace_partitions, write_version
+from crossline.streaming.store import VersionedTable
 
 MONTH = "trade_month"
+#: Files of a month, so that many writing tasks don't leave many small files.
+FILES_PER_MONTH = 8
+REJECTS = "ticker string, trade_date date, loaded_at timestamp, reason string"
+ALERTS = "ticker string, cross_date date"
+CHANGES = f"{ALERTS}, change string"
+HOMES = "ticker string, exchange_code string"
 
 
-def stream_reader(spark: SparkSession, schema, max_files_per_trigger: int | None = None,
-                  file_glob: str | None = None):
-    """File stream reader with a declared schema.
-
-    ``file_glob`` restricts a folder to matching file names, e.g. one table's
-    file in a folder that holds several tables.
-    """
+def stream_reader(spark: SparkSession, schema, max_files_per_trigger: int | None = None):
+    """File stream reader with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader
 
 
-def read_bar_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                    file_glob: str | None = None) -> DataFrame:
-    return stream_reader(spark, DAILY_BARS, max_files_per_trigger, file_glob).parquet(folder)
+def read_bar_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_reader(spark, DAILY_BARS, max_files_per_trigger).parquet(source)
+
+
+def _bar_store(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root.rstrip('/')}/current")
+
+
+def _stored_bars(store: VersionedTable, content: dict) -> DataFrame:
+    return store.read(list(content.get("months", {}).values()), DAILY_BARS).select(*BAR_COLUMNS)
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored current bars, or None before the first write.
+    """The stored current bars, or None before the first load."""
+    store = _bar_store(spark, root)
+    content = store.content()
+    return _stored_bars(store, content) if content else None
+
 
-    The table is read with its declared schema, so a folder whose first
-    commit was interrupted (no data files yet) reads as an empty table
-    instead of failing schema inference.
+def upsert_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
+    """Merge deliveries into the current table under ``root``; returns its new version.
+
+    Loading the same deliveries again changes nothing.
     """
-    path = f"{root.rstrip('/')}/current"
-    if not exists(spark, path):
-        return None
-    schema = T.StructType([*DAILY_BARS.fields, T.StructField(MONTH, T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*BAR_COLUMNS)
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Merge one micro-batch into ``root/current``; returns the batch's months."""
-    root = root.rstrip("/")
-    write_version(bar_rejects(batch), f"{root}/rejects", batch_id)
-    arriving = batch.withColumn(MONTH, F.trunc("trade_date", "month"))
-    months = arriving.select(MONTH).distinct()
-    stored = current_table(spark, root)
-    if stored is None:
-        merged_input = arriving.drop(MONTH)
-    else:
-        touched = stored.withColumn(MONTH, F.trunc("trade_date", "month")).join(
-            F.broadcast(months), MONTH, "left_semi").drop(MONTH)
-        merged_input = touched.unionByName(arriving.drop(MONTH))
-    merged = current_bars(merged_input).withColumn(MONTH, F.trunc("trade_date", "month"))
-    if stored is None:
-        # Nothing is read from the table yet, so the merge is written to it directly.  A replay
-        # after a partial commit finds those months stored and merges them again, which is
-        # idempotent.
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(f"{root}/current"))
-    else:
-        replace_partitions(spark, merged, f"{root}/current", batch_dir(f"{root}/staging", batch_id), MONTH)
-    return months
+    store = _bar_store(spark, root)
+    number = store.number()
+    content = store.content(number)
+    months = content.get("months", {})
+    month = F.trunc("trade_date", "month")
+    touched = [str(row[0]) for row in batch.select(month).distinct().collect()]
+    stored = store.read([months[m] for m in touched if m in months], DAILY_BARS)
+    merged = current_bars(stored.select(*BAR_COLUMNS).unionByName(batch.select(*BAR_COLUMNS)), cluster_by_ticker=False)
+    part = F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_MONTH))
+    written = store.write(merged.withColumn(MONTH, month).repartition(MONTH, part), MONTH)
+    rejects = store.write(bar_rejects(batch))
+    return store.commit({"months": months | store.partitions(written),
+                         "rejects": [*content.get("rejects", []), rejects]}, after=number)
 
 
 def start_bar_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, available_now: bool = True,
-                     file_glob: str | None = None):
+                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming upsert of ``source`` into ``root``; returns the query."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, batch_id, root)
+        upsert_batch(spark, batch, root)
 
-    writer = (read_bar_stream(spark, source, max_files_per_trigger, file_glob).writeStream
+    writer = (read_bar_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def rejects_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/rejects").drop("batch").distinct()
+    """Every bad delivery set aside so far, once."""
+    store = _bar_store(spark, root)
+    return store.read(store.content().get("rejects", []), REJECTS).distinct()
 
 
 # ---------------------------------------------------------------------- alerts
 
-def refresh_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, factor: str) -> None:
-    """Upsert the batch, recompute crosses of the touched exchanges, replace their alerts."""
-    root = root.rstrip("/")
-    previous_path = latest_version(spark, f"{root}/alerts", before=batch_id)
-    previous_homes_path = latest_version(spark, f"{root}/homes", before=batch_id)
-    upsert_batch(spark, batch, batch_id, root)
-    bars = current_table(spark, root)
-    history = History(bars.select("ticker", "trade_date", "close", "exchange_code"))
-    homes = history.homes
-    touched = batch.select("exchange_code").distinct()
-    if previous_homes_path:
-        old_homes = spark.read.parquet(previous_homes_path)
-        moved = old_homes.join(batch.select("ticker").distinct(), "ticker", "left_semi")
-        touched = touched.unionByName(moved.select("exchange_code")).distinct()
-    affected = homes.join(F.broadcast(touched), "exchange_code", "left_semi").select("ticker")
-    if previous_homes_path:
-        affected = affected.unionByName(
-            old_homes.join(F.broadcast(touched), "exchange_code", "left_semi").select("ticker")).distinct()
-    on_touched = bars.join(F.broadcast(touched), "exchange_code", "left_semi")
-    scoped = History(
-        on_touched.unionByName(bars.join(affected, "ticker", "left_semi")).distinct()
-        .select("ticker", "trade_date", "close", "exchange_code"))
-    fresh = (scoped.crosses.where(F.col("factor") == factor)
-             .join(homes.join(F.broadcast(touched), "exchange_code", "left_semi"), "ticker", "left_semi")
+def _alert_store(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root.rstrip('/')}/alerts")
+
+
+def refresh_alerts(spark: SparkSession, batch: DataFrame, root: str, factor: str) -> None:
+    """Upsert the batch, recompute crosses of the touched exchanges, replace their alerts.
+
+    The alert version says which bar version it was made from, so a repeated
+    batch still sees the bars as they were before its first attempt.
+    """
+    bar_store, store = _bar_store(spark, root), _alert_store(spark, root)
+    number = store.number()
+    content = store.content(number)
+    earlier_bars = _stored_bars(bar_store, bar_store.content(content.get("bars_version", 0)))
+    earlier_homes = store.read(content.get("homes", []), HOMES)
+    previous = store.read(content.get("alerts", []), ALERTS)
+
+    bars_version = upsert_batch(spark, batch, root)
+    bars = _stored_bars(bar_store, bar_store.content(bars_version))
+    homes_written = store.write(home_exchange(bars).select("ticker", "exchange_code"))
+    homes = store.read([homes_written], HOMES)
+
+    arrived = batch.select(*BAR_KEY).distinct()
+    tickers = arrived.select("ticker").distinct()
+    touched = (batch.select("exchange_code")
+               .unionByName(earlier_bars.join(arrived, list(BAR_KEY), "left_semi").select("exchange_code"))
+               .unionByName(earlier_homes.join(tickers, "ticker", "left_semi").select("exchange_code"))
+               .unionByName(homes.join(tickers, "ticker", "left_semi").select("exchange_code")).distinct())
+    touched = spark.createDataFrame(touched.collect(), "exchange_code string")      # at most all venues
+    on_touched = lambda df: df.join(F.broadcast(touched), "exchange_code", "left_semi")
+    listed = on_touched(homes).select("ticker")
+    affected = listed.unionByName(on_touched(earlier_homes).select("ticker")).distinct()
+
+    needed = on_touched(bars).unionByName(bars.join(affected, "ticker", "left_semi")).select(
+        "ticker", "trade_date", "close", "exchange_code").distinct()
+    fresh = (History(needed).crosses.where(F.col("factor") == factor).join(listed, "ticker", "left_semi")
              .select("ticker", "cross_date"))
-    if previous_path:
-        previous = spark.read.parquet(previous_path)
-        kept = previous.join(affected, "ticker", "left_anti")
-        alerts = kept.unionByName(fresh)
-        emitted = fresh.join(previous, ["ticker", "cross_date"], "left_anti").withColumn("change", F.lit("emit"))
-        withdrawn = (previous.join(affected, "ticker", "left_semi")
-                     .join(fresh, ["ticker", "cross_date"], "left_anti").withColumn("change", F.lit("withdraw")))
-        changes = emitted.unionByName(withdrawn)
-    else:
-        alerts = fresh
-        changes = fresh.withColumn("change", F.lit("emit"))
-    write_version(changes, f"{root}/changes", batch_id)
-    write_version(alerts, f"{root}/alerts", batch_id)
-    write_version(homes, f"{root}/homes", batch_id)
+    fresh_written = store.write(fresh)
+    fresh = store.read([fresh_written], ALERTS)
+    replaced = previous.join(affected, "ticker", "left_semi")
+    changes = (fresh.join(previous, ["ticker", "cross_date"], "left_anti").withColumn("change", F.lit("emit"))
+               .unionByName(replaced.join(fresh, ["ticker", "cross_date"], "left_anti").withColumn("change", F.lit("withdraw"))))
+    alerts = previous.join(affected, "ticker", "left_anti").unionByName(fresh)
+    store.commit({"bars_version": bars_version, "homes": [homes_written], "alerts": [store.write(alerts)],
+                  "changes": [store.write(changes)]}, after=number)
 
 
 def start_alerts(spark: SparkSession, source: str, root: str, checkpoint: str, factor: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                 file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None, available_now: bool = True):
     def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_alerts(spark, batch, batch_id, root, factor)
+        refresh_alerts(spark, batch, root, factor)
 
-    writer = (read_bar_stream(spark, source, max_files_per_trigger, file_glob).writeStream
+    writer = (read_bar_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_version(spark, f"{root.rstrip('/')}/alerts")
-    if latest is None:
-        return spark.createDataFrame([], "ticker string, cross_date date")
-    return spark.read.parquet(latest)
+    store = _alert_store(spark, root)
+    return store.read(store.content().get("alerts", []), ALERTS)
+
+
+def last_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that the latest batch emitted or withdrew."""
+    store = _alert_store(spark, root)
+    return store.read(store.content().get("changes", []), CHANGES)

@@ -3,8 +3,8 @@
 Each micro-batch parses its fetches (payloads never cross a shuffle), sets
 invalid payloads aside, and merges the valid snapshots into the latest-per-
 ticker table: the greatest ``fetched_at`` wins whatever the arrival order.
-The table holds one row per ticker, so each batch writes it as a new version
-keyed by the batch id; a replayed batch rewrites the same version.
+The table holds one row per ticker, so each batch writes it as a new version; a
+repeated batch merges the same snapshots again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -15,26 +15,28 @@ from crossline.operators.ingest import company_info_rejects, parse_company_info
 from crossline.operators.snapshots import AS_OF_COLUMNS, latest_snapshot
 from crossline.sources.tables import COMPANY_INFO
 from crossline.streaming.bars import stream_reader
-from crossline.streaming.store import latest_version, write_version
+from crossline.streaming.store import VersionedTable
 
+LATEST = ("ticker string, fetched_at timestamp, short_name string, "
+          "market_cap bigint, current_price double")
+REJECTS = "ticker string, fetched_at timestamp, reason string, payload_length int"
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    root = root.rstrip("/")
-    write_version(company_info_rejects(batch), f"{root}/rejects", batch_id)
-    parsed = parse_company_info(batch).select(*AS_OF_COLUMNS)
-    previous = latest_version(spark, f"{root}/latest", before=batch_id)
-    if previous:
-        parsed = spark.read.parquet(previous).select(*AS_OF_COLUMNS).unionByName(parsed)
-    write_version(latest_snapshot(parsed), f"{root}/latest", batch_id)
+
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    store = VersionedTable(spark, root)
+    number = store.number()
+    content = store.content(number)
+    parsed = store.read(content.get("latest", []), LATEST).unionByName(parse_company_info(batch).select(*AS_OF_COLUMNS))
+    store.commit({"latest": [store.write(latest_snapshot(parsed))],
+                  "rejects": [*content.get("rejects", []), store.write(company_info_rejects(batch))]}, after=number)
 
 
 def start_latest_company_info(spark: SparkSession, source: str, root: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None, available_now: bool = True,
-                              file_glob: str | None = None):
-    reader = stream_reader(spark, COMPANY_INFO, max_files_per_trigger, file_glob)
+                              max_files_per_trigger: int | None = None, available_now: bool = True):
+    reader = stream_reader(spark, COMPANY_INFO, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, root)
+        merge_batch(spark, batch, root)
 
     writer = reader.parquet(source).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -42,8 +44,11 @@ def start_latest_company_info(spark: SparkSession, source: str, root: str, check
 
 
 def latest_company_info(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_version(spark, f"{root.rstrip('/')}/latest")
-    if latest is None:
-        return spark.createDataFrame([], "ticker string, fetched_at timestamp, short_name string, "
-                                         "market_cap bigint, current_price double")
-    return spark.read.parquet(latest).select(*AS_OF_COLUMNS)
+    store = VersionedTable(spark, root)
+    return store.read(store.content().get("latest", []), LATEST).select(*AS_OF_COLUMNS)
+
+
+def rejected_company_info(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch set aside so far, once."""
+    store = VersionedTable(spark, root)
+    return store.read(store.content().get("rejects", []), REJECTS).distinct()

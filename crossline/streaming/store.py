@@ -1,59 +1,83 @@
-"""Replay-safe storage steps for ``foreachBatch`` sinks.
-
-Structured Streaming re-runs a micro-batch after a failure until its
-``foreachBatch`` call returns, so every write below is keyed by the batch id
-and is a pure overwrite: running a batch twice leaves the same files as
-running it once.  Large tables are replaced partition by partition: merged
-partitions are first written to a staging folder of the batch, then swapped
-into the table with dynamic partition overwrite.  If a run stops between the
-two steps, the replay finds the complete staging folder and repeats only the
-swap, so no partition is ever lost or doubled.
+"""Tables that change in one step, whatever stops in the middle.
+
+A table root holds data folders, each written once under a new name, and
+numbered version files that say which folders make up the table.  A change
+writes its data first and then adds the next version file with one rename: a
+run that stops before the rename leaves the table as it was, and a repeated run
+starts again from the last version.  Nothing depends on run ids, on the order
+of attempts or on how the session overwrites partitions.  Readers keep what
+they opened, since data folders are never changed; folders of older versions
+stay until they are cleared away outside.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crossline.sinks.paths import exists, is_complete
+VERSIONS = "versions"
+
 
+class VersionedTable:
+    """The versions of one table root; each is a dictionary of names and folders."""
 
-def batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
 
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if exists(spark, path) else None
+    @property
+    def _fs(self):
+        return self._path(VERSIONS).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def number(self) -> int:
+        """The newest version, or 0 before the first."""
+        folder = self._path(VERSIONS)
+        if not self._fs.exists(folder):
+            return 0
+        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-def replace_partitions(spark: SparkSession, merged: DataFrame, table: str, staging: str,
-                       partition_column: str) -> None:
-    """Replace the partitions of ``table`` present in ``merged``, via ``staging``."""
-    if not is_complete(spark, staging):
-        merged.write.mode("overwrite").partitionBy(partition_column).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(table))
+    def content(self, number: int | None = None) -> dict:
+        """What a version holds, the newest by default; empty before the first."""
+        number = self.number() if number is None else number
+        if not number:
+            return {}
+        stream = self._fs.open(self._path(f"{VERSIONS}/{number:010d}.json"))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
+    def commit(self, content: dict, after: int) -> int:
+        """Make ``content`` the version that follows ``after``; fails if another run was faster."""
+        draft = self._path(f"{VERSIONS}/{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        stream.write(bytearray(json.dumps(content).encode()))
+        stream.close()
+        target = self._path(f"{VERSIONS}/{after + 1:010d}.json")
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise RuntimeError(f"{self.root} was changed by another run; run this one again")
+        return after + 1
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write a complete small table as the version of ``batch_id``."""
-    target = batch_dir(root, batch_id)
-    df.write.mode("overwrite").parquet(target)
-    return target
+    def write(self, df: DataFrame, partition_column: str | None = None) -> str:
+        """Write a new data folder; returns its name under the root."""
+        name = f"data/{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(partition_column) if partition_column else df.write
+        writer.parquet(f"{self.root}/{name}")
+        return name
 
+    def partitions(self, name: str) -> dict[str, str]:
+        """Partition values of a data folder and their folders."""
+        folders = [status.getPath().getName() for status in self._fs.listStatus(self._path(name)) if status.isDirectory()]
+        return {folder.split("=", 1)[1]: f"{name}/{folder}" for folder in folders if "=" in folder}
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed version (optionally older than ``before``)."""
-    if not exists(spark, root):
-        return None
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            batch = int(name.split("=", 1)[1])
-            if (before is None or batch < before) and is_complete(spark, batch_dir(root, batch)):
-                ids.append(batch)
-    return batch_dir(root, max(ids)) if ids else None
+    def read(self, names: list[str], schema) -> DataFrame:
+        """Data folders as one table; no folders give an empty one."""
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}" for name in names])

@@ -167,9 +167,11 @@ def test_key_column_and_duplicate_columns(spark, tmp_path):
 
 
 def test_bar_ingest_recovers_from_an_interrupted_first_commit(spark, tables, tmp_path):
-    # A table folder holding only the staging folder of a commit that never finished.
+    # A table folder holding data and a draft version of a load that never finished.
     root = tmp_path / "bars"
-    (root / "current" / ".spark-staging-interrupted").mkdir(parents=True)
+    (root / "current" / "data" / "unfinished" / "_temporary").mkdir(parents=True)
+    (root / "current" / "versions").mkdir()
+    (root / "current" / "versions" / "unfinished.draft").write_text("{")
     raw = tables.daily_bars
-    got = ingest_bars(spark, raw, str(root), 0).collect()
+    got = ingest_bars(spark, raw, str(root)).collect()
     assert same_rows(got, current_bars(raw).collect())[0]

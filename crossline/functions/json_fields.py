@@ -17,14 +17,17 @@ _LONG_MIN = -(2 ** 63)
 _LONG_MAX = 2 ** 63 - 1
 
 
-def parse_payload(payload: Column) -> Column:
-    """VARIANT of the payload, or null when the text is not a single JSON value.
+def parse_closed(payload: Column) -> Column:
+    """VARIANT of an array that holds the payload and a closing mark, or null.
 
-    The parser stops after the first value.  The payload is therefore read as
-    the first of two elements of an array: text that goes on behind its value
-    breaks the array or adds elements to it.
+    The parser alone stops after the first value.  In an array, text that goes
+    on behind the payload's value breaks the array or adds elements to it.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+
+
+def single_value(parsed: Column) -> Column:
+    """The payload's value, or null when its text is not a single JSON value."""
     single = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
 

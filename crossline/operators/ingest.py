@@ -118,7 +118,8 @@ def _with_parsed_payload(raw_info: DataFrame) -> DataFrame:
     """
     raw_info.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return raw_info.select("ticker", "fetched_at", "payload",
-                           F.explode(F.array(J.parse_payload(F.col("payload")))).alias("v"))
+                           F.explode(F.array(J.parse_closed(F.col("payload")))).alias("v")).withColumn(
+        "v", J.single_value(F.col("v")))
 
 
 def parse_company_info(raw_info: DataFrame) -> DataFrame:

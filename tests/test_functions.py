@@ -60,7 +60,7 @@ def test_json_fields_keep_types(spark):
         '{"shortName": "y"} trailing',
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "payload string").select(
-        J.parse_payload(F.col("payload")).alias("v"))
+        J.single_value(J.parse_closed(F.col("payload"))).alias("v"))
     rows = df.select(
         F.col("v").isNull().alias("invalid"),
         J.is_object(F.col("v")).alias("obj"),

@@ -38,15 +38,15 @@ def test_bar_ingest_rerun_changes_nothing_and_split_loads_agree(spark, tables, t
     raw = tables.daily_bars
     expected = current_bars(raw).collect()
     root = str(tmp_path / "bars")
-    first = ingest_bars(spark, raw, root, 0).collect()
-    again = ingest_bars(spark, raw, root, 1).collect()
+    first = ingest_bars(spark, raw, root).collect()
+    again = ingest_bars(spark, raw, root).collect()
     assert same_rows(first, expected)[0]
     assert same_rows(again, expected)[0]
 
     cut = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
     split_root = str(tmp_path / "split")
-    ingest_bars(spark, raw.where(F.col("loaded_at") < F.lit(cut)), split_root, 0)
-    split = ingest_bars(spark, raw.where(F.col("loaded_at") >= F.lit(cut)), split_root, 1).collect()
+    ingest_bars(spark, raw.where(F.col("loaded_at") < F.lit(cut)), split_root)
+    split = ingest_bars(spark, raw.where(F.col("loaded_at") >= F.lit(cut)), split_root).collect()
     assert same_rows(split, expected)[0]
     assert same_rows(bar_rejects_of(spark, split_root).collect(), bar_rejects(raw).collect())[0]
 

@@ -21,7 +21,7 @@ from crossline.operators.alignment import align_calendar, home_exchange
 from crossline.operators.crosses import DROP, GOLDEN, fires, previous_sign
 from crossline.operators.indicators import moving_averages, ticker_window, trailing_sums
 from crossline.params import BRIDGE, DEFAULT_FAST, DEFAULT_SLOW, STRICT, as_date
-from crossline.session import materialize
+from crossline.session import materialize_by
 
 DEFAULT_GRID = ((5, 20), (7, 21), (10, 50), (20, 50), (50, 200))
 
@@ -35,12 +35,12 @@ class History:
     """
 
     def __init__(self, bars: DataFrame, materialize_shared: bool = True):
-        """With ``materialize_shared`` the bars are checkpointed once, so the
-        calendar, the home exchanges and the aligned closes read one shuffled
-        copy instead of each recomputing and reshuffling the history.
+        """With ``materialize_shared`` the bars are stored once in buckets of their
+        ticker, so the calendar, the home exchanges and the aligned closes read
+        one copy, and nothing per ticker shuffles it again.
         """
         bars = bars.select("ticker", "trade_date", "close", "exchange_code")
-        self.bars = materialize(bars) if materialize_shared else bars
+        self.bars = materialize_by(bars, "ticker") if materialize_shared else bars
 
     @cached_property
     def aligned(self) -> DataFrame:

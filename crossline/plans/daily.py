@@ -208,7 +208,7 @@ def report_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
     pending = [d for d in days if not is_complete(spark, day_dir(root, d))]
     if pending:
         bars = materialize(current_bars(
-            inputs.bars_between(pending[0] - dt.timedelta(days=widest), pending[-1])))
+            inputs.bars_between(pending[0] - dt.timedelta(days=widest), pending[-1]), cluster_by_ticker=False))
         parsed = materialize(parse_company_info(
             inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(pending[-1]))))
     for start in range(0, len(pending), block_days):
@@ -263,7 +263,8 @@ def report_changes(spark: SparkSession, inputs: RawInputs, from_date: dt.date, t
     """
     days = _days(as_date(from_date) - dt.timedelta(days=1), to_date)
     widest = max(golden.window_days, drop.window_days)
-    bars = materialize(current_bars(inputs.bars_between(days[0] - dt.timedelta(days=widest), days[-1])))
+    bars = materialize(current_bars(inputs.bars_between(days[0] - dt.timedelta(days=widest), days[-1]),
+                                    cluster_by_ticker=False))
     parsed = materialize(parse_company_info(
         inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(days[-1]))))
     runs = ManyRuns(bars, parsed, inputs.index_members, days, index_code=golden.index_code,

@@ -30,7 +30,8 @@ class RawInputs:
         return cls(t.daily_bars, t.company_info, t.index_members, t.subscribers, t.exchanges)
 
     def current_bars(self) -> DataFrame:
-        return current_bars(self.daily_bars)
+        """Current bars in no particular partitioning: scans and histories store them first."""
+        return current_bars(self.daily_bars, cluster_by_ticker=False)
 
     def bars_loaded_by(self, day: dt.date) -> DataFrame:
         """Raw bar deliveries that had arrived by the end of ``day`` (UTC)."""

@@ -65,6 +65,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize_by(df, column: str):
+    """Like :func:`materialize`, but stored in buckets of ``column``.
+
+    Joins, aggregates and windows that keep the rows of a value together then
+    read the copy without another shuffle.  Only a table can be bucketed; its
+    catalog entry is dropped once the DataFrame knows the files.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized")
+    name = f"materialized_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, column).write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, column).sortBy(column).saveAsTable(name))
+    stored = spark.table(name)
+    stored.schema
+    spark.sql(f"drop table {name}")
+    return stored
+
+
 def materialize(df):
     """Write ``df`` as a Parquet table in a new folder under the checkpoint root
     and return a DataFrame reading it.

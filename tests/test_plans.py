@@ -44,7 +44,7 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert "ReadSchema: struct<ticker:string,trade_date:date>" in plan
 
 
-def test_history_shuffles_the_bars_at_most_twice(spark, sf001):
+def test_history_reads_the_stored_bars_without_another_shuffle(spark, sf001):
     from crossline.operators.history import History
 
     t = Tables(spark, sf001)
@@ -56,7 +56,7 @@ def test_history_shuffles_the_bars_at_most_twice(spark, sf001):
         plan = plan_text(crosses)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert plan.count("Exchange hashpartitioning") <= 2, plan
+    assert "Exchange hashpartitioning" not in plan, plan
 
 
 def test_many_run_dates_window_by_run_date_and_ticker(spark, sf001):

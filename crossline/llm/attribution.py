@@ -70,6 +70,8 @@ def tokens_by_section(docs: DataFrame, sections: Column | None = None, vocabular
                                             pa.array(np.concatenate(counts), pa.int64())], ["start", "n_tokens"])
         return pa.ListArray.from_arrays(pa.array(offsets), found)
 
+    # Marked so that the filter which Spark puts before unpacking the sections doesn't repeat the encoding.
+    count = count.asNondeterministic()
     given = F.lit(None).cast("array<int>") if sections is None else sections
     counted = docs.select("doc_id", count("text", given).alias("counts"))
     return counted.select("doc_id", F.posexplode("counts").alias("section", "found")).select(

@@ -21,8 +21,26 @@ MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]++\.)+[A-Za
 PHONE = r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d|\.\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-VALUES = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD))
+#: Digits in the groups of a written card number, all set apart by the same
+#: character.  The first layout with a right check digit counts.
+CARD_LAYOUTS = ((4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4))
+CARD_SEPARATORS = " -"
+
+
+def _grouped(layout: tuple[int, ...], separator: str) -> str:
+    return separator.join(rf"\d{{{digits}}}" for digits in layout)
+
+
+def _number_row(separator: str) -> str:
+    """Numbers in a row, from the first place where a card number could start up to a value of another kind."""
+    card = "|".join(_grouped(layout, separator) for layout in CARD_LAYOUTS)
+    other = "|".join((MAIL, PHONE, ADDRESS, DATE))
+    return rf"(?=(?:{card})(?!\d))\d{{4}}(?:{separator}(?!{other})\d{{1,12}}+(?!\d))*+"
+
+
+NUMBER_ROW = rf"(?<!\d)(?:{'|'.join(map(_number_row, CARD_SEPARATORS))})"
+CARD = r"(?<!\d)\d{13,19}(?!\d)"
+VALUES = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD, NUMBER_ROW))
 
 ROUNDS = 8
 #: The Gregorian calendar repeats after 400 years of 189 x 773 days.
@@ -80,10 +98,37 @@ def _check_digit(body: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10) % 10).cast("string")
 
 
+def _cards_apart(value: Column) -> Column:
+    """A candidate as an array of its parts: a row of numbers is cut around the valid card numbers in it.
+
+    A letter, which no such row holds, first marks each number that starts a
+    valid card number and tells its layout; the row is then cut at the marks.
+    """
+    marks = {chr(ord("a") + i): layout for i, layout in enumerate(CARD_LAYOUTS)}
+    any_mark = f"[{''.join(marks)}]"
+
+    def marked(numbers: Column, number: Column, i: Column) -> Column:
+        found = []
+        for mark, layout in marks.items():
+            group = [F.get(numbers, i + n) for n in range(len(layout))]
+            fits = F.concat_ws(" ", *group).rlike(f"^{_grouped(layout, ' ')}$")
+            found.append(F.when(fits & F.call_function("luhn_check", F.concat(*group)), F.lit(mark)))
+        return F.concat(F.coalesce(*found, F.lit("")), number)
+
+    rows = F.transform(F.array(F.split(value, f"[{CARD_SEPARATORS}]")),
+                       lambda numbers: F.transform(numbers, lambda number, i: marked(numbers, number, i)))
+    row = F.call_function("array_join", F.get(rows, F.lit(0)), F.substring(value, 5, 1))
+    cards = "|".join(mark + _grouped(layout, f"[{CARD_SEPARATORS}]{any_mark}?") for mark, layout in marks.items())
+    parts = F.regexp_extract_all(row, F.lit(f"{cards}|[^{''.join(marks)}]+"), F.lit(0))
+    return F.when(value.rlike(f"^(?:{NUMBER_ROW})$"), F.transform(parts, lambda part: F.regexp_replace(part, any_mark, ""))).otherwise(
+        F.array(value))
+
+
 def _card(value: Column, key: str) -> Column:
     body = _permuted_symbols(F.substring(value, F.lit(1), F.length(value) - 1), key)
+    layouts = "|".join(_grouped(layout, separator) for layout in CARD_LAYOUTS for separator in CARD_SEPARATORS)
     valid = F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", ""))
-    return F.when(valid, F.concat(body, _check_digit(body)))
+    return F.when(value.rlike(rf"^(?:\d{{13,19}}|{layouts})$") & valid, F.concat(body, _check_digit(body)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -122,11 +167,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     exist, a number over 255 in an address) stay as they are.  A null text stays
     null with no values; repeated rows and null ids are kept.
     """
-    pattern = F.lit(VALUES)
-    gaps, values = F.split("text", VALUES, -1), F.regexp_extract_all("text", pattern, F.lit(0))
+    candidates = F.transform(F.regexp_extract_all("text", F.lit(VALUES), F.lit(0)), _cards_apart)
     found = docs.select("doc_id", "text", F.when(F.col("text").rlike(VALUES), F.struct(
-        gaps.alias("gaps"), values.alias("old"), F.transform(values, lambda v: pseudonym(v, key)).alias("new"))).alias("found"))
-    filled = F.zip_with("found.old", "found.new", lambda old, new: F.coalesce(new, old))
+        F.split("text", VALUES, -1).alias("gaps"), candidates.alias("old"))).alias("found"))
+    found = found.withColumn("new", F.transform("found.old", lambda parts: F.transform(parts, lambda v: pseudonym(v, key))))
+    filled = F.zip_with("found.old", "new", lambda old, new: F.array_join(F.zip_with(old, new, lambda o, n: F.coalesce(n, o)), ""))
     rebuilt = F.array_join(F.zip_with("found.gaps", filled, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")
     return found.select("doc_id", F.when(F.col("found").isNotNull(), rebuilt).otherwise(F.col("text")).alias("text"),
-                        F.coalesce(F.size(F.filter("found.new", lambda v: v.isNotNull())), F.lit(0)).alias("n_values"))
+                        F.coalesce(F.size(F.filter(F.flatten("new"), lambda v: v.isNotNull())), F.lit(0)).alias("n_values"))

@@ -51,6 +51,23 @@ def test_invalid_values_and_odd_texts_stay(spark):
     assert replaced(spark, texts) == texts
 
 
+def test_values_beside_other_numbers(spark):
+    # The card numbers are well-known test numbers; all other values are made up.
+    card, spaced, other, long, short = "4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "3056 930902 5904"
+    address, date, phone = "170.106.47.218", "2024-01-01", "555-123-4567"
+    values = [card, spaced, other, long, short, address, date, phone]
+    new = dict(zip(values, replaced(spark, values)))
+    assert all(old != changed for old, changed in new.items())
+    rows = [(card, " ", address), (spaced, " 12/26"), (spaced, " 123"), ("12345 ", date), ("123 ", phone), ("2024 ", spaced),
+            ("2023 2024 ", spaced, " 7 ", date), (spaced, " ", date), (spaced, " ", phone), (spaced, " ", address), (spaced, " ", spaced),
+            (other, "-", other, " ", spaced), (spaced, " ", card), ("1234 5678 9012 3456 ", card), (long, " ", short, " 09/27"),
+            ("2021 2022 2023 ", long), (date, " ", card, " ", phone), ("10 20 30 40 50 60 70 80",), ("4 1111 1111 1111 111",),
+            ("4111 1111-1111 1111",), ("1000 " * 20_000, spaced)]
+    table = spark.createDataFrame([(i, "".join(row)) for i, row in enumerate(rows)], "doc_id long, text string")
+    found = [(r.text, r.n_values) for r in pseudonyms.pseudonymise(table, "key").orderBy("doc_id").collect()]
+    assert found == [("".join(new.get(part, part) for part in row), sum(part in new for part in row)) for row in rows]
+
+
 def test_every_day_has_its_own_pseudonym(spark):
     days = spark.range(146_097).select(F.col("id").alias("doc_id"), F.date_add(
         F.lit(pseudonyms.FIRST_DAY).cast("date"), F.col("id").cast("int")).cast("string").alias("text"))

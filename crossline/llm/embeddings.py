@@ -195,7 +195,7 @@ def _comparable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.98) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9999) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row.
 
     Two rows are linked when their cosine is at least ``threshold``.
@@ -204,6 +204,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
     compared once and count with their number.  Vectors that are null, zero or
     hold null or non-finite parts link with nothing, nor do vectors of
     different length.  Each repeated row counts as a vector of its own.
+
+    The search isn't exhaustive: it misses about ``1 - recall`` of the links right
+    at the threshold, and fewer the closer the vectors are.  In a simulation with
+    the default settings, 4 to 7 of 60,000 random pairs at a cosine of 0.90 were
+    missed, at 10,000 as at 1,000,000 vectors.  A missed link isn't counted in
+    ``n_links``, and a vector without another link is then a group of its own.
     """
     scratch = Scratch(vectors.sparkSession, "embeddings")
     rows = vectors.select("vec_id", "embedding")

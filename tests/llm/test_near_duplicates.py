@@ -71,6 +71,17 @@ def test_links_of_embeddings(spark):
     assert links.sum() >= 0.95 * linked.sum()
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    draw = np.random.default_rng(4)
+    a, b = draw.normal(size=(2, 5000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.901 * a + np.sqrt(1 - 0.901 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 0").count() <= 4
+
+
 def test_large_cells_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PART_ROWS", 7)
     rows = [(i, [1.0, 1.0 + i / 1000, 1.0]) for i in range(40)]

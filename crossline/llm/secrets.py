@@ -1,8 +1,8 @@
 """Secret scan: fixed patterns, and random-looking strings found by Markov models.
 
 Two character-pair models, one of random strings and one of ordinary
-identifiers, are trained from labelled samples.  A long run of identifier
-characters is reported when the first explains it clearly better than the
+identifiers, are counted from generated strings and from the whole corpus.  A
+long run of identifier characters is reported when the first explains it clearly better than the
 second, measured as the log-likelihood ratio per character.
 """
 
@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossline.llm.corpus import sample_keys
-
 #: Patterns with a fixed form, in the order in which spans of equal start are
 #: listed.  A match counts when the last group (or the match) is long enough.
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -28,6 +26,9 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Runs that the models judge.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Runs from which the model of ordinary identifiers is counted, unless they hold digit strings.
+IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+DIGITS = re.compile(r"[0-9]{4}|[0-9][a-zA-Z]+[0-9]")
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -39,13 +40,18 @@ def _codes(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32), CODES - 1).astype(np.int64)
 
 
-def _pair_model(samples: list[str]) -> np.ndarray:
+def _pair_counts(samples: list[str]) -> np.ndarray:
+    """How often each character follows each other one."""
+    codes = _codes("".join(samples))
+    inside = np.ones(len(codes), dtype=bool)
+    inside[np.cumsum([len(sample) for sample in samples], dtype=np.int64) - 1] = False     # the pair across two samples
+    pairs = (codes[:-1] * CODES + codes[1:])[inside[:-1]]
+    return np.bincount(pairs, minlength=CODES * CODES).reshape(CODES, CODES)
+
+
+def _pair_model(counts: np.ndarray) -> np.ndarray:
     """Log probabilities of each character after the one before it (add-one smoothed)."""
-    counts = np.ones((CODES, CODES))
-    for sample in samples:
-        codes = _codes(sample)
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    return np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
 
 
 def random_strings(count: int = 4000, seed: int = 7) -> list[str]:
@@ -57,19 +63,40 @@ def random_strings(count: int = 4000, seed: int = 7) -> list[str]:
     return ["".join(draw.choices(alphabets[i % len(alphabets)], k=32)) for i in range(count)]
 
 
-def fit_ratio(randoms: list[str], identifiers: list[str]) -> np.ndarray:
-    """Log-likelihood ratio of each character pair, random against ordinary."""
-    return _pair_model(randoms) - _pair_model(identifiers)
+def fit_ratio(randoms: list[str], identifiers: list[str] | np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each character pair, random against ordinary.
+
+    The ordinary identifiers are given as texts or as counts of their pairs.
+    """
+    ordinary = identifiers if isinstance(identifiers, np.ndarray) else _pair_counts(identifiers)
+    return _pair_model(_pair_counts(randoms)) - _pair_model(ordinary)
 
 
-def sample_identifiers(docs: DataFrame, max_documents: int = 2000, max_each: int = 200) -> list[str]:
-    """Ordinary identifiers: long runs from a bounded sample of documents, without
-    those that a fixed pattern marks as a secret or that hold a digit string."""
-    chosen = F.broadcast(sample_keys(docs, "doc_id", max_documents))
-    runs = F.slice(F.array_distinct(F.regexp_extract_all(
-        F.regexp_replace("text", ASSIGNED.pattern, " "), F.lit(r"([A-Za-z0-9+/_=-]{6,})"), F.lit(1))), 1, max_each)
-    rows = docs.where("text is not null").join(chosen, "doc_id", "left_semi").select(runs.alias("runs")).collect()
-    return [run for row in rows for run in row.runs if not re.search(r"\d{4}|\d[a-zA-Z]+\d", run)]
+def _identifiers(text: str) -> list[str]:
+    """The distinct long runs of a text, without those that a fixed pattern marks
+    as a secret or that hold a digit string."""
+    return [run for run in set(IDENTIFIER.findall(ASSIGNED.sub(" ", text))) if not DIGITS.search(run)]
+
+
+def identifier_pairs(docs: DataFrame) -> np.ndarray:
+    """Counts of the character pairs in the ordinary identifiers of all documents.
+
+    Each partition adds up its own counts, so only sums leave the executors.
+    """
+    def count(batches):
+        total = np.zeros((CODES, CODES), dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                if runs := _identifiers(text.as_py()):
+                    total += _pair_counts(runs)
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total.ravel()[pairs])], ["pair", "n"])
+
+    found = docs.where("text is not null").select("text").mapInArrow(count, "pair long, n long")
+    counts = np.zeros(CODES * CODES, dtype=np.int64)
+    for row in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[row.pair] = row.n
+    return counts.reshape(CODES, CODES)
 
 
 def _spans(text: str, ratio: np.ndarray, threshold: float) -> list[tuple[int, int, int]]:

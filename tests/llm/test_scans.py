@@ -27,6 +27,15 @@ def test_secret_spans(spark):
     assert found == {i: spans for i, (_, spans) in enumerate(SECRETS)}
 
 
+def test_identifiers_of_all_documents_count(spark):
+    # Made-up texts: 2,500 documents, each with one identifier behind 300 others.
+    many = " ".join(f"plain{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno")
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.lit(f"{many} qzqzqz qzqzqz Token=qzqzqzqzqzqzqz").alias("text"))
+    counts = secrets.identifier_pairs(docs.union(spark.createDataFrame([(None, None), (None, "")], "doc_id long, text string")))
+    assert counts[ord("q"), ord("z")] == 3 * 2500 and counts[ord("z"), ord("q")] == 2 * 2500
+    assert counts[ord("p"), ord("l")] == 301 * 2500 and counts.sum() == (300 * 6 + 5) * 2500
+
+
 def replaced(spark, values):
     rows = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
     return [r.text for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]

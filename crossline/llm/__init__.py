@@ -3,6 +3,7 @@
 Each module holds one operator: near-duplicate search over embeddings and over
 text fingerprints, removal of repeated line runs, quality and toxicity
 classifiers, benchmark decontamination, tokenizer encoding and token
-accounting, secret scans and pseudonyms for personal numbers and dates.
+accounting, secret scans, pseudonyms for personal numbers and dates, phrase
+mining, language identification and periodic runs.
 ``queries`` applies each of them to a folder of tables.
 """

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.llm import attribution, bpe, decontamination, embeddings, lines, pseudonyms, quality, secrets, simhash, toxicity
+from crossline.llm import (attribution, bpe, decontamination, embeddings, languages, lines, phrases, pseudonyms, quality, secrets, simhash,
+                           toxicity)
 from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
@@ -108,3 +109,18 @@ def toxicity_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     chain = toxicity.fit_chain(docs, read_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
     return toxicity.score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, counted in all documents."""
+    found = phrases.collocations(read_table(spark, tables_dir, "documents"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the texts of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = languages.fit_languages(docs.where(~held_out("doc_id")).select("text", "lang"))
+    found = languages.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_ambiguous").alias("ambiguous"))

@@ -6,9 +6,10 @@ length.  Toivonen's method reads it about once: the frequent phrases of a
 sample, found with a lowered threshold, are counted exactly in all documents
 together with their *negative border*, the phrases whose two shorter parts are
 in the sample's set while they aren't themselves.  If no phrase of the border
-turns out frequent, nothing can be missing.  Otherwise it joins the set, and a
-further pass counts what the larger set allows and earlier passes left out,
-until no new phrase turns up.
+turns out frequent, nothing can be missing.  Otherwise it joins the set, and an
+expansion pass counts what the larger set allows and earlier passes left out.
+These phrases are few, so all their continuations are counted along with them,
+and one expansion closes the set.
 
 The set travels to the executors as a table of bits of fixed size, addressed by
 the phrases' hashes.  Two phrases that share a bit only cause more phrases to
@@ -37,9 +38,9 @@ TO_END = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
 #: Bits of the phrase set (8 MB), whatever the size of the corpus.
 SET_BITS = 1 << 26
 #: Bytes of text whose phrases are counted together before they are shuffled.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 5_000_000
 UNKNOWN = "und"
-COUNTS = "lang string, words int, phrase string, slot long, n long"
+COUNTS = ["lang", "phrase", "n"]
 
 
 def _words(texts: list[bytes]) -> list[bytes]:
@@ -54,17 +55,31 @@ def _mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _hashes(texts: list[str | bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts))
+
+
+def _phrase_hash(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+    """The hash by which the phrase set holds a phrase."""
+    hashes, words = _hashes(langs.to_pylist()), [phrase.split(" ") for phrase in phrases.to_pylist()]
+    for i in range(max(map(len, words), default=0)):
+        on = [n for n, phrase in enumerate(words) if len(phrase) > i]
+        hashes[on] = _mixed(hashes[on], _hashes([words[n][i] for n in on]))
+    return pa.array(hashes.view(np.int64))
+
+
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slots = hashes % np.uint64(len(bits) * 64)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
 
 
 def count_phrases(texts: dict[str, list[bytes]], longest: int, allowed: np.ndarray,
-                  counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+                  counted: np.ndarray | None, ahead: bool) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that ``allowed`` permits and ``counted`` did not, by language.
 
-    ``texts`` are lists of texts by language.  The empty phrase stands for the
-    number of words.
+    With ``ahead``, longer phrases made of those are counted too, frequent or
+    not.  ``texts`` are lists of texts by language.  The empty phrase stands for
+    the number of words.
     """
     names, tokens, sizes = list(texts), [], []
     for name in names:
@@ -73,52 +88,41 @@ def count_phrases(texts: dict[str, list[bytes]], longest: int, allowed: np.ndarr
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
     del tokens
     vocabulary, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    word_hash = np.array([xxhash.xxh64_intdigest(w) for w in vocabulary.to_pylist()], np.uint64)
+    word_hash, name_list = _hashes(vocabulary.to_pylist()), pa.array(names, pa.string())
     lang = np.repeat(np.arange(len(names)), sizes)
     end = vocabulary.index(pa.scalar(END, pa.binary())).as_py()
     # Of the phrases of one length less: where they start, their groups, and the groups' hashes.
     at = np.flatnonzero(word != end)
-    group = np.zeros(len(word), np.int64)
-    group[at] = lang[at]
-    hashes = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)
+    group, hashes = lang.copy(), _hashes(names)
+    before = np.full(len(word) + 1, counted is not None)
     if counted is None:
-        totals = np.bincount(lang[at], minlength=len(names))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(names), pa.array([0] * len(names), pa.int32()), pa.array([""] * len(names)),
-            pa.array([0] * len(names), pa.int64()), pa.array(totals, pa.int64())], ["lang", "words", "phrase", "slot", "n"])
-    before = np.zeros(len(word) + 1, bool)
-    if counted is not None:
-        before[at] = True
+        yield pa.RecordBatch.from_arrays([name_list, pa.array([""] * len(names)), pa.array(np.bincount(lang[at], minlength=len(names)))], COUNTS)
     for length in range(1, longest + 1):
-        last = word[at + length - 1]
-        codes, keys = pd.factorize(group[at] * len(vocabulary) + last)
+        codes, keys = pd.factorize(group[at] * len(vocabulary) + word[at + length - 1])
         first = np.empty(len(keys), np.int64)
         first[codes[::-1]] = at[::-1]
         hashes = _mixed(hashes[group[first]], word_hash[word[first + length - 1]])
         group[at] = codes
-        known = before[first] & (before[first + 1] if length > 1 else True)
-        new = np.flatnonzero(~known)
+        known = before[first] & before[first + min(1, length - 1)]
+        # Phrases that begin alike are sent together, which compresses them better.
+        new = np.argsort(keys)
+        new = new[~known[new]]
         if len(new):
             parts = [vocabulary.take(pa.array(word[first[new] + i])) for i in range(length)]
-            phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if length > 1 else parts[0]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(names).take(pa.array(lang[first[new]])), pa.array(np.full(len(new), length, np.int32)),
-                phrase.cast(pa.string()), pa.array((hashes[new] % np.uint64(len(allowed) * 64)).astype(np.int64)),
-                pa.array(np.bincount(codes, minlength=len(keys))[new], pa.int64())], ["lang", "words", "phrase", "slot", "n"])
+            phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
+            yield pa.RecordBatch.from_arrays([name_list.take(pa.array(lang[first[new]])), phrase.cast(pa.string()),
+                                              pa.array(np.bincount(codes, minlength=len(keys))[new])], COUNTS)
         now = np.zeros(len(word) + 1, bool)
-        now[at] = _has(allowed, hashes)[codes]
+        now[at] = (_has(allowed, hashes) | (~known & ahead))[codes]
         if counted is not None:
-            before_now = np.zeros(len(word) + 1, bool)
-            before_now[at] = (known & _has(counted, hashes))[codes]
-            before = before_now
+            before[:] = False
+            before[at] = (known & _has(counted, hashes))[codes]
         at = at[now[at] & now[at + 1]]
-        if not len(at):
-            return
 
 
-def _pass(docs: DataFrame, longest: int, allowed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
+def _pass(docs: DataFrame, longest: int, *how: np.ndarray | None | bool) -> DataFrame:
     """One pass over ``docs`` (lang, text): summed counts of each phrase not counted before."""
-    sets = docs.sparkSession.sparkContext.broadcast((allowed, counted))
+    sets = docs.sparkSession.sparkContext.broadcast(how)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = {}, 0
@@ -132,29 +136,34 @@ def _pass(docs: DataFrame, longest: int, allowed: np.ndarray, counted: np.ndarra
         if texts:
             yield from count_phrases(texts, longest, *sets.value)
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(
-        F.max("slot").alias("slot"), F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _bits(phrases: DataFrame, size: int) -> np.ndarray:
     """The bits of ``phrases``; at most ``size / 64`` rows come to the driver."""
-    rows = phrases.groupBy(F.expr("slot div 64").alias("at")).agg(
+    # The size is a power of two, so the last bits of a hash are its slot.
+    slots = phrases.select(F.arrow_udf(_phrase_hash, "long")("lang", "phrase").bitwiseAND(F.lit(size - 1)).alias("slot"))
+    rows = slots.groupBy(F.expr("slot div 64").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
     bits = np.zeros(size // 64, np.uint64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def _closed(docs: DataFrame, min_count: int, longest: int, allowed: np.ndarray, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+def _closed(docs: DataFrame, min_count: int, longest: int, allowed: np.ndarray, ahead: bool,
+            scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
     """All phrases found at least ``min_count`` times, and the set that they were counted with.
 
-    Ends when every frequent phrase was in the set, at the latest when the set
-    has grown once for each length.
+    The set grows until every frequent phrase is in it: with ``ahead`` by one
+    expansion, without by one for each length.
     """
     found, counted = [], None
     while True:
-        found.append(scratch.save(_pass(docs, longest, allowed, counted).where(F.col("n") >= min_count)))
-        grown = allowed | _bits(found[-1].where(F.col("words").between(1, longest - 1)), len(allowed) * 64)
+        expands = ahead and counted is not None
+        often = _pass(docs, longest, allowed, counted, expands).where(F.col("n") >= min_count)
+        words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+        found.append(scratch.save(often.select("lang", words.alias("words"), "phrase", "n")))
+        grown = allowed if expands else allowed | _bits(found[-1].where(F.col("words").between(1, longest - 1)), len(allowed) * 64)
         if (grown == allowed).all():
             return reduce(DataFrame.unionByName, found), allowed
         allowed, counted = grown, allowed
@@ -165,17 +174,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sa
     """``lang``, ``words``, ``phrase`` and exact count ``n`` of every frequent phrase.
 
     ``sample`` is the share of documents that proposes phrases; it affects the
-    time taken, never the result.  The row with an empty phrase holds a
+    time taken, never the result; so does ``set_bits``, a power of two.  The row with an empty phrase holds a
     language's number of words.  Letters A-Z are lower-cased.  A null ``lang``
     counts as ``und``, a null text as empty; repeated rows count each time.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    part = scratch.save(docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(10_000)) < int(sample * 10_000)))
+    part = scratch.save(docs.where(F.rand(1) < sample))
     # Two standard deviations below the expected count, so that few frequent phrases are missed.
     expected = min_count * sample
-    proposed = _closed(part, max(2, round(expected - 2 * expected ** 0.5)), longest, np.zeros(set_bits // 64, np.uint64), scratch)[1]
-    return _closed(docs, min_count, longest, proposed, scratch)[0].drop("slot")
+    proposed = _closed(part, max(2, round(expected - 2 * expected ** 0.5)), longest, np.zeros(set_bits // 64, np.uint64), False, scratch)[1]
+    return _closed(docs, min_count, longest, proposed, True, scratch)[0]
 
 
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, sample: float = 0.1,

@@ -2,24 +2,23 @@
 
 A phrase can only be frequent if the phrases without its first and without its
 last word are.  Counting level by level would read the corpus once per phrase
-length.  Toivonen's method reads it about once: the frequent phrases of a
-sample, found with a lowered threshold, are counted exactly in all documents
-together with their *negative border*, the phrases whose two shorter parts are
-in the sample's set while they aren't themselves.  If no phrase of the border
-turns out frequent, nothing can be missing.  Otherwise it joins the set, and an
-expansion pass counts what the larger set allows and earlier passes left out.
-These phrases are few, so all their continuations are counted along with them,
-and one expansion closes the set.
-
-The set travels to the executors as a table of bits of fixed size, addressed by
-the phrases' hashes.  Two phrases that share a bit only cause more phrases to
-be counted; counts are kept under the phrases themselves and are exact.
+length.  Toivonen's method reads it twice: the frequent phrases of a sample,
+found with a lowered threshold, are counted in all documents together with their
+*negative border*, the phrases whose two shorter parts are in the sample's set
+while they aren't themselves.  Phrases of the border that turn out frequent join
+the set, and the next pass counts what the larger set allows with all its
+continuations, so that nothing can be missing.
+
+Most phrases of the border occur a few times only.  The first pass therefore
+adds up occurrences by a short hash, which gives upper bounds, and only phrases
+that may reach the threshold are then counted under their own words, exactly.
+Sets of phrases travel to the executors as tables of bits of fixed size,
+addressed by the same hash; phrases that share a bit only cause more counting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,9 +37,8 @@ TO_END = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
 #: Bits of the phrase set (8 MB), whatever the size of the corpus.
 SET_BITS = 1 << 26
 #: Bytes of text whose phrases are counted together before they are shuffled.
-BLOCK_BYTES = 5_000_000
+BLOCK_BYTES = 4_000_000
 UNKNOWN = "und"
-COUNTS = ["lang", "phrase", "n"]
 
 
 def _words(texts: list[bytes]) -> list[bytes]:
@@ -59,27 +57,19 @@ def _hashes(texts: list[str | bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts))
 
 
-def _phrase_hash(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-    """The hash by which the phrase set holds a phrase."""
-    hashes, words = _hashes(langs.to_pylist()), [phrase.split(" ") for phrase in phrases.to_pylist()]
-    for i in range(max(map(len, words), default=0)):
-        on = [n for n, phrase in enumerate(words) if len(phrase) > i]
-        hashes[on] = _mixed(hashes[on], _hashes([words[n][i] for n in on]))
-    return pa.array(hashes.view(np.int64))
-
-
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slots = hashes % np.uint64(len(bits) * 64)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
 
 
-def count_phrases(texts: dict[str, list[bytes]], longest: int, allowed: np.ndarray,
-                  counted: np.ndarray | None, ahead: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that ``allowed`` permits and ``counted`` did not, by language.
+def count_phrases(texts: dict[str, list[bytes]], longest: int, allowed: np.ndarray, counted: np.ndarray | None,
+                  heavy: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that ``allowed`` permits, in lists of texts by language.
 
-    With ``ahead``, longer phrases made of those are counted too, frequent or
-    not.  ``texts`` are lists of texts by language.  The empty phrase stands for
-    the number of words.
+    Without ``heavy``, phrases that ``counted`` permitted before are left out, and
+    the rest are counted by ``bucket``, a hash.  With it, of those permitted before
+    the heavy ones are counted by ``lang`` and ``phrase``, and so are all others
+    with their continuations; an empty phrase holds the number of words.
     """
     names, tokens, sizes = list(texts), [], []
     for name in names:
@@ -95,34 +85,35 @@ def count_phrases(texts: dict[str, list[bytes]], longest: int, allowed: np.ndarr
     at = np.flatnonzero(word != end)
     group, hashes = lang.copy(), _hashes(names)
     before = np.full(len(word) + 1, counted is not None)
-    if counted is None:
-        yield pa.RecordBatch.from_arrays([name_list, pa.array([""] * len(names)), pa.array(np.bincount(lang[at], minlength=len(names)))], COUNTS)
+    named = lambda *columns: pa.RecordBatch.from_arrays([*columns], ["lang", "phrase", "n"])
+    if heavy is not None:
+        yield named(name_list, pa.array([""] * len(names)), pa.array(np.bincount(lang[at], minlength=len(names))))
     for length in range(1, longest + 1):
         codes, keys = pd.factorize(group[at] * len(vocabulary) + word[at + length - 1])
         first = np.empty(len(keys), np.int64)
         first[codes[::-1]] = at[::-1]
         hashes = _mixed(hashes[group[first]], word_hash[word[first + length - 1]])
         group[at] = codes
+        n = np.bincount(codes, minlength=len(keys))
         known = before[first] & before[first + min(1, length - 1)]
-        # Phrases that begin alike are sent together, which compresses them better.
-        new = np.argsort(keys)
-        new = new[~known[new]]
-        if len(new):
+        if heavy is None:
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[~known].astype(np.uint32).view(np.int32)), pa.array(n[~known])], ["bucket", "n"])
+        else:
+            new = np.flatnonzero(~known | _has(heavy, hashes))
             parts = [vocabulary.take(pa.array(word[first[new] + i])) for i in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
-            yield pa.RecordBatch.from_arrays([name_list.take(pa.array(lang[first[new]])), phrase.cast(pa.string()),
-                                              pa.array(np.bincount(codes, minlength=len(keys))[new])], COUNTS)
+            yield named(name_list.take(pa.array(lang[first[new]])), phrase.cast(pa.string()), pa.array(n[new]))
         now = np.zeros(len(word) + 1, bool)
-        now[at] = (_has(allowed, hashes) | (~known & ahead))[codes]
+        now[at] = (_has(allowed, hashes) | (~known & (heavy is not None)))[codes]
         if counted is not None:
             before[:] = False
             before[at] = (known & _has(counted, hashes))[codes]
         at = at[now[at] & now[at + 1]]
 
 
-def _pass(docs: DataFrame, longest: int, *how: np.ndarray | None | bool) -> DataFrame:
-    """One pass over ``docs`` (lang, text): summed counts of each phrase not counted before."""
-    sets = docs.sparkSession.sparkContext.broadcast(how)
+def _pass(docs: DataFrame, schema: str, longest: int, *sets: np.ndarray | None) -> DataFrame:
+    """One pass of :func:`count_phrases` over ``docs`` (lang, text), with sums over all blocks."""
+    sent = docs.sparkSession.sparkContext.broadcast(sets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = {}, 0
@@ -131,60 +122,52 @@ def _pass(docs: DataFrame, longest: int, *how: np.ndarray | None | bool) -> Data
                 texts.setdefault(lang, []).append(text)
                 size += len(text)
                 if size >= BLOCK_BYTES:
-                    yield from count_phrases(texts, longest, *sets.value)
+                    yield from count_phrases(texts, longest, *sent.value)
                     texts, size = {}, 0
         if texts:
-            yield from count_phrases(texts, longest, *sets.value)
+            yield from count_phrases(texts, longest, *sent.value)
 
-    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, f"{schema}, n long")
+    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("n").alias("n"))
 
 
-def _bits(phrases: DataFrame, size: int) -> np.ndarray:
-    """The bits of ``phrases``; at most ``size / 64`` rows come to the driver."""
-    # The size is a power of two, so the last bits of a hash are its slot.
-    slots = phrases.select(F.arrow_udf(_phrase_hash, "long")("lang", "phrase").bitwiseAND(F.lit(size - 1)).alias("slot"))
+def _heavy(docs: DataFrame, min_count: int, longest: int, allowed: np.ndarray, counted: np.ndarray | None) -> np.ndarray:
+    """A set that holds every phrase counted at least ``min_count`` times in one pass.
+
+    At most one row for 64 bits of the set comes to the driver.
+    """
+    slots = _pass(docs, "bucket int", longest, allowed, counted, None).where(F.col("n") >= min_count).select(
+        F.col("bucket").cast("long").bitwiseAND(F.lit(len(allowed) * 64 - 1)).alias("slot"))
     rows = slots.groupBy(F.expr("slot div 64").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(size // 64, np.uint64)
+    bits = np.zeros(len(allowed), np.uint64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def _closed(docs: DataFrame, min_count: int, longest: int, allowed: np.ndarray, ahead: bool,
-            scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
-    """All phrases found at least ``min_count`` times, and the set that they were counted with.
-
-    The set grows until every frequent phrase is in it: with ``ahead`` by one
-    expansion, without by one for each length.
-    """
-    found, counted = [], None
-    while True:
-        expands = ahead and counted is not None
-        often = _pass(docs, longest, allowed, counted, expands).where(F.col("n") >= min_count)
-        words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-        found.append(scratch.save(often.select("lang", words.alias("words"), "phrase", "n")))
-        grown = allowed if expands else allowed | _bits(found[-1].where(F.col("words").between(1, longest - 1)), len(allowed) * 64)
-        if (grown == allowed).all():
-            return reduce(DataFrame.unionByName, found), allowed
-        allowed, counted = grown, allowed
-
-
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sample: float = 0.1,
                      set_bits: int = SET_BITS) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and exact count ``n`` of every frequent phrase.
 
     ``sample`` is the share of documents that proposes phrases; it affects the
-    time taken, never the result; so does ``set_bits``, a power of two.  The row with an empty phrase holds a
-    language's number of words.  Letters A-Z are lower-cased.  A null ``lang``
-    counts as ``und``, a null text as empty; repeated rows count each time.
+    time taken, never the result.  So does ``set_bits``, a power of two up to
+    2**31, which should be well above the number of frequent phrases.  The row
+    with an empty phrase holds a language's number of words.  Letters A-Z are
+    lower-cased.  A null ``lang`` counts as ``und``, a null text as empty;
+    repeated rows count each time.
     """
-    scratch = Scratch(docs.sparkSession, "phrases")
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    part = scratch.save(docs.where(F.rand(1) < sample))
+    part = Scratch(docs.sparkSession, "phrases").save(docs.where(F.rand(1) < sample))
     # Two standard deviations below the expected count, so that few frequent phrases are missed.
     expected = min_count * sample
-    proposed = _closed(part, max(2, round(expected - 2 * expected ** 0.5)), longest, np.zeros(set_bits // 64, np.uint64), False, scratch)[1]
-    return _closed(docs, min_count, longest, proposed, True, scratch)[0]
+    lowered = max(2, round(expected - 2 * expected ** 0.5))
+    proposed, counted = np.zeros(set_bits // 64, np.uint64), None
+    for _ in range(1, longest):
+        proposed, counted = proposed | _heavy(part, lowered, longest, proposed, counted), proposed
+    heavy = _heavy(docs, min_count, longest, proposed, None)
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    exact = _pass(docs, "lang string, phrase string", longest, proposed | heavy, proposed, heavy)
+    return exact.where(F.col("n") >= min_count).select("lang", words.alias("words"), "phrase", "n")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, sample: float = 0.1,

@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from crossline.llm.corpus import Scratch
 
 DOCUMENT = ("doc_id", "text_key")
+#: Scripts written without spaces, in which each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: One word: other characters up to white space, or 20 of them in a longer row.
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,20}}+"
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -38,11 +42,10 @@ def _sequence(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     ``ahead`` and ``back`` are the lengths of the shortest runs with enough
     words that start or end at a line, or null where the document is too short.
     """
-    line = F.col("line")
     lines = _with_key(docs.select("doc_id", "text")).select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = scratch.save(lines.where(F.trim("line") != "").select(
+    lines = scratch.save(lines.select(
         *DOCUMENT, "at", F.xxhash64("line").alias("line_id"), F.hash("line").alias("line_check"),
-        (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
+        F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0"))
     within = Window.partitionBy(*DOCUMENT)
     ordered = lines.distinct().repartitionByRange(*DOCUMENT).withColumn("end", F.sum("words").over(within.orderBy("at")))
     ordered = ordered.withColumn("start", F.col("end") - F.col("words")).withColumn("total", F.sum("words").over(within))
@@ -90,8 +93,10 @@ def later_copies(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame
 def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """All rows and columns of ``docs`` without the later copies of repeated line runs.
 
-    A run of one or more lines counts from ``min_words`` words (separated by
-    spaces) on; blank lines neither count nor interrupt it, and stay.  The first
+    A run of one or more lines counts from ``min_words`` words on.  Words are
+    separated by white space; each character of a script without spaces is one,
+    and a longer row of other characters is one for every 20.  Blank lines
+    neither count nor interrupt a run, and stay.  The first
     copy, by ``doc_id`` and position, is kept, also where a document repeats
     itself.  A document made of copies stays with an empty text.  Rows that
     repeat both id and text are one document and stay alike; rows with a null
@@ -99,10 +104,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "lines")
     copies = later_copies(docs, min_words, scratch).groupBy(*DOCUMENT).agg(F.collect_set("at").alias("removed"))
-    copies = copies.select(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "removed").alias("_copies"))
-    rows = docs.join(copies, docs.doc_id.eqNullSafe(F.col("_copies.id")) & (F.xxhash64(docs.text) == F.col("_copies.key")), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_copies.removed"))
-    text = F.when(F.col("_copies").isNull(), F.col("text")).otherwise(
+    copies = copies.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "removed")
+    rows = docs.select(F.struct(*(f"`{name}`" for name in docs.columns)).alias("doc"))
+    rows = rows.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("key")), "left")
+    lines = F.split("doc.text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    return rows.select(*(text.alias(name) if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns))

@@ -6,6 +6,8 @@ table and returns its full result; compact digests stand in for long outputs.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from crossline.llm.corpus import read_table
 
 #: Documents are good from this score on.
 GOOD_SCORE = 0.7
-#: Key of the pseudonyms; runs that share it replace a value alike.
-PSEUDONYM_KEY = "corpus"
+#: Setting that holds the key of the pseudonyms; runs that share it replace a value alike.
+PSEUDONYM_KEY = "spark.crossline.pseudonymKey"
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +81,12 @@ def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced."""
-    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+    """Every document with its personal numbers, dates and addresses replaced.
+
+    Without a key in the session's settings a random one serves this run alone.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or token_hex(32)
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), key)
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

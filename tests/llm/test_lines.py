@@ -17,7 +17,7 @@ def without_repeats(docs, min_words):
             while (later + run < len(lines) and lines[later + run][2] == lines[earlier + run][2]
                    and lines[later + run][0] == lines[later][0] and lines[earlier + run][0] == lines[earlier][0]):
                 run += 1
-            if sum(len(line.split(" ")) for _, _, line in lines[later:later + run]) >= min_words:
+            if sum(len(line.split()) for _, _, line in lines[later:later + run]) >= min_words:
                 removed |= {lines[later + n][:2] for n in range(run)}
     return {d: "\n".join(line for i, line in enumerate(text.split("\n")) if (d, i) not in removed) for d, text in docs}
 
@@ -39,3 +39,23 @@ def test_odd_rows(spark):
     assert sorted((r.at, r.text) for r in found.collect() if r.at != 2) == [
         (1, "a b c d e\nz"), (3, ""), (4, "\nq"), (4, "\nq"), (5, "")]
     assert remove_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_words_are_what_white_space_parts(spark):
+    """Written answers for indented, tabbed and unspaced lines."""
+    chinese, encoded = "天地玄黄宇宙洪荒", "QUJD" * 30
+    text = "\n".join(["    return", "a\tb\tc\td\te\tf", chinese, encoded, "own {}"])
+    rows = spark.createDataFrame([(i, text.format(i) if "{}" in text else text, "clash") for i in range(2)],
+                                 "doc_id long, text string, _copies string")
+    # The short line alone is too little to be removed, but it belongs to a longer run here.
+    found = remove_repeated_lines(rows).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [text.format(0), "own 1"]
+    apart = [(0, "x 0\n    return\ny 0\n" + chinese), (1, "x 1\n    return\ny 1\n" + chinese + "\nz\n" + encoded), (2, encoded)]
+    found = remove_repeated_lines(spark.createDataFrame(apart, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [apart[0][1], "x 1\n    return\ny 1\nz\n" + encoded, ""]
+
+
+def test_very_long_texts(spark):
+    rows = [(i, "\n".join(f"line {n} of a long text" for n in range(60_000)) + f"\nend {i}") for i in range(2)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [rows[0][1], "end 1"]

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crossline.llm import decontamination, pseudonyms, secrets
@@ -77,6 +78,15 @@ def test_values_beside_other_numbers(spark):
     assert found == [("".join(new.get(part, part) for part in row), sum(part in new for part in row)) for row in rows]
 
 
+@pytest.mark.parametrize("start, part", [
+    ("x@", "a."), ("", "a."), ("x@", "a"), ("", "1234 "), ("", "1234-"), ("+1 ", "(555) "), ("", "555-"),
+    ("", "1."), ("", "2024-"), ("", "01/"), ("", "%"), ("a", "@b.c")])
+def test_a_megabyte_of_a_pattern_s_repeated_part(spark, start, part):
+    text = start + part * (1_000_000 // len(part))
+    found = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert len(found.text) == len(text)
+
+
 def test_every_day_has_its_own_pseudonym(spark):
     days = spark.range(146_097).select(F.col("id").alias("doc_id"), F.date_add(
         F.lit(pseudonyms.FIRST_DAY).cast("date"), F.col("id").cast("int")).cast("string").alias("text"))

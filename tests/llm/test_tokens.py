@@ -29,6 +29,21 @@ def test_ids_and_text_match_the_library(spark, reference):
         assert found[i].decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_classed_as_in_the_library(reference):
+    codec = bpe.BpeCodec(*bpe.broadcast_value(None))
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 50_000):
+        text = "".join(f"a{c}1{c}\n" for c in characters[start:start + 50_000])
+        assert codec.all_words(text) == [text[a:b] for _, (a, b) in reference.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def test_words_used_lately_stay_known():
+    recent = bpe.Recent(3)
+    for words, missing in ("abcd", "abcd"), ("ae", "e"), ("fgh", "fgh"), ("ai", "i"), ("b", "b"):
+        assert recent.missing(set(words)) == set(missing)
+        recent.known |= dict.fromkeys(missing, b"")
+
+
 def test_section_counts_add_up(spark, reference):
     rows = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     found = attribution.tokens_by_section(rows).collect()

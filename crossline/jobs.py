@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossline.operators import backtests
+from crossline.operators import corporate_actions as actions
 from crossline.operators import history as H
 from crossline.operators import quality as QA
 from crossline.operators.crosses import GOLDEN
@@ -33,7 +35,7 @@ from crossline.operators.screening import universe_tickers as universe_tickers_o
 from crossline.operators.snapshots import company_info_as_of as company_info_as_of_op
 from crossline.params import DEFAULT_AS_OF, DROP as DROP_PARAMS, GOLDEN as GOLDEN_PARAMS
 from crossline.plans import daily as plans
-from crossline.plans import ingest
+from crossline.plans import ingest, replay
 from crossline.plans.inputs import RawInputs
 from crossline.session import work_dir
 from crossline.sinks.files import write_signal_file
@@ -44,6 +46,8 @@ AS_OF = DEFAULT_AS_OF
 # Default range of the multi-day jobs: the two weeks ending on the standard run date.
 RANGE_FROM = dt.date(2025, 10, 12)
 RANGE_TO = DEFAULT_AS_OF
+# First run date of the replays, which end on the standard run date.
+REPLAY_FROM = dt.date(2025, 7, 1)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> RawInputs:
@@ -324,6 +328,24 @@ def vintage_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.vintage_daily_report(_inputs(spark, tables_dir), AS_OF)
 
 
+def historical_report_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports since July 2025, each from the index members, bars and snapshots of its own date."""
+    return replay.historical_report_replay(spark, _inputs(spark, tables_dir), Tables(spark, tables_dir).index_changes,
+                                           REPLAY_FROM, AS_OF, work_dir(spark, "report-replay"))
+
+
+def revised_signal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosses since July 2025 that late or revised bars made wrong or kept from being reported."""
+    return replay.revised_signal_audit(_inputs(spark, tables_dir), REPLAY_FROM, AS_OF)
+
+
+def historical_outbox_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages since July 2025 to those subscribed on each date, about that date's replayed report."""
+    t = Tables(spark, tables_dir)
+    return replay.historical_outbox_replay(spark, _inputs(spark, tables_dir), t.index_changes, t.subscription_changes,
+                                           REPLAY_FROM, AS_OF, work_dir(spark, "outbox-replay"))
+
+
 def new_signals_vs_previous_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent crosses of the run date that the previous day's run did not have."""
     return plans.new_signals_vs_previous_day(_inputs(spark, tables_dir), AS_OF)
@@ -336,7 +358,7 @@ def report_changes_by_company(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def report_changes_digest_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject and body of a change digest for every run date since July 2025."""
-    return plans.report_changes_digest(spark, _inputs(spark, tables_dir), dt.date(2025, 7, 1), AS_OF)
+    return plans.report_changes_digest(spark, _inputs(spark, tables_dir), REPLAY_FROM, AS_OF)
 
 
 def index_membership_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,6 +436,22 @@ def cross_signal_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.cross_signal_persistence(_history(spark, tables_dir))
 
 
+def split_adjusted_cross_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which historical crosses stand, vanish or appear once closes are on today's share count."""
+    return actions.split_adjusted_cross_audit(_history(spark, tables_dir), Tables(spark, tables_dir).corporate_actions)
+
+
+def index_strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return of each index's members while their latest cross is golden, beside that of all members."""
+    flagged = actions.adjusted_flags(_history(spark, tables_dir), Tables(spark, tables_dir).corporate_actions)
+    return backtests.index_strategy_backtest(flagged, index_membership_periods(spark, tables_dir))
+
+
+def walk_forward_mean_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and quarter, the mean lengths that did best in the year before, and their result."""
+    return backtests.walk_forward_mean_lengths(_history(spark, tables_dir))
+
+
 def approx_spread_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch deciles of the relative gap between the means, per exchange."""
     return H.approx_spread_quantiles(_history(spark, tables_dir).averages())

@@ -520,6 +520,83 @@ UNION ALL SELECT 'outbox', (SELECT count(*) FROM subscribers WHERE email IS NOT
 UNION ALL SELECT 'ticker_rejects', (SELECT count(*) FROM ({TICKER_QUARANTINE_SQL}))
 UNION ALL SELECT 'bar_rejects', (SELECT count(*) FROM ({BAR_QUARANTINE_SQL}))"""
 
+ADJUSTED_CTES = f"""{HISTORY_CTES},
+counted_actions AS (
+  SELECT ticker, ex_date, arg_max(shares_before, announced_at) AS b, arg_max(shares_after, announced_at) AS a
+  FROM corporate_actions WHERE shares_before > 0 AND shares_after > 0 GROUP BY ticker, ex_date
+),
+factors AS (
+  SELECT h.ticker, h.trade_date, CAST(product(c.b) AS HUGEINT) AS b, CAST(product(c.a) AS HUGEINT) AS a
+  FROM h_aligned h JOIN counted_actions c ON c.ticker = h.ticker AND c.ex_date > h.trade_date GROUP BY 1, 2
+),
+adjusted_bars AS (
+  SELECT h.ticker, h.exchange_code, h.trade_date, CASE WHEN f.a IS NULL THEN h.close
+    ELSE CAST((2 * CAST(h.close * 1000000 AS HUGEINT) * f.b + f.a) // (2 * f.a) AS DECIMAL(24,0)) * 0.000001 END AS close
+  FROM h_aligned h LEFT JOIN factors f ON f.ticker = h.ticker AND f.trade_date = h.trade_date
+),
+{aligned_ctes("adjusted_bars", "s")},
+adjusted AS (
+  SELECT 'golden' AS factor, ticker, trade_date AS cross_date FROM s_prev WHERE {cross_condition("golden", "bridge")}
+  UNION ALL
+  SELECT 'drop', ticker, trade_date FROM s_prev WHERE {cross_condition("drop", "strict")}
+)"""
+
+SPLIT_ADJUSTED_CROSS_AUDIT_SQL = f"""WITH {ADJUSTED_CTES}
+SELECT factor, ticker, cross_date, h.kept IS NOT NULL AS stored_cross, a.kept IS NOT NULL AS adjusted_cross
+FROM (SELECT *, 1 AS kept FROM history) h FULL JOIN (SELECT *, 1 AS kept FROM adjusted) a USING (factor, ticker, cross_date)"""
+
+INDEX_STRATEGY_BACKTEST_SQL = f"""WITH {ADJUSTED_CTES}, {UNIVERSE_CTE},
+traded AS (
+  SELECT ticker, trade_date, CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS DOUBLE) AS ratio
+  FROM adjusted_bars WHERE close IS NOT NULL
+),
+returns AS (
+  SELECT t.ticker, t.trade_date, t.ratio - 1 AS change, coalesce(c.factor = 'golden', false) AS held
+  FROM traded t ASOF LEFT JOIN adjusted c ON c.ticker = t.ticker AND t.trade_date > c.cross_date
+  WHERE t.ratio BETWEEN 0.5 AND 2
+),
+listed AS (SELECT DISTINCT index_code, ticker FROM members WHERE ticker <> ''),
+candidates AS (SELECT index_code, ticker FROM listed UNION SELECT index_code, ticker FROM index_changes),
+belonging AS (
+  SELECT p.index_code, r.* FROM candidates p JOIN returns r ON r.ticker = p.ticker
+  LEFT JOIN listed l ON l.index_code = p.index_code AND l.ticker = p.ticker
+  ASOF LEFT JOIN (SELECT DISTINCT index_code, ticker, effective_date, added FROM index_changes) c
+    ON c.index_code = p.index_code AND c.ticker = p.ticker AND r.trade_date < c.effective_date
+  WHERE coalesce(NOT c.added, l.ticker IS NOT NULL)
+),
+days AS (
+  SELECT index_code, trade_date, count(*) AS members, count(*) FILTER (held) AS held, avg(change) AS index_return,
+         coalesce(avg(change) FILTER (held), 0) AS strategy_return
+  FROM belonging GROUP BY 1, 2
+)
+SELECT *, product(1 + index_return) OVER w, product(1 + strategy_return) OVER w
+FROM days WINDOW w AS (PARTITION BY index_code ORDER BY trade_date)"""
+
+WALK_FORWARD_MEAN_LENGTHS_SQL = f"""WITH grid AS ({MA_PARAMETER_GRID_SQL}), {HISTORY_CTES},
+trades AS (
+  SELECT g.fast, g.slow, h.exchange_code, g.cross_date AS entry, x.cross_date AS exit,
+         CAST(o.close AS DOUBLE) / CAST(h.close AS DOUBLE) - 1 AS change
+  FROM (SELECT * FROM grid WHERE factor = 'golden') g
+  ASOF JOIN (SELECT * FROM grid WHERE factor = 'drop') x
+    ON x.fast = g.fast AND x.slow = g.slow AND x.ticker = g.ticker AND g.cross_date < x.cross_date
+  JOIN h_aligned h ON h.ticker = g.ticker AND h.trade_date = g.cross_date
+  JOIN h_aligned o ON o.ticker = g.ticker AND o.trade_date = x.cross_date
+),
+quarters AS (
+  SELECT CAST(q AS DATE) AS q FROM (SELECT unnest(generate_series(
+    date_trunc('quarter', min(trade_date)), CAST(max(trade_date) AS TIMESTAMP), INTERVAL 3 MONTH)) AS q FROM current_bars)
+),
+training AS (
+  SELECT exchange_code, q, fast, slow, count(*) AS n, avg(change) AS change
+  FROM quarters JOIN trades ON entry >= q - INTERVAL 12 MONTH AND exit < q GROUP BY ALL
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY exchange_code, q ORDER BY round(change, 9) DESC, fast, slow) AS place FROM training)
+SELECT b.exchange_code, b.q, b.fast, b.slow, b.n, b.change, count(t.entry), avg(t.change)
+FROM best b LEFT JOIN trades t ON t.exchange_code = b.exchange_code AND t.fast = b.fast AND t.slow = b.slow
+  AND t.entry >= b.q AND t.entry < b.q + INTERVAL 3 MONTH
+WHERE place = 1 GROUP BY ALL"""
+
+
 ORACLE = {
     "bar_ingest_upsert": BAR_INGEST_UPSERT_SQL,
     "bar_quarantine": BAR_QUARANTINE_SQL,
@@ -568,4 +645,7 @@ ORACLE = {
     "stale_company_info": STALE_COMPANY_INFO_SQL,
     "shared_company_names": SHARED_COMPANY_NAMES_SQL,
     "recipient_audit": RECIPIENT_AUDIT_SQL,
+    "split_adjusted_cross_audit": SPLIT_ADJUSTED_CROSS_AUDIT_SQL,
+    "index_strategy_backtest": INDEX_STRATEGY_BACKTEST_SQL,
+    "walk_forward_mean_lengths": WALK_FORWARD_MEAN_LENGTHS_SQL,
 }

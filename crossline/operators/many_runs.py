@@ -82,12 +82,20 @@ def window_bars_by_run_date(bars: DataFrame, days: list[dt.date], window_days: i
     ``(report_date, ticker)`` all reuse one shuffle of the original rows
     instead of shuffling the copies.
     """
+    return current_on(bars, days, window_days)
+
+
+def current_on(bars: DataFrame, days: list[dt.date], window_days: int, *known: Column) -> DataFrame:
+    """Like :func:`window_bars_by_run_date`, for bars that are current on some run dates only.
+
+    ``known`` are the first and the last of these dates; a null one sets no bound.
+    """
     first, last = min(days), max(days)
     t = F.col("trade_date")
     scoped = bars.where((t >= F.lit(first - dt.timedelta(days=window_days))) & (t < F.lit(last))) \
         .repartition("ticker")
-    start = F.greatest(F.date_add(t, 1), F.lit(first))
-    end = F.least(F.date_add(t, window_days), F.lit(last))
+    start = F.greatest(F.date_add(t, 1), F.lit(first), *known[:1])
+    end = F.least(F.date_add(t, window_days), F.lit(last), *known[1:])
     return (
         scoped.where(start <= end)
         .select(_spread(start, end).alias(RUN), "ticker", "trade_date", "close", "exchange_code")
@@ -106,14 +114,17 @@ class ManyRuns:
         self.bars = bars
         self.snapshots = snapshots_by_run_date(parsed_info, self.days)
         universe = universe_tickers(index_members, index_code)
-        self.screened = (
-            self.snapshots.where(F.coalesce(F.col("market_cap"), F.lit(0)) >= F.lit(min_market_cap))
-            .select(RUN, "ticker").join(universe, "ticker", "left_semi")
-        )
+        self.capitalised = self.snapshots.where(
+            F.coalesce(F.col("market_cap"), F.lit(0)) >= F.lit(min_market_cap)).select(RUN, "ticker")
+        self.screened = self.capitalised.join(universe, "ticker", "left_semi")
+
+    def window_bars(self, window_days: int) -> DataFrame:
+        """Every run date's current bars in its scan window."""
+        return window_bars_by_run_date(self.bars, self.days, window_days)
 
     def recent_crosses(self, params: ScanParams) -> DataFrame:
         """``(report_date, ticker, cross_date)`` of one factor for every run date."""
-        window = window_bars_by_run_date(self.bars, self.days, params.window_days)
+        window = self.window_bars(params.window_days)
         # Both sides are copies made by ``explode``, so the optimizer's size
         # estimate is too small to trust for a broadcast.
         screened_bars = window.join(self.screened.hint("merge"), [RUN, "ticker"], "left_semi")

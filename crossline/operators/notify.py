@@ -87,14 +87,16 @@ def recipients(subscribers: DataFrame) -> DataFrame:
     return subscribers.where(F.col("email").isNotNull()).select("subscriber_id", "email")
 
 
-def outbox(recipient_rows: DataFrame, digest: DataFrame, sender: str = DEFAULT_SENDER) -> DataFrame:
+def outbox(recipient_rows: DataFrame, digest: DataFrame, sender: str = DEFAULT_SENDER, keep: tuple[str, ...] = ()) -> DataFrame:
     """One message per recipient row for each digest row, matched on ``report_date``.
 
+    ``keep`` names further columns of the recipients that the messages carry.
+
     ``recipient_rows`` must carry ``report_date``; the digest holds one row per
     date, so it is broadcast (its size is the number of report dates).
     """
     return recipient_rows.join(F.broadcast(digest), "report_date").select(
-        "report_date",
+        "report_date", *keep,
         F.lit(sender).alias("sender"),
         F.col("email").alias("recipient"),
         "subject", "body", "attachment_name",

@@ -48,7 +48,8 @@ from crossline.sources.files import read_dated_report, read_signal_file, read_ti
 BACKFILL_BLOCK_DAYS = 31
 
 
-def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+def run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every calendar day of a range, both ends included."""
     first, last = as_date(first), as_date(last)
     if last < first:
         raise ValueError("to_date is before from_date")
@@ -202,7 +203,7 @@ def report_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
     resumes without missing or doubled days, and the result does not depend
     on the order days are processed in.
     """
-    days = _days(from_date, to_date)
+    days = run_dates(from_date, to_date)
     widest = max(golden.window_days, drop.window_days)
     root = f"{out_root.rstrip('/')}/reports"
     pending = [d for d in days if not is_complete(spark, day_dir(root, d))]
@@ -232,7 +233,7 @@ def outbox_backfill(spark: SparkSession, inputs: RawInputs, from_date: dt.date,
     recipients once and never the other days' reports.  Each day's outbox
     folder is written on its own, and committed days are skipped on resume.
     """
-    days = _days(from_date, to_date)
+    days = run_dates(from_date, to_date)
     reports = report_backfill(spark, inputs, from_date, to_date, out_root, golden, drop)
     counts = reports.groupBy("report_date").agg(F.count(F.lit(1)).alias("row_count"))
     calendar = spark.createDataFrame([(d,) for d in days], "report_date date")
@@ -261,7 +262,7 @@ def report_changes(spark: SparkSession, inputs: RawInputs, from_date: dt.date, t
     ``entered`` rows carry the new report's cross dates, ``left`` rows the
     previous report's.
     """
-    days = _days(as_date(from_date) - dt.timedelta(days=1), to_date)
+    days = run_dates(as_date(from_date) - dt.timedelta(days=1), to_date)
     widest = max(golden.window_days, drop.window_days)
     bars = materialize(current_bars(inputs.bars_between(days[0] - dt.timedelta(days=widest), days[-1]),
                                     cluster_by_ticker=False))
@@ -289,7 +290,7 @@ def report_changes(spark: SparkSession, inputs: RawInputs, from_date: dt.date, t
 def report_changes_digest(spark: SparkSession, inputs: RawInputs, from_date: dt.date, to_date: dt.date,
                           block_days: int = BACKFILL_BLOCK_DAYS) -> DataFrame:
     """A change digest for every date of the range, also for dates without changes."""
-    days = _days(from_date, to_date)
+    days = run_dates(from_date, to_date)
     blocks = [days[start:start + block_days] for start in range(0, len(days), block_days)]
     changes = [materialize(report_changes(spark, inputs, block[0], block[-1]).select(RUN, "company_name", "change"))
                for block in blocks]
@@ -344,7 +345,7 @@ def incremental_daily_scan(spark: SparkSession, inputs: RawInputs, from_date: dt
     size of one window however long the run.  A restart resumes after the
     last finished day.
     """
-    days = _days(from_date, to_date)
+    days = run_dates(from_date, to_date)
     root = state_root.rstrip("/")
     widest = max(golden.window_days, drop.window_days)
     prev_bars = prev_snaps = None

@@ -24,6 +24,8 @@ from crossline.params import as_date
 from crossline.sinks.paths import day_dir
 
 NULL_TEXT = "N/A"
+# Stands for a quoted empty field while a file is read, which would otherwise be taken for a missing one.
+EMPTY_FIELD = "\x00empty\x00"
 
 UNIVERSE_FILE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -67,7 +69,7 @@ def read_csv_or_empty(spark: SparkSession, path: str, columns: dict[str, str],
     """
     try:
         raw = (spark.read.option("header", True).option("nullValue", null_text).option("multiLine", True)
-               .option("escape", '"').csv(path))
+               .option("escape", '"').option("emptyValue", EMPTY_FIELD).csv(path))
     except AnalysisException as error:
         if _is_missing(error):
             return empty_frame(spark, columns)
@@ -81,7 +83,8 @@ def read_csv_or_empty(spark: SparkSession, path: str, columns: dict[str, str],
     if not any(name in present for name in columns):
         raise ValueError(f"{path} has none of the columns {list(columns)}")
     return raw.select(*[
-        (F.col(f"`{present[name]}`").try_cast(kind) if name in present else F.lit(None).cast(kind))
+        (F.replace(F.col(f"`{present[name]}`"), F.lit(EMPTY_FIELD), F.lit("")).try_cast(kind) if name in present
+         else F.lit(None).cast(kind))
         .alias(name)
         for name, kind in columns.items()
     ])

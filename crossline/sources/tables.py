@@ -51,6 +51,20 @@ INDEX_CHANGES = T.StructType([
     T.StructField("added", T.BooleanType()),
 ])
 
+CORPORATE_ACTIONS = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("shares_before", T.LongType()),
+    T.StructField("shares_after", T.LongType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
+SUBSCRIPTION_CHANGES = T.StructType([
+    T.StructField("subscriber_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("active", T.BooleanType()),
+])
+
 EXCHANGES = T.StructType([
     T.StructField("exchange_code", T.StringType()),
     T.StructField("suffix", T.StringType()),
@@ -66,7 +80,9 @@ SCHEMAS = {
     "company_info": COMPANY_INFO,
     "index_members": INDEX_MEMBERS,
     "index_changes": INDEX_CHANGES,
+    "corporate_actions": CORPORATE_ACTIONS,
     "subscribers": SUBSCRIBERS,
+    "subscription_changes": SUBSCRIPTION_CHANGES,
     "exchanges": EXCHANGES,
 }
 
@@ -122,3 +138,11 @@ class Tables:
     @property
     def exchanges(self) -> DataFrame:
         return self._read("exchanges")
+
+    @property
+    def corporate_actions(self) -> DataFrame:
+        return self._read("corporate_actions")
+
+    @property
+    def subscription_changes(self) -> DataFrame:
+        return self._read("subscription_changes")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("daily_bars", "company_info", "index_members", "subscribers", "exchanges")
+TABLES = ("daily_bars", "company_info", "index_members", "subscribers", "exchanges", "index_changes", "corporate_actions")
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

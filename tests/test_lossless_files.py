@@ -11,7 +11,7 @@ from crossline.sources.files import REPORT_FILE_SCHEMA, read_dated_report, read_
 from crossline.sources.tables import COMPANY_INFO
 
 DAY = dt.date(2025, 10, 25)
-NAMES = [" Padded Ltd ", "Two\nLines", 'The "Quoted", Inc', "N/A", "Plain", "Back\\slash", "tab\t"]
+NAMES = [" Padded Ltd ", "Two\nLines", 'The "Quoted", Inc', "N/A", "Plain", "Back\\slash", "tab\t", ""]
 
 
 def test_report_names_survive(spark, tmp_path):
@@ -26,7 +26,7 @@ def test_signal_file_names_survive_but_for_the_placeholder(spark, tmp_path):
     signals = spark.createDataFrame(rows, "company_name string, market_cap_crores double, share_price double, cross_date date")
     write_signal_file(signals, str(tmp_path / "signals"), "golden")
     found = [r.company_name for r in read_signal_file(spark, str(tmp_path / "signals"), "golden").collect()]
-    assert sorted(x for x in found if x) == sorted(n for n in NAMES if n != "N/A") and found.count(None) == 1
+    assert sorted(x for x in found if x is not None) == sorted(n for n in NAMES if n != "N/A") and found.count(None) == 1
 
 
 def test_attachment_is_one_file_of_the_stated_name(spark, tmp_path):

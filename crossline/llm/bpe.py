@@ -30,8 +30,8 @@ from tokenizers import pre_tokenizers
 
 #: Contractions, then runs of letters, of numbers, of other characters and of white space.
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-CACHED_WORDS = 250_000
-CACHED_BORDERS = 500_000
+CACHED_WORDS = 400_000
+CACHED_BORDERS = 1_000_000
 NEVER = 1 << 40
 BLOCK_CHARS = 1_000_000
 

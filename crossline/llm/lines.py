@@ -19,7 +19,9 @@ All steps are joins, windows within a document and minimum aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.llm.corpus import Scratch
@@ -29,6 +31,16 @@ DOCUMENT = ("doc_id", "text_key")
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 #: One word: other characters up to white space, or 20 of them in a longer row.
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,20}}+"
+#: White space that makes counting single spaces misleading.
+WIDE_SPACE = ("  ", "\t", "\r", "\v", "\f")
+
+
+def _words(line: Column, enough: int) -> Column:
+    """Words of a line; from ``enough`` on the number may be too small, as more makes no difference."""
+    trimmed = F.trim(line)
+    spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
+    wide = reduce(Column.__or__, (line.contains(space) for space in WIDE_SPACE))
+    return F.when(~wide & (spaces + 1 >= enough), spaces + 1).otherwise(F.regexp_count(line, F.lit(WORD)))
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -45,7 +57,7 @@ def _sequence(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     lines = _with_key(docs.select("doc_id", "text")).select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = scratch.save(lines.select(
         *DOCUMENT, "at", F.xxhash64("line").alias("line_id"), F.hash("line").alias("line_check"),
-        F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0"))
+        _words(F.col("line"), min_words).alias("words")).where("words > 0"))
     within = Window.partitionBy(*DOCUMENT)
     ordered = lines.distinct().repartitionByRange(*DOCUMENT).withColumn("end", F.sum("words").over(within.orderBy("at")))
     ordered = ordered.withColumn("start", F.col("end") - F.col("words")).withColumn("total", F.sum("words").over(within))

@@ -40,7 +40,7 @@ def _words(line: Column, enough: int) -> Column:
     trimmed = F.trim(line)
     spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
     wide = reduce(Column.__or__, (line.contains(space) for space in WIDE_SPACE))
-    return F.when(~wide & (spaces + 1 >= enough), spaces + 1).otherwise(F.regexp_count(line, F.lit(WORD)))
+    return F.when((trimmed != "") & ~wide & (spaces + 1 >= enough), spaces + 1).otherwise(F.regexp_count(line, F.lit(WORD)))
 
 
 def _with_key(docs: DataFrame) -> DataFrame:

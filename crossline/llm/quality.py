@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from crossline.llm.corpus import sample_keys
 
 PIECE_BYTES = 2048
-PIECES_PER_DOCUMENT = 4
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 #: Short texts say little either way: their evidence is damped by this many bytes.
@@ -43,12 +42,16 @@ def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompre
             else zstandard.ZstdCompressor(level=LEVEL, write_content_size=False) for d in dictionaries]
 
 
+def _pieces(text: str | None) -> list[bytes]:
+    data = (text or "").encode("utf-8", "replace")
+    return [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
+
+
 def _evidence(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> float:
     """Bytes per byte that the good dictionary saves over the bad one."""
-    data = (text or "").encode("utf-8", "replace")
-    pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
+    pieces = _pieces(text)
     bad, good = (sum(len(c.compress(piece)) for piece in pieces) for c in compressors)
-    return (bad - good) / (len(data) + DAMPING_BYTES)
+    return (bad - good) / (sum(map(len, pieces)) + DAMPING_BYTES)
 
 
 def evidence_of(dictionaries: tuple[bytes, bytes]):
@@ -83,36 +86,30 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 5000) -
     """Fit on the texts of ``docs`` and on ``labels`` (``doc_id``, ``label``: 1 good, 0 bad).
 
     At most ``max_documents`` of each label are used, chosen by a hash of their
-    id; every fourth of them fits the curve, the others the dictionaries.  Up
-    to :data:`PIECES_PER_DOCUMENT` pieces spread over the whole text stand for
-    a document.  Rows with a null id, text or label are left out.  Without both
-    labels there is nothing to tell apart, and every score is the smoothed
-    share of good labels.
+    id, with their whole texts; every fourth of them fits the curve, the others
+    the dictionaries.  Rows with a null id, text or label are left out, and an
+    id with both labels counts for both.  Without both labels there is nothing
+    to tell apart, and every score is the smoothed share of good labels.
     """
     chosen = [sample_keys(labels.where(F.col("label") == label), "doc_id", max_documents)
               .withColumn("label", F.lit(label)) for label in (0, 1)]
-    stride = F.greatest(F.lit(PIECE_BYTES), F.ceil(F.length("text") / PIECES_PER_DOCUMENT)).cast("int")
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), stride)
-    pieces = F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(PIECE_BYTES)))
     rows = (docs.select("doc_id", "text").where("text is not null")
             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("label", (F.crc32(F.concat(F.lit("curve"), F.col("doc_id").cast("string"))) % 4 == 0).alias("held"),
-                    pieces.alias("pieces")).collect())
+            .select("label", "text", (F.crc32(F.concat(F.lit("curve"), F.col("doc_id").cast("string"))) % 4 == 0).alias("held"))
+            .collect())
     samples, held = {0: [], 1: []}, {0: [], 1: []}
     for row in rows:
-        part = [piece.encode("utf-8", "replace")[:PIECE_BYTES] for piece in row.pieces if piece]
-        (held if row.held else samples)[row.label].append(part)
+        (held if row.held else samples)[row.label].append(row.text)
     total = {label: len(samples[label]) + len(held[label]) for label in (0, 1)}
     if not all(samples.values()) or not all(held.values()):
         share = (total[1] + 1) / (total[0] + total[1] + 2)
         return QualityModel((b"", b""), 0.0, math.log(share / (1 - share)))
-    dictionaries = tuple(_dictionary([piece for part in samples[label] for piece in part]) for label in (0, 1))
+    dictionaries = tuple(_dictionary([piece for text in samples[label] for piece in _pieces(text)]) for label in (0, 1))
     compressors = _compressors(dictionaries)
     x, y = [], []
-    for label, parts in held.items():
-        for part in parts:
-            x.append(_evidence(b"".join(part).decode("utf-8", "ignore"), compressors))
-            y.append(label)
+    for label, texts in held.items():
+        x += [_evidence(text, compressors) for text in texts]
+        y += [label] * len(texts)
     return QualityModel(dictionaries, *_logistic(np.array(x), np.array(y)))
 
 

@@ -59,7 +59,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the fixed
     patterns' spans and all spans as text."""
     docs = read_table(spark, tables_dir, "documents")
-    ratio = secrets.fit_ratio(secrets.random_strings(), secrets.identifier_pairs(docs))
+    ratio = secrets.fit_ratio(secrets.random_strings(), secrets.code_identifiers(), secrets.identifier_pairs(docs))
     found = secrets.find_secrets(docs, ratio)
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

@@ -1,9 +1,10 @@
 """Secret scan: fixed patterns, and random-looking strings found by Markov models.
 
-Two character-pair models, one of random strings and one of ordinary
-identifiers, are counted from generated strings and from the whole corpus.  A
-long run of identifier characters is reported when the first explains it clearly better than the
-second, measured as the log-likelihood ratio per character.
+Two character-pair models are compared.  That of random strings is counted from
+generated ones; that of ordinary identifiers from source code, with its names
+and file paths, and from the whole corpus.  A long run of identifier characters
+is reported when the first model explains it clearly better than the second,
+measured as the log-likelihood ratio per character.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import random
 import re
 import string
+import sysconfig
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 #: Characters are counted by code; everything outside ASCII shares the last one.
 CODES = 128
+SAMPLE_PAIRS = 1_000_000
 
 
 def _codes(text: str) -> np.ndarray:
@@ -49,9 +53,13 @@ def _pair_counts(samples: list[str]) -> np.ndarray:
     return np.bincount(pairs, minlength=CODES * CODES).reshape(CODES, CODES)
 
 
-def _pair_model(counts: np.ndarray) -> np.ndarray:
+def _pair_model(*samples: list[str] | np.ndarray) -> np.ndarray:
     """Log probabilities of each character after the one before it (add-one smoothed)."""
-    return np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
+    total = np.ones((CODES, CODES))
+    for sample in samples:
+        counts = sample if isinstance(sample, np.ndarray) else _pair_counts(sample)
+        total += counts * min(1, SAMPLE_PAIRS / max(1, counts.sum()))
+    return np.log(total / total.sum(axis=1, keepdims=True))
 
 
 def random_strings(count: int = 4000, seed: int = 7) -> list[str]:
@@ -63,13 +71,22 @@ def random_strings(count: int = 4000, seed: int = 7) -> list[str]:
     return ["".join(draw.choices(alphabets[i % len(alphabets)], k=32)) for i in range(count)]
 
 
-def fit_ratio(randoms: list[str], identifiers: list[str] | np.ndarray) -> np.ndarray:
+def code_identifiers() -> list[str]:
+    """Labelled examples of ordinary identifiers: the names in the modules of
+    Python's standard library, and the paths of all its files."""
+    library = Path(sysconfig.get_paths()["stdlib"])
+    names = {name for module in library.glob("*.py") for name in _identifiers(module.read_text("utf-8", "replace"))}
+    return sorted(names) + sorted(path.with_suffix("").as_posix() for path in library.rglob("*.py"))
+
+
+def fit_ratio(randoms: list[str], *ordinary: list[str] | np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character pair, random against ordinary.
 
-    The ordinary identifiers are given as texts or as counts of their pairs.
+    Each sample of ordinary identifiers is given as texts or as counts of their
+    pairs.  A sample weighs as much as :data:`SAMPLE_PAIRS` pairs at most, so that
+    a big corpus of prose doesn't drown the names of code.
     """
-    ordinary = identifiers if isinstance(identifiers, np.ndarray) else _pair_counts(identifiers)
-    return _pair_model(_pair_counts(randoms)) - _pair_model(ordinary)
+    return _pair_model(randoms) - _pair_model(*ordinary)
 
 
 def _identifiers(text: str) -> list[str]:

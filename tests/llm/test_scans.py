@@ -2,6 +2,9 @@
 
 import random
 import re
+import string
+import sysconfig
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +115,20 @@ def test_no_benchmark_keeps_everything(spark):
     docs = spark.createDataFrame([(1, "a"), (None, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, question string, answer string")
     assert decontamination.remove_contaminated(docs, none).count() == 2
+
+
+def test_random_strings_are_told_from_names_of_code(spark):
+    """Names that the model hasn't seen, from packages whose modules it doesn't read, and made-up random strings."""
+    known = secrets.code_identifiers()
+    ratio = secrets.fit_ratio(secrets.random_strings(), known, IDENTIFIERS * 500)
+    library = Path(sysconfig.get_paths()["stdlib"])
+    seen = {name for package in ("asyncio", "email", "unittest", "xml") for module in (library / package).rglob("*.py")
+            for name in re.findall("[A-Za-z_]{16,}", module.read_text("utf-8"))}
+    names = sorted(seen - set(known)) + ["getUserAccountSettingsById", "/opt/service/lib/python3/site-packages"]
+    draw = random.Random(11)
+    randoms = ["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(1000)]
+    docs = spark.createDataFrame([(0, "\n".join(names)), (1, "\n".join(randoms))], "doc_id long, text string")
+    found = {r.doc_id: sum(span.kind == "random" for span in r.secrets) for r in secrets.find_secrets(docs, ratio).collect()}
+    assert len(names) > 1000
+    assert found[0] < 0.01 * len(names)
+    assert found[1] >= 0.95 * len(randoms)

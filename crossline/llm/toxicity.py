@@ -5,9 +5,9 @@ the text, with their beginnings, and the probabilities of the categories before
 those probabilities are out of fold: every document gets them from models that
 have not seen it, so later models learn how far earlier ones can be trusted.
 
-Labels usually say only whether a document is toxic.  The finer categories are
-marked by terms: a toxic document that holds one of a category's terms belongs
-to it.
+The categories are the 0/1 columns of the labels.  Labels often say only whether
+a document is toxic; then the toxic texts themselves tell how severe they are, by
+the number of different words that are typical of toxic text.
 """
 
 from __future__ import annotations
@@ -23,20 +23,13 @@ from pyspark.sql import functions as F
 
 from crossline.llm.corpus import sample_keys
 
-#: Terms that mark a toxic document as an insult to a person or as contempt.
-CATEGORY_TERMS = {
-    "insult": {"clown", "idiot", "loser", "moron", "scum"},
-    "contempt": {"disgusting", "pathetic", "stupid", "trash", "worthless"},
-}
-CATEGORIES = (*CATEGORY_TERMS, "toxic")
 WORDS = re.compile(r"\w+")
 FOLDS = 3
 #: Lengths of the word beginnings that count as features beside whole words.
 STEMS = (3, 4, 5, 6, 7)
-#: Features in fewer labelled documents are no evidence; of the others, those
-#: whose documents differ most from the average in their labels are used.
-MIN_DOCUMENTS = 5
-MAX_FEATURES = 4000
+#: A word is typical of toxic text if it is in so many more toxic documents than
+#: chance would put it in, in standard deviations.
+TYPICAL = 5
 PENALTY = 5e-4
 STEPS = 300
 
@@ -45,6 +38,7 @@ STEPS = 300
 class Link:
     """One category's linear model: an intercept, word weights and weights of earlier categories."""
 
+    category: str
     intercept: float
     words: dict[str, float]
     earlier: list[float]
@@ -94,45 +88,64 @@ class _Samples:
         return weights, intercept
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> list[Link]:
-    """Fit on the texts of ``docs`` and on ``labels`` (``doc_id``, ``toxic``: 1 or 0).
+def _severe(toxic: np.ndarray, documents: list[list[str]], typical: set[str]) -> np.ndarray:
+    """Marks the toxic documents with more typical words than the median one has."""
+    found = np.array([len(typical.intersection(words)) for words in documents])
+    return toxic * (found > np.median(found[toxic > 0])) if toxic.any() else toxic
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, min_documents: int = 5,
+              max_features: int = 4000) -> list[Link]:
+    """Fit on the texts of ``docs`` and on ``labels``: ``doc_id``, ``toxic`` and any finer categories, each 1 or 0.
+
+    The finer categories come first in the chain, in the order of their columns,
+    and ``toxic`` last.  Without any, ``severe`` is derived from the toxic texts.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of
-    their id.  Rows with a null id or label are left out, and a null text counts
-    as empty.  Without any labelled document every category is unlikely.
+    their id.  Words and beginnings in fewer than ``min_documents`` of them are no
+    evidence; of the others, the ``max_features`` whose documents differ most
+    from the average in their labels are used.
+
+    Rows with a null id or ``toxic`` are left out, other null labels count as 0
+    and a null text as empty.  Of several labels of one id the highest counts.
+    Without any labelled document every category is unlikely.
     """
+    finer = [column for column in labels.columns if column not in ("doc_id", "toxic")]
     known = labels.where("toxic is not null")
     chosen = known.join(F.broadcast(sample_keys(known, "doc_id", max_documents)), "doc_id", "left_semi")
-    chosen = F.broadcast(chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    chosen = F.broadcast(chosen.groupBy("doc_id").agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in (*finer, "toxic"))))
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(words_of(text.as_py())) for text in texts], pa.list_(pa.string()))
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", distinct_words("text").alias("words")).collect()
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
+            .select("doc_id", distinct_words("text").alias("words"), F.array(*finer, "toxic").alias("labels")).collect())
     # Copies of one text would pass for independent evidence.
-    rows = list({tuple(row.words): row for row in sorted(rows, key=lambda row: -row.doc_id)}.values())
-    toxic = np.array([float(row.toxic) for row in rows])
+    rows = list({tuple(row.words): row for row in sorted(rows, key=lambda row: row.doc_id, reverse=True)}.values())
+    marks = {category: np.array([float(row.labels[n]) for row in rows]) for n, category in enumerate((*finer, "toxic"))}
+    toxic = marks["toxic"]
     counts, toxic_counts = Counter(), Counter()
     for row in rows:
         found = features_of(row.words)
         counts.update(found)
-        if row.toxic:
+        if row.labels[-1]:
             toxic_counts.update(found)
     share = toxic.mean() if rows else 0.0
-    surprise = {f: abs(toxic_counts[f] - n * share) / n ** 0.5 for f, n in counts.items() if n >= MIN_DOCUMENTS}
-    vocabulary = sorted(surprise, key=lambda f: (-surprise[f], f))[:MAX_FEATURES]
+    surprise = {f: (toxic_counts[f] - n * share) / n ** 0.5 for f, n in counts.items() if n >= min_documents}
+    vocabulary = sorted(surprise, key=lambda f: (-abs(surprise[f]), f))[:max_features]
+    if not finer:
+        typical = {f for f, by in surprise.items() if by > TYPICAL * (share * (1 - share)) ** 0.5}
+        marks = {"severe": _severe(toxic, [row.words for row in rows], typical), **marks}
     number = {feature: n for n, feature in enumerate(vocabulary)}
     samples = _Samples([[number[f] for f in features_of(row.words) & number.keys()] for row in rows], len(vocabulary))
     fold, everything = np.arange(len(rows)) % FOLDS, np.ones(len(rows), bool)
     earlier, chain = np.zeros((len(rows), 0)), []
-    for category in CATEGORIES:
-        terms = CATEGORY_TERMS.get(category)
-        belongs = toxic if terms is None else toxic * np.array([not terms.isdisjoint(row.words) for row in rows], float)
+    for category, belongs in marks.items():
         weights, intercept = samples.fit(belongs, earlier, everything)
         words = {vocabulary[n]: float(weights[n]) for n in np.flatnonzero(weights[:len(vocabulary)])}
-        chain.append(Link(float(intercept) if rows else -30.0, words, weights[len(vocabulary):].tolist()))
-        if terms is not None:
+        chain.append(Link(category, float(intercept) if rows else -30.0, words, weights[len(vocabulary):].tolist()))
+        if category != "toxic":
             unseen = np.zeros(len(rows))
             for f in range(FOLDS):
                 model = samples.fit(belongs, earlier, fold != f)
@@ -151,7 +164,7 @@ def probabilities(text: str | None, chain: list[Link]) -> list[float]:
 
 
 def score_toxicity(docs: DataFrame, chain: list[Link]) -> DataFrame:
-    """``doc_id`` and the probability of each category, ``p_insult``, ``p_contempt`` and ``p_toxic``.
+    """``doc_id`` and the probability of each category, in columns such as ``p_toxic``.
 
     Whole texts are read; null texts count as empty, repeated rows and null ids
     are kept.
@@ -161,4 +174,4 @@ def score_toxicity(docs: DataFrame, chain: list[Link]) -> DataFrame:
         return pa.array([probabilities(text.as_py(), chain) for text in texts], pa.list_(pa.float64()))
 
     scored = docs.select("doc_id", score("text").alias("p"))
-    return scored.select("doc_id", *(F.col("p")[n].alias(f"p_{category}") for n, category in enumerate(CATEGORIES)))
+    return scored.select("doc_id", *(F.col("p")[n].alias(f"p_{link.category}") for n, link in enumerate(chain)))

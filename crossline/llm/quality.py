@@ -22,6 +22,11 @@ from crossline.llm.corpus import sample_keys
 
 PIECE_BYTES = 2048
 DICTIONARY_BYTES = 65_536
+#: Length of the stretches of text that a dictionary is put together from, and of the
+#: strings whose frequency rates them.  Left to itself, the trainer sometimes settles
+#: for a dictionary of a few stretches, which makes the two sizes incomparable.
+STRETCH_BYTES = 200
+RATED_BYTES = 8
 LEVEL = 3
 #: Short texts say little either way: their evidence is damped by this many bytes.
 DAMPING_BYTES = 20
@@ -66,7 +71,7 @@ def evidence_of(dictionaries: tuple[bytes, bytes]):
 def _dictionary(pieces: list[bytes]) -> bytes:
     """A trained dictionary, or the pieces themselves where they are too few to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=STRETCH_BYTES, d=RATED_BYTES).as_bytes()
     except zstandard.ZstdError:
         return b"".join(pieces)[-DICTIONARY_BYTES:]
 
@@ -87,9 +92,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 5000) -
 
     At most ``max_documents`` of each label are used, chosen by a hash of their
     id, with their whole texts; every fourth of them fits the curve, the others
-    the dictionaries.  Rows with a null id, text or label are left out, and an
-    id with both labels counts for both.  Without both labels there is nothing
-    to tell apart, and every score is the smoothed share of good labels.
+    the dictionaries, in which copies of a text count once.  Rows with a null id,
+    text or label are left out, and an id with both labels counts for both.
+    Without both labels there is nothing to tell apart, and every score is the
+    smoothed share of good labels.
     """
     chosen = [sample_keys(labels.where(F.col("label") == label), "doc_id", max_documents)
               .withColumn("label", F.lit(label)) for label in (0, 1)]
@@ -104,7 +110,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 5000) -
     if not all(samples.values()) or not all(held.values()):
         share = (total[1] + 1) / (total[0] + total[1] + 2)
         return QualityModel((b"", b""), 0.0, math.log(share / (1 - share)))
-    dictionaries = tuple(_dictionary([piece for text in samples[label] for piece in _pieces(text)]) for label in (0, 1))
+    dictionaries = tuple(_dictionary([piece for text in sorted(set(samples[label])) for piece in _pieces(text)]) for label in (0, 1))
     compressors = _compressors(dictionaries)
     x, y = [], []
     for label, texts in held.items():

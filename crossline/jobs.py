@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossline.operators import backtests
+from crossline.operators import backtests, cross_studies, portfolio, shortlist
 from crossline.operators import corporate_actions as actions
 from crossline.operators import history as H
 from crossline.operators import quality as QA
@@ -36,6 +36,7 @@ from crossline.operators.snapshots import company_info_as_of as company_info_as_
 from crossline.params import DEFAULT_AS_OF, DROP as DROP_PARAMS, GOLDEN as GOLDEN_PARAMS
 from crossline.plans import daily as plans
 from crossline.plans import ingest, replay
+from crossline.plans.adjusted_bars import update_adjusted_bars
 from crossline.plans.inputs import RawInputs
 from crossline.session import work_dir
 from crossline.sinks.files import write_signal_file
@@ -48,6 +49,8 @@ RANGE_FROM = dt.date(2025, 10, 12)
 RANGE_TO = DEFAULT_AS_OF
 # First run date of the replays, which end on the standard run date.
 REPLAY_FROM = dt.date(2025, 7, 1)
+# First cross date with an expected range; earlier crosses only teach the ranges.
+RANGES_FROM = dt.date(2025, 1, 1)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> RawInputs:
@@ -63,6 +66,10 @@ def _history(spark: SparkSession, tables_dir: str) -> H.History:
     return H.History(_inputs(spark, tables_dir).current_bars())
 
 
+def _adjusted_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return actions.adjusted_flags(_history(spark, tables_dir), Tables(spark, tables_dir).corporate_actions)
+
+
 # ------------------------------------------------------------------ ingest
 
 def bar_ingest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +83,13 @@ def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  work_dir(spark, "bar-rejects"))
 
 
+def adjusted_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all bars and keep them on today's share count; unusable corporate actions go to a rejects table."""
+    t, out = Tables(spark, tables_dir), work_dir(spark, "adjusted-bars")
+    ingest.ingest_bars(spark, t.daily_bars, out)
+    return update_adjusted_bars(spark, t.corporate_actions, out)
+
+
 def company_info_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every fetch into the snapshot table; invalid payloads go to its rejects."""
     return ingest.ingest_company_info(spark, Tables(spark, tables_dir).company_info,
@@ -190,6 +204,13 @@ def signals_with_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _screener(spark, tables_dir).signals_with_company()
 
 
+def multi_factor_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screened companies with a recent cross, yearly high or unusually heavy trading."""
+    s = _screener(spark, tables_dir)
+    counted = actions.counted_actions(Tables(spark, tables_dir).corporate_actions)
+    return shortlist.multi_factor_shortlist(s, actions.adjusted_bars(s.bars, counted))
+
+
 # -------------------------------------------------------------------- scans
 
 def golden_cross_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,8 +464,7 @@ def split_adjusted_cross_audit(spark: SparkSession, tables_dir: str) -> DataFram
 
 def index_strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily return of each index's members while their latest cross is golden, beside that of all members."""
-    flagged = actions.adjusted_flags(_history(spark, tables_dir), Tables(spark, tables_dir).corporate_actions)
-    return backtests.index_strategy_backtest(flagged, index_membership_periods(spark, tables_dir))
+    return backtests.index_strategy_backtest(_adjusted_flags(spark, tables_dir), index_membership_periods(spark, tables_dir))
 
 
 def walk_forward_mean_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,6 +472,21 @@ def walk_forward_mean_lengths(spark: SparkSession, tables_dir: str) -> DataFrame
     return backtests.walk_forward_mean_lengths(_history(spark, tables_dir))
 
 
+def limited_capital_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily worth of a five-place portfolio per exchange that follows the crosses."""
+    return portfolio.limited_capital_backtest(_adjusted_flags(spark, tables_dir))
+
+
+def cross_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean return around a cross beyond that of its exchange, from ten sessions before to 21 after."""
+    return cross_studies.cross_event_study(_adjusted_flags(spark, tables_dir))
+
+
+def cross_price_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each cross since 2025 the range that should hold its price change over 21 sessions, and the change."""
+    return cross_studies.cross_price_ranges(_adjusted_flags(spark, tables_dir), RANGES_FROM)
+
+
 def approx_spread_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch deciles of the relative gap between the means, per exchange."""
     return H.approx_spread_quantiles(_history(spark, tables_dir).averages())

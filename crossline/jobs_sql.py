@@ -572,6 +572,61 @@ days AS (
 SELECT *, product(1 + index_return) OVER w, product(1 + strategy_return) OVER w
 FROM days WINDOW w AS (PARTITION BY index_code ORDER BY trade_date)"""
 
+# Current bars on today's share count, unrounded.
+TODAYS_BARS_CTES = f"""{ADJUSTED_CTES},
+todays_bars AS (
+  SELECT b.ticker, b.trade_date, b.open * f AS open, b.high * f AS high, b.low * f AS low, b.close * f AS close,
+         b.volume / f AS volume, f AS price_factor, n AS actions
+  FROM current_bars b JOIN (
+    SELECT b.ticker, b.trade_date, coalesce(product(c.b / c.a), 1) AS f, CAST(count(c.b) AS INTEGER) AS n
+    FROM current_bars b LEFT JOIN counted_actions c ON c.ticker = b.ticker AND c.ex_date > b.trade_date GROUP BY 1, 2
+  ) USING (ticker, trade_date)
+)"""
+
+ADJUSTED_BAR_INGEST_SQL = f"WITH {TODAYS_BARS_CTES} SELECT * FROM todays_bars"
+
+CROSS_EVENT_STUDY_SQL = f"""WITH {ADJUSTED_CTES},
+traded AS (
+  SELECT ticker, trade_date, CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS DOUBLE) AS ratio
+  FROM adjusted_bars WHERE close IS NOT NULL
+),
+numbered AS (
+  SELECT a.ticker, a.exchange_code, a.trade_date, t.ratio - 1 AS change,
+         row_number() OVER (PARTITION BY a.ticker ORDER BY a.trade_date) AS n
+  FROM adjusted_bars a LEFT JOIN traded t ON t.ticker = a.ticker AND t.trade_date = a.trade_date AND t.ratio BETWEEN 0.5 AND 2
+),
+excess AS (SELECT *, change - avg(change) OVER (PARTITION BY exchange_code, trade_date) AS excess FROM numbered),
+studied AS (
+  SELECT c.factor, CAST(e.n - o.n AS INTEGER) AS session_offset, count(*) AS crosses, avg(e.excess) AS mean_excess,
+         stddev_samp(e.excess) / sqrt(count(*)) AS standard_error
+  FROM adjusted c JOIN excess o ON o.ticker = c.ticker AND o.trade_date = c.cross_date
+  JOIN excess e ON e.ticker = c.ticker AND e.n BETWEEN o.n - 10 AND o.n + 21
+  WHERE e.excess IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(mean_excess) OVER (PARTITION BY factor ORDER BY session_offset) FROM studied"""
+
+MULTI_FACTOR_SHORTLIST_SQL = f"""WITH {TODAYS_BARS_CTES},
+signals AS ({SIGNALS_WITH_COMPANY_SQL}), screened AS ({SCREEN_UNIVERSE_SQL}), info AS ({COMPANY_INFO_AS_OF_SQL}),
+closes AS (
+  SELECT ticker, trade_date, CAST(close AS DECIMAL(18,6)) AS now, max(CAST(close AS DECIMAL(18,6))) OVER w AS top, count(*) OVER w AS n
+  FROM todays_bars WHERE close IS NOT NULL WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING)
+),
+volumes AS (
+  SELECT ticker, trade_date, volume AS now, avg(volume) OVER w AS usual, count(*) OVER w AS n
+  FROM todays_bars WHERE volume IS NOT NULL WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING)
+),
+signs AS (
+  SELECT factor, ticker, cross_date AS day FROM signals
+  UNION ALL SELECT 'high', ticker, trade_date FROM closes WHERE n = 252 AND now > top
+  UNION ALL SELECT 'volume', ticker, trade_date FROM volumes WHERE n = 21 AND now > 3 * usual
+)
+SELECT s.ticker, any_value(i.short_name), any_value(CASE WHEN i.market_cap <> 0 THEN i.market_cap / 1e7 END), any_value(i.current_price),
+       CAST(count(DISTINCT factor) AS INTEGER), max(day) FILTER (factor = 'golden'), max(day) FILTER (factor = 'drop'),
+       max(day) FILTER (factor = 'high'), max(day) FILTER (factor = 'volume')
+FROM signs s JOIN info i USING (ticker)
+WHERE s.ticker IN (SELECT ticker FROM screened) AND day BETWEEN DATE '{AS_OF}' - 9 AND DATE '{AS_OF}' - 1
+GROUP BY s.ticker"""
+
 WALK_FORWARD_MEAN_LENGTHS_SQL = f"""WITH grid AS ({MA_PARAMETER_GRID_SQL}), {HISTORY_CTES},
 trades AS (
   SELECT g.fast, g.slow, h.exchange_code, g.cross_date AS entry, x.cross_date AS exit,
@@ -647,5 +702,8 @@ ORACLE = {
     "recipient_audit": RECIPIENT_AUDIT_SQL,
     "split_adjusted_cross_audit": SPLIT_ADJUSTED_CROSS_AUDIT_SQL,
     "index_strategy_backtest": INDEX_STRATEGY_BACKTEST_SQL,
+    "adjusted_bar_ingest": ADJUSTED_BAR_INGEST_SQL,
+    "cross_event_study": CROSS_EVENT_STUDY_SQL,
+    "multi_factor_shortlist": MULTI_FACTOR_SHORTLIST_SQL,
     "walk_forward_mean_lengths": WALK_FORWARD_MEAN_LENGTHS_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.operators.crosses import DROP, GOLDEN
@@ -10,19 +10,27 @@ from crossline.operators.history import DEFAULT_GRID, History, parameter_grid_cr
 from crossline.operators.indicators import ticker_window
 
 
+def session_change() -> Column:
+    """Return of an aligned row over the ticker's latest earlier close.
+
+    Null where a close is missing, or where the price halved or doubled beyond belief.
+    """
+    close = F.col("close").cast("double")
+    ratio = F.try_divide(close, F.last(close, ignorenulls=True).over(ticker_window().rowsBetween(Window.unboundedPreceding, -1)))
+    return F.when(ratio.between(0.5, 2.0), ratio - 1)
+
+
 def session_returns(flagged: DataFrame) -> DataFrame:
-    """Each ticker's return on a session over its latest earlier close, and whether it was held.
+    """Each ticker's return on a session, and whether it was held.
 
     ``flagged`` are aligned rows with ``factor``.  A ticker is held on a session
     when its latest cross before it was golden.  Sessions without a return are
-    left out, and so are those whose price halved or doubled beyond belief.
+    left out.
     """
     earlier = ticker_window().rowsBetween(Window.unboundedPreceding, -1)
-    close = F.col("close").cast("double")
-    change = close / F.last(close, ignorenulls=True).over(earlier)
     held = F.last("factor", ignorenulls=True).over(earlier) == GOLDEN
-    return flagged.select("ticker", "trade_date", change.alias("change"), F.coalesce(held, F.lit(False)).alias("held")).where(
-        F.col("change").between(0.5, 2.0)).withColumn("change", F.col("change") - 1)
+    return flagged.select("ticker", "trade_date", session_change().alias("change"), F.coalesce(held, F.lit(False)).alias("held")).where(
+        "change is not null")
 
 
 def index_strategy_backtest(flagged: DataFrame, periods: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def read_bar_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return stream_reader(spark, DAILY_BARS, max_files_per_trigger).parquet(source)
 
 
-def _bar_store(spark: SparkSession, root: str) -> VersionedTable:
+def bar_store_of(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root.rstrip('/')}/current")
 
 
@@ -57,7 +57,7 @@ def _stored_bars(store: VersionedTable, content: dict) -> DataFrame:
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored current bars, or None before the first load."""
-    store = _bar_store(spark, root)
+    store = bar_store_of(spark, root)
     content = store.content()
     return _stored_bars(store, content) if content else None
 
@@ -67,7 +67,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
 
     Loading the same deliveries again changes nothing.
     """
-    store = _bar_store(spark, root)
+    store = bar_store_of(spark, root)
     number = store.number()
     content = store.content(number)
     months = content.get("months", {})
@@ -97,7 +97,7 @@ def start_bar_upsert(spark: SparkSession, source: str, root: str, checkpoint: st
 
 def rejects_table(spark: SparkSession, root: str) -> DataFrame:
     """Every bad delivery set aside so far, once."""
-    store = _bar_store(spark, root)
+    store = bar_store_of(spark, root)
     return store.read(store.content().get("rejects", []), REJECTS).distinct()
 
 
@@ -113,7 +113,7 @@ def refresh_alerts(spark: SparkSession, batch: DataFrame, root: str, factor: str
     The alert version says which bar version it was made from, so a repeated
     batch still sees the bars as they were before its first attempt.
     """
-    bar_store, store = _bar_store(spark, root), _alert_store(spark, root)
+    bar_store, store = bar_store_of(spark, root), _alert_store(spark, root)
     number = store.number()
     content = store.content(number)
     earlier_bars = _stored_bars(bar_store, bar_store.content(content.get("bars_version", 0)))

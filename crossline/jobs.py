@@ -367,6 +367,13 @@ def historical_outbox_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            REPLAY_FROM, AS_OF, work_dir(spark, "outbox-replay"))
 
 
+def signal_correction_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One correction per present subscriber whose reports since July 2025 were wrong or incomplete."""
+    sent = replay.signal_correction_outbox(spark, _inputs(spark, tables_dir), Tables(spark, tables_dir).subscription_changes,
+                                           REPLAY_FROM, AS_OF, work_dir(spark, "corrections"))
+    return sent.drop("days_id")
+
+
 def new_signals_vs_previous_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent crosses of the run date that the previous day's run did not have."""
     return plans.new_signals_vs_previous_day(_inputs(spark, tables_dir), AS_OF)

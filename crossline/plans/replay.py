@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossline.functions.timeutil import end_of_day_utc
+from crossline.operators.corrections import correction_messages, corrections, disputed_signals, report_readers
 from crossline.operators.ingest import clean_universe, current_bars, parse_company_info
 from crossline.operators.many_runs import RUN, ManyRuns
 from crossline.operators.membership import membership_periods
@@ -24,6 +25,7 @@ from crossline.params import DEFAULT_LOOKBACK_DAYS, GOLDEN, DROP
 from crossline.plans.daily import BACKFILL_BLOCK_DAYS, run_dates
 from crossline.plans.inputs import RawInputs
 from crossline.session import materialize
+from crossline.sinks.files import write_table
 
 
 def write_by_day(rows: DataFrame, root: str) -> None:
@@ -88,3 +90,21 @@ def historical_outbox_replay(spark: SparkSession, inputs: RawInputs, index_chang
     root = f"{out_root.rstrip('/')}/outbox"
     write_by_day(messages, root)
     return _read_days(spark, root, messages, days)
+
+
+def signal_correction_outbox(spark: SparkSession, inputs: RawInputs, subscription_changes: DataFrame, from_date: dt.date,
+                             to_date: dt.date, out_root: str, sender: str = DEFAULT_SENDER) -> DataFrame:
+    """One correction per present subscriber whose reports of the range named wrong crosses or missed some.
+
+    Writes the crosses once per set of report days under ``out_root/crosses``
+    and the messages, whose ``days_id`` names their set, under ``out_root/outbox``.
+    """
+    days, root = run_dates(from_date, to_date), out_root.rstrip("/")
+    raw, delivered, parsed = _feeds(inputs, days)
+    current = materialize(current_bars(raw, cluster_by_ticker=False))
+    signals = _in_blocks(days, lambda block: disputed_signals(
+        KnownRuns(delivered, parsed, inputs.index_members, block), ManyRuns(current, parsed, inputs.index_members, block)))
+    readers = materialize(report_readers(active_subscribers(inputs.subscribers, subscription_changes, days), days[-1]))
+    write_table(corrections(signals, readers), f"{root}/crosses")
+    write_table(correction_messages(readers, spark.read.parquet(f"{root}/crosses"), sender), f"{root}/outbox")
+    return spark.read.parquet(f"{root}/outbox")

@@ -8,7 +8,9 @@ and vectors that meet in a cell are compared by their cosine.
 
 The grid is scaled to the number of vectors so that a cell holds about as many
 unrelated vectors at any size, and the number of tables follows from the
-wanted recall at the threshold, where links are hardest to find.
+wanted recall at the threshold, where links are hardest to find.  Comparing is
+cheap and moving vectors between machines is not, so cells are large, which
+needs fewer tables, and a vector is sent to each of its cells once.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ from crossline.llm.components import connected_components
 from crossline.llm.corpus import Scratch
 
 #: Unrelated vectors that a cell holds on average.
-CELL_ROWS = 100
+CELL_ROWS = 1000
 #: Cells beyond this size are compared part by part.
-PART_ROWS = 1000
+PART_ROWS = 4000
+#: Pairs of one cell that are compared at once.
+BLOCK_PAIRS = 500_000
 #: Cells that a vector enters in each table, its own included.
 PROBES = 5
 
@@ -72,7 +76,7 @@ class Grid:
     seed: int = 11
 
     def cells(self, unit: np.ndarray) -> np.ndarray:
-        """Codes of the cells that each unit vector enters, table by table."""
+        """Codes of 32 bits of the cells that each unit vector enters, table by table."""
         draw = np.random.default_rng((self.seed, unit.shape[1]))
         mix = draw.integers(-2**62, 2**62, 8) | 1
         found = []
@@ -82,7 +86,7 @@ class Grid:
             own = nearest_point(points)
             nearest = np.argsort(-(points - own) @ NEIGHBOURS.T, axis=1)[:, :PROBES - 1]
             entered = np.concatenate([own[:, None], own[:, None] + NEIGHBOURS[nearest]], axis=1)
-            found.append(((entered * 2).astype(np.int64) * mix).sum(axis=2) + salt)
+            found.append(((((entered * 2).astype(np.int64) * mix).sum(axis=2) + salt) >> 32).astype(np.int32))
         return np.concatenate(found, axis=1)
 
 
@@ -113,7 +117,7 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _cells_of(grid: Grid):
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def cells(vectors: pa.Array) -> pa.Array:
         sizes = np.array([len(v) for v in vectors])
         found: list = [None] * len(vectors)
@@ -121,48 +125,63 @@ def _cells_of(grid: Grid):
             rows = np.flatnonzero(sizes == size)
             for row, codes in zip(rows, grid.cells(_unit(vectors.take(pa.array(rows))))):
                 found[row] = codes
-        return pa.array(found, pa.list_(pa.int64()))
+        return pa.array(found, pa.list_(pa.int32()))
     return cells
 
 
+def _join_groups(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Root of every row, its group's first row, once the rows ``a`` are linked with ``b``."""
+    while True:
+        apart = roots[a] != roots[b]
+        if not apart.any():
+            return roots
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+
+
+def _first_met_in(cell: int, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Whether ``cell`` is the first one that pairs of vectors share, given the cells that both enter."""
+    table, code = cell >> 32, np.int64(cell & 0xFFFFFFFF).astype(np.int32)
+    first = np.ones(len(mine), bool)
+    for at in range(table + 1):
+        ours = mine[:, at * PROBES:(at + 1) * PROBES]
+        shared = (ours[:, :, None] == theirs[:, None, at * PROBES:(at + 1) * PROBES]).any(axis=2)
+        first &= ~(shared & (ours < code)).any(axis=1) if at == table else ~shared.any(axis=1)
+    return first
+
+
 def _links_in_cell(cell: pa.Table, threshold: float) -> pd.DataFrame | None:
     """Links found in one cell: per vector, their number and the smallest vector they lead to.
 
     A pair that also meets in an earlier cell of its list is counted there only.
     """
+    cell = cell.sort_by("node")
     column = lambda name: cell[name].combine_chunks()
     ids, copies, part = (column(name).to_numpy() for name in ("node", "copies", "part"))
-    lengths = np.array([len(v) for v in column("embedding")])
+    lengths = column("embedding").value_lengths().to_numpy()
     if len(ids) < 2 or (lengths != lengths[0]).any():
         return None
     unit = _unit(column("embedding"))
-    linked = unit @ unit.T >= threshold
-    if cell["low"][0].as_py() != cell["high"][0].as_py():
-        linked &= part[:, None] != part[None, :]
-    np.fill_diagonal(linked, False)
-    if not linked.any():
+    visits = column("cells").flatten().to_numpy().reshape(len(ids), -1)
+    here, apart = cell["cell"][0].as_py(), cell["low"][0].as_py() != cell["high"][0].as_py()
+    roots, found, any_link = np.arange(len(ids)), np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
+    step = max(1, BLOCK_PAIRS // len(ids))
+    for start in range(0, len(ids), step):
+        a, b = np.nonzero(unit[start:start + step] @ unit[start:].T >= threshold)
+        a, b = a[a < b] + start, b[a < b] + start
+        if apart:
+            a, b = a[part[a] != part[b]], b[part[a] != part[b]]
+        if len(a):
+            roots = _join_groups(roots, a, b)
+            any_link[a] = any_link[b] = True
+            first = _first_met_in(here, visits[a], visits[b])
+            np.add.at(found, a[first], copies[b[first]])
+            np.add.at(found, b[first], copies[a[first]])
+    if not any_link.any():
         return None
-    roots = ids.copy()
-    while True:
-        lower = np.minimum(roots, np.where(linked, roots[None, :], roots.max()).min(axis=1))
-        if (lower == roots).all():
-            break
-        roots = lower
-    a, b = np.nonzero(np.triu(linked))
-    visits = column("cells").flatten().to_numpy().reshape(len(ids), -1, PROBES)
-    here = cell["cell"][0].as_py()
-    for table in range(visits.shape[1]):
-        mine, theirs = visits[a, table], visits[b, table]
-        shared = np.where((mine[:, :, None] == theirs[:, None, :]).any(axis=2), mine, np.iinfo(np.int64).max).min(axis=1)
-        counted_here = shared == here
-        if table == 0:
-            kept = np.zeros(len(a), bool)
-            open_pairs = np.ones(len(a), bool)
-        kept |= open_pairs & counted_here
-        open_pairs &= shared == np.iinfo(np.int64).max
-    found = np.bincount(a[kept], copies[b[kept]], len(ids)) + np.bincount(b[kept], copies[a[kept]], len(ids))
-    rows = linked.any(axis=1)
-    return pd.DataFrame({"node": ids[rows], "root": roots[rows], "found": found[rows].astype(np.int64)})
+    return pd.DataFrame({"node": ids[any_link], "root": ids[roots[any_link]], "found": found[any_link]})
 
 
 def _links(threshold: float):
@@ -207,8 +226,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
 
     The search isn't exhaustive: it misses about ``1 - recall`` of the links right
     at the threshold, and fewer the closer the vectors are.  In a simulation with
-    the default settings, 4 to 7 of 60,000 random pairs at a cosine of 0.90 were
-    missed, at 10,000 as at 1,000,000 vectors.  A missed link isn't counted in
+    the default settings, of 60,000 random pairs at a cosine of 0.90 none was missed
+    among 10,000 vectors and 6 among 1,000,000.  A missed link isn't counted in
     ``n_links``, and a vector without another link is then a group of its own.
     """
     scratch = Scratch(vectors.sparkSession, "embeddings")
@@ -218,10 +237,13 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
     grid = plan_grid(distinct.count(), threshold, recall)
 
     entered = scratch.save(distinct.select("node", "copies", "embedding", _cells_of(grid)("embedding").alias("cells")))
-    visits = entered.select("*", F.explode("cells").alias("cell"))
-    large = (entered.select(F.explode("cells").alias("cell")).groupBy("cell").count().where(F.col("count") > PART_ROWS)
-             .select("cell", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts")))
-    parted = visits.join(large, "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # A cell is named by its table and its code in that table.
+    cell = F.expr(f"shiftleft(cast(pos div {PROBES} as bigint), 32) | (cast(col as bigint) & 4294967295)").alias("cell")
+    sizes = entered.select(F.posexplode("cells")).groupBy(cell).count()
+    large = scratch.save(sizes.where(F.col("count") > PART_ROWS).select("cell", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts")))
+    visits = entered.select("*", F.posexplode("cells")).select("node", "copies", "embedding", "cells", cell)
+    # Few cells are large, at most one for PART_ROWS visits: sent to all tasks, they spare the vectors a shuffle.
+    parted = visits.join(F.broadcast(large), "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     parted = parted.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     paired = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),

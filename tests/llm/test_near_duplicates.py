@@ -97,3 +97,17 @@ def test_odd_embeddings(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_duplicates(table).collect()}
     assert found == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False)} | {i: (0, i, True) for i in range(4, 11)}
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_vectors_travel_to_few_cells():
+    """What is shuffled grows with the number of cells that a vector enters."""
+    assert embeddings.plan_grid(1_000_000, 0.9, 0.9999).tables <= 6
+
+
+def test_pairs_in_several_cells_count_once(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_PAIRS", 50)
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(6, 16)), 20, axis=0) + draw.normal(size=(120, 16)) * 0.01
+    found = embeddings.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 19, i // 20 * 20) for i in range(120)}

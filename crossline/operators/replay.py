@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossline.functions.timeutil import end_of_day_utc, utc_date
 from crossline.operators.ingest import bar_reject_reason
-from crossline.operators.many_runs import RUN, ManyRuns, current_on
+from crossline.operators.many_runs import RUN, ManyRuns
+from crossline.operators.sign_changes import run_bits
 
 
 def delivered_bars(raw_bars: DataFrame) -> DataFrame:
@@ -44,15 +45,16 @@ class KnownRuns(ManyRuns):
     def __init__(self, bars: DataFrame, parsed_info: DataFrame, index_members: DataFrame, days: list[dt.date],
                  periods: DataFrame | None = None, **settings):
         super().__init__(bars, parsed_info, index_members, days, **settings)
-        if periods is not None:
-            spans = periods.select("ticker", "member_from", "member_to").distinct()
-            day = F.col(RUN)
-            belongs = ((F.col("ticker") == F.col("_ticker")) & (F.col("member_from").isNull() | (day >= F.col("member_from")))
-                       & (F.col("member_to").isNull() | (day < F.col("member_to"))))
-            self.screened = self.capitalised.join(spans.withColumnRenamed("ticker", "_ticker"), belongs, "left_semi")
-
-    def window_bars(self, window_days: int) -> DataFrame:
-        return current_on(self.bars, self.days, window_days, F.col("known_from"), F.col("known_to"))
+        self.periods = periods
+
+    def known(self) -> tuple[Column, ...]:
+        return F.col("known_from"), F.col("known_to")
+
+    def member_bits(self, first: dt.date, last: dt.date) -> DataFrame:
+        if self.periods is None:
+            return super().member_bits(first, last)
+        start, end = F.greatest("member_from", F.lit(first)), F.least(F.date_sub("member_to", 1), F.lit(last))
+        return self.periods.where(start <= end).groupBy("ticker").agg(F.bit_or(run_bits(start, end, F.lit(first))).alias("members"))
 
 
 def revised_signals(known: ManyRuns, now: ManyRuns) -> DataFrame:

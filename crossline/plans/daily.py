@@ -263,12 +263,22 @@ def report_changes(spark: SparkSession, inputs: RawInputs, from_date: dt.date, t
     previous report's.
     """
     days = run_dates(as_date(from_date) - dt.timedelta(days=1), to_date)
+    return _changes_between(*_feeds(inputs, days, golden, drop), inputs.index_members, days, golden, drop)
+
+
+def _feeds(inputs: RawInputs, days: list[dt.date], golden: ScanParams, drop: ScanParams) -> tuple[DataFrame, DataFrame]:
+    """Current bars and parsed company fetches for the runs of ``days``, stored once."""
     widest = max(golden.window_days, drop.window_days)
     bars = materialize(current_bars(inputs.bars_between(days[0] - dt.timedelta(days=widest), days[-1]),
                                     cluster_by_ticker=False))
-    parsed = materialize(parse_company_info(
+    return bars, materialize(parse_company_info(
         inputs.company_info.where(F.col("fetched_at") < end_of_day_utc(days[-1]))))
-    runs = ManyRuns(bars, parsed, inputs.index_members, days, index_code=golden.index_code,
+
+
+def _changes_between(bars: DataFrame, parsed: DataFrame, index_members: DataFrame, days: list[dt.date],
+                     golden: ScanParams = GOLDEN_PARAMS, drop: ScanParams = DROP_PARAMS) -> DataFrame:
+    """Companies that entered or left from each of ``days`` to the next."""
+    runs = ManyRuns(bars, parsed, index_members, days, index_code=golden.index_code,
                     min_market_cap=golden.min_market_cap)
     reports = materialize(runs.reports(golden, drop)).select(
         RUN, "company_name", "golden_cross_date", "drop_cross_date")
@@ -291,8 +301,11 @@ def report_changes_digest(spark: SparkSession, inputs: RawInputs, from_date: dt.
                           block_days: int = BACKFILL_BLOCK_DAYS) -> DataFrame:
     """A change digest for every date of the range, also for dates without changes."""
     days = run_dates(from_date, to_date)
-    blocks = [days[start:start + block_days] for start in range(0, len(days), block_days)]
-    changes = [materialize(report_changes(spark, inputs, block[0], block[-1]).select(RUN, "company_name", "change"))
+    before = [days[0] - dt.timedelta(days=1), *days]
+    feeds = _feeds(inputs, before, GOLDEN_PARAMS, DROP_PARAMS)
+    # Each block begins with the last day of the one before.
+    blocks = [before[start:start + block_days + 1] for start in range(0, len(days), block_days)]
+    changes = [materialize(_changes_between(*feeds, inputs.index_members, block).select(RUN, "company_name", "change"))
                for block in blocks]
     return changes_digest(reduce(DataFrame.unionByName, changes), spark.createDataFrame([(d,) for d in days], f"{RUN} date"))
 

@@ -97,11 +97,16 @@ def current_bars(raw_bars: DataFrame, cluster_by_ticker: bool = True) -> DataFra
 def upsert_bars(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Merge newly arrived raw bars into a stored current-bar table.
 
-    The stored table is already valid and current, so the merge is the same
-    rule applied to the union: per key, the greatest ``loaded_at`` among valid
-    versions.  Re-applying the same arrivals leaves the table unchanged.
+    Per key the greatest ``loaded_at`` among valid versions wins.  The stored
+    table is already valid and current, so only bars that were delivered again
+    are compared; the others are taken over as they are.  Re-applying the same
+    arrivals leaves the table unchanged.
     """
-    return current_bars(stored.select(*BAR_COLUMNS).unionByName(arriving.select(*BAR_COLUMNS)))
+    stored, arriving = stored.select(*BAR_COLUMNS), arriving.select(*BAR_COLUMNS)
+    touched = arriving.select(*BAR_KEY).distinct()
+    again = stored.join(touched, list(BAR_KEY), "left_semi")
+    merged = current_bars(again.unionByName(arriving), cluster_by_ticker=False)
+    return stored.join(touched, list(BAR_KEY), "left_anti").select(*BAR_COLUMNS).unionByName(merged)
 
 
 # ---------------------------------------------------------------- company info

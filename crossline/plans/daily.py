@@ -381,7 +381,8 @@ def incremental_daily_scan(spark: SparkSession, inputs: RawInputs, from_date: dt
             arriving_info = inputs.company_info.where((F.col("fetched_at") >= begin) & (F.col("fetched_at") < end))
         keep_from = F.lit(day + dt.timedelta(days=1) - dt.timedelta(days=widest))
         arriving_bars = arriving_bars.where(F.col("trade_date") >= F.lit(day - dt.timedelta(days=widest)))
-        bars = current_bars(arriving_bars) if prev_bars is None else upsert_bars(prev_bars, arriving_bars)
+        bars = (current_bars(arriving_bars, cluster_by_ticker=False) if prev_bars is None
+                else upsert_bars(prev_bars, materialize(arriving_bars)))
         parsed = parse_company_info(arriving_info).select(
             "ticker", "fetched_at", "short_name", "market_cap", "current_price")
         snaps = latest_snapshot(parsed if prev_snaps is None else prev_snaps.unionByName(parsed))

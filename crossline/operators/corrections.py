@@ -2,8 +2,9 @@
 
 A cross is reported on the few run dates after it, so the dates on which it was
 told, was true, or on which a subscriber read a report each fit into the bits of
-one number, counted from the day after the cross.  Subscribers with the same
-report days share one comparison.
+one number, counted from the day after the cross.  Subscribers who read the
+reports on the same of these few days share one comparison, whatever else they
+read.
 """
 
 from __future__ import annotations
@@ -39,25 +40,42 @@ def report_readers(active: DataFrame, to_date: dt.date) -> DataFrame:
     return readers.withColumn("days_id", F.sha2(F.array_join(F.col("days").cast("array<string>"), ","), 256))
 
 
-def corrections(signals: DataFrame, readers: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Crosses to correct, once for each set of report days: ``withdrawn`` or ``missed``.
+def _readings(readers: DataFrame, lookback_days: int) -> DataFrame:
+    """``days_id``, ``cross_date`` and ``read``, the report days of a set on which a cross of that date was due."""
+    days = readers.select("days_id", "days").distinct().select("days_id", F.explode("days").alias(RUN))
+    crossed = F.explode(F.sequence(F.date_sub(RUN, lookback_days - 1), F.date_sub(RUN, 1)))
+    return days.select("days_id", RUN, crossed.alias("cross_date")).groupBy("days_id", "cross_date").agg(F.bit_or(day_bit()).alias("read"))
+
+
+def crosses_to_correct(signals: DataFrame, readers: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Crosses that were ``withdrawn`` or ``missed`` for those who ``read`` the reports on the same days after them.
 
     A cross told on one report day and true on another needs no correction.
     ``signals`` may hold several rows of a cross, from different blocks of run dates.
+    A cross is due on a few days only, so its rows are few however many sets of
+    report days there are.
     """
     wrong = signals.groupBy(*CROSS).agg(F.bit_or("told").alias("told"), F.bit_or("held").alias("held")).where("told <> held")
-    days = readers.select("days_id", "days").distinct().select("days_id", F.explode("days").alias(RUN))
-    crossed = F.explode(F.sequence(F.date_sub(RUN, lookback_days - 1), F.date_sub(RUN, 1)))
-    read = days.select("days_id", RUN, crossed.alias("cross_date")).groupBy("days_id", "cross_date").agg(F.bit_or(day_bit()).alias("read"))
     told, held = F.col("read").bitwiseAND(F.col("told")) != 0, F.col("read").bitwiseAND(F.col("held")) != 0
     status = F.when(told & ~held, "withdrawn").when(held & ~told, "missed")
-    return read.join(wrong, "cross_date").select("days_id", *CROSS, status.alias("status")).where("status is not null")
+    read = _readings(readers, lookback_days).select("cross_date", "read").distinct()
+    return read.join(wrong, "cross_date").select("read", *CROSS, status.alias("status")).where("status is not null")
+
+
+def corrections(signals: DataFrame, readers: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """For each set of report days and cross date, how many crosses to correct there are of each kind.
+
+    ``cross_date`` and ``read`` lead to the crosses in :func:`crosses_to_correct`.
+    """
+    counts = crosses_to_correct(signals, readers, lookback_days).groupBy("cross_date", "read").agg(
+        F.count_if(F.col("status") == "withdrawn").alias("withdrawn"), F.count_if(F.col("status") == "missed").alias("missed"))
+    return _readings(readers, lookback_days).join(counts, ["cross_date", "read"]).select(
+        "days_id", "cross_date", "read", "withdrawn", "missed")
 
 
 def correction_messages(readers: DataFrame, found: DataFrame, sender: str) -> DataFrame:
     """One message per reader whose reports need a correction, with the number of crosses of each kind."""
-    counts = found.groupBy("days_id").agg(
-        F.count_if(F.col("status") == "withdrawn").alias("withdrawn"), F.count_if(F.col("status") == "missed").alias("missed"))
+    counts = found.groupBy("days_id").agg(F.sum("withdrawn").alias("withdrawn"), F.sum("missed").alias("missed"))
     body = F.format_string("Later price data changed what your past reports said. Crosses withdrawn: %d. Crosses not reported: %d.",
                            "withdrawn", "missed")
     return readers.join(counts, "days_id").select(

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossline.functions.timeutil import end_of_day_utc
-from crossline.operators.corrections import correction_messages, corrections, disputed_signals, report_readers
+from crossline.operators.corrections import (correction_messages, corrections, crosses_to_correct, disputed_signals,
+                                              report_readers)
 from crossline.operators.ingest import clean_universe, current_bars, parse_company_info
 from crossline.operators.many_runs import RUN, ManyRuns
 from crossline.operators.membership import membership_periods
@@ -96,8 +97,10 @@ def signal_correction_outbox(spark: SparkSession, inputs: RawInputs, subscriptio
                              to_date: dt.date, out_root: str, sender: str = DEFAULT_SENDER) -> DataFrame:
     """One correction per present subscriber whose reports of the range named wrong crosses or missed some.
 
-    Writes the crosses once per set of report days under ``out_root/crosses``
-    and the messages, whose ``days_id`` names their set, under ``out_root/outbox``.
+    Writes the messages, whose ``days_id`` names their set of report days, under
+    ``out_root/outbox``.  Under ``out_root/days`` each set has a row for every
+    cross date with corrections; its ``cross_date`` and ``read`` name the
+    crosses under ``out_root/crosses``.
     """
     days, root = run_dates(from_date, to_date), out_root.rstrip("/")
     raw, delivered, parsed = _feeds(inputs, days)
@@ -105,6 +108,7 @@ def signal_correction_outbox(spark: SparkSession, inputs: RawInputs, subscriptio
     signals = _in_blocks(days, lambda block: disputed_signals(
         KnownRuns(delivered, parsed, inputs.index_members, block), ManyRuns(current, parsed, inputs.index_members, block)))
     readers = materialize(report_readers(active_subscribers(inputs.subscribers, subscription_changes, days), days[-1]))
-    write_table(corrections(signals, readers), f"{root}/crosses")
-    write_table(correction_messages(readers, spark.read.parquet(f"{root}/crosses"), sender), f"{root}/outbox")
+    write_table(crosses_to_correct(signals, readers), f"{root}/crosses")
+    write_table(corrections(signals, readers), f"{root}/days")
+    write_table(correction_messages(readers, spark.read.parquet(f"{root}/days"), sender), f"{root}/outbox")
     return spark.read.parquet(f"{root}/outbox")

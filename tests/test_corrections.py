@@ -3,7 +3,8 @@
 import datetime as dt
 import random
 
-from crossline.operators.corrections import correction_messages, corrections, disputed_signals, report_readers
+from crossline.operators.corrections import (correction_messages, corrections, crosses_to_correct, disputed_signals,
+                                              report_readers)
 from crossline.operators.many_runs import RUN
 
 FIRST = dt.date(2025, 3, 1)
@@ -49,3 +50,17 @@ def test_right_reports_need_no_correction(spark):
     readers = report_readers(spark.createDataFrame([(DAY(1), 1, "a@x.test")], f"{RUN} date, subscriber_id long, email string"), DAY(1))
     found = corrections(disputed_signals(Runs(spark, rows), Runs(spark, rows)), readers)
     assert correction_messages(readers, found, "s@x.test").count() == 0
+
+
+def test_crosses_are_stored_once_for_many_sets_of_report_days(spark):
+    """Sets that differ elsewhere share the crosses, and lead to the right ones."""
+    signals = spark.createDataFrame([("golden", ticker, DAY(20), 0b11, 0) for ticker in "ABC"],
+                                    "factor string, ticker string, cross_date date, told int, held int")
+    active = [(DAY(day), who, f"{who}@x.test") for who in range(1, 16) for day in range(15) if who >> day % 4 & 1] + [
+        (DAY(day), who, f"{who}@x.test") for who in range(1, 16) for day in (21, 30)]
+    readers = report_readers(spark.createDataFrame(active, f"{RUN} date, subscriber_id long, email string"), DAY(30))
+    assert readers.select("days_id").distinct().count() == 15
+    crosses, found = crosses_to_correct(signals, readers), corrections(signals, readers)
+    assert sorted((r.ticker, r.status) for r in crosses.collect()) == [(ticker, "withdrawn") for ticker in "ABC"]
+    assert found.join(crosses, ["cross_date", "read"]).groupBy("days_id").count().where("count = 3").count() == 15
+    assert {r.withdrawn for r in correction_messages(readers, found, "s@x.test").collect()} == {3}

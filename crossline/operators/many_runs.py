@@ -98,8 +98,9 @@ class ManyRuns:
             start, end = F.greatest("serves_from", F.lit(first)), F.least("serves_to", F.lit(last))
             capitalised = self.snapshots.where(F.coalesce(F.col("market_cap"), F.lit(0)) >= F.lit(self.min_market_cap)).where(
                 start <= end).groupBy("ticker").agg(F.bit_or(run_bits(start, end, F.lit(first))).alias("capitalised"))
-            screened = capitalised.join(self.member_bits(first, last), "ticker").select(
-                "ticker", F.col("capitalised").bitwiseAND(F.col("members")).alias("screened"))
+            # Stored first: a join that knows how small this is doesn't shuffle the bars.
+            screened = materialize(capitalised.join(self.member_bits(first, last), "ticker").select(
+                "ticker", F.col("capitalised").bitwiseAND(F.col("members")).alias("screened")).where("screened <> 0"))
             t = F.col("trade_date")
             start = F.greatest(F.date_add(t, 1), F.lit(first), *self.known()[:1])
             end = F.least(F.date_add(t, window_days), F.lit(last), *self.known()[1:])

@@ -70,14 +70,13 @@ def revised_signals(known: ManyRuns, now: ManyRuns) -> DataFrame:
         "status = other").drop("other")
 
 
-def active_subscribers(subscribers: DataFrame, changes: DataFrame, days: list[dt.date]) -> DataFrame:
-    """``report_date``, ``subscriber_id`` and ``email`` of everyone subscribed by the end of each day.
+def subscribed_stretches(subscribers: DataFrame, changes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``subscriber_id``, ``email`` and the stretches of days, ``since`` to ``until``, by whose ends each was subscribed.
 
     A subscriber without a known sign-up time has always been one.  Of several
     changes by the end of a day the latest decides; changes of unknown
     subscribers have no effect.
     """
-    first, last = min(days), max(days)
     daily = changes.where(F.col("changed_at") < end_of_day_utc(last)).groupBy(
         "subscriber_id", utc_date(F.col("changed_at")).alias("since")).agg(F.max_by("active", "changed_at").alias("active"))
     known = subscribers.where("email is not null").select("subscriber_id", "email", F.coalesce(
@@ -87,4 +86,24 @@ def active_subscribers(subscribers: DataFrame, changes: DataFrame, days: list[dt
     following = F.lead("since").over(Window.partitionBy("subscriber_id").orderBy("since"))
     spans = states.withColumn("until", F.least(F.date_sub(following, 1), F.lit(last))).where("active").drop("active")
     rows = known.join(spans, "subscriber_id").withColumn("since", F.greatest("since", "joined")).where("since <= until")
+    return rows.select("subscriber_id", "email", "since", "until")
+
+
+def active_subscribers(subscribers: DataFrame, changes: DataFrame, days: list[dt.date]) -> DataFrame:
+    """``report_date``, ``subscriber_id`` and ``email`` of everyone subscribed by the end of each day."""
+    rows = subscribed_stretches(subscribers, changes, min(days), max(days))
     return rows.select(F.explode(F.sequence("since", "until")).alias(RUN), "subscriber_id", "email").where(F.col(RUN).isin(*days))
+
+
+def dealt_days(stretches: DataFrame, rows_per_task: int) -> DataFrame:
+    """``report_date``, ``subscriber_id`` and ``email`` for every day of stored :func:`subscribed_stretches`.
+
+    Stretches are dealt out week by week before they become days, so the many
+    daily rows aren't shuffled.  A task gets about ``rows_per_task`` of them, from
+    few different days.
+    """
+    total = stretches.agg(F.sum(F.datediff("until", "since") + 1)).first()[0] or 0
+    weeks = stretches.select("*", F.explode(F.expr("sequence(trunc(since, 'week'), until, interval 7 days)")).alias("week"))
+    dealt = weeks.repartitionByRange(total // rows_per_task + 1, "week", F.xxhash64("subscriber_id"))
+    days = F.sequence(F.greatest("since", "week"), F.least("until", F.date_add("week", 6)))
+    return dealt.select(F.explode(days).alias(RUN), "subscriber_id", "email")

@@ -21,21 +21,28 @@ from crossline.operators.ingest import clean_universe, current_bars, parse_compa
 from crossline.operators.many_runs import RUN, ManyRuns
 from crossline.operators.membership import membership_periods
 from crossline.operators.notify import DEFAULT_SENDER, digest_text, outbox
-from crossline.operators.replay import KnownRuns, active_subscribers, delivered_bars, revised_signals
+from crossline.operators.replay import (KnownRuns, active_subscribers, dealt_days, delivered_bars, revised_signals,
+                                        subscribed_stretches)
 from crossline.params import DEFAULT_LOOKBACK_DAYS, GOLDEN, DROP
 from crossline.plans.daily import BACKFILL_BLOCK_DAYS, run_dates
 from crossline.plans.inputs import RawInputs
 from crossline.session import materialize
 from crossline.sinks.files import write_table
 
+#: Messages that a task writes; it sorts them by day in memory.
+MESSAGES_PER_TASK = 500_000
+
 
 def write_by_day(rows: DataFrame, root: str) -> None:
     """Write each ``report_date`` to its own folder, replacing only the days that have rows.
 
     Rows are dealt out by day and hash, so a day with many rows is written by several tasks.
     """
-    spread = rows.repartitionByRange(RUN, F.xxhash64(*rows.columns))
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(root)
+    _write_days(rows.repartitionByRange(RUN, F.xxhash64(*rows.columns)), root)
+
+
+def _write_days(rows: DataFrame, root: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(root)
 
 
 def _read_days(spark: SparkSession, root: str, like: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -86,10 +93,10 @@ def historical_outbox_replay(spark: SparkSession, inputs: RawInputs, index_chang
     calendar = spark.createDataFrame([(day,) for day in days], f"{RUN} date")
     status = calendar.join(reports.groupBy(RUN).count(), RUN, "left").select(RUN, F.col("count").isNotNull().alias("has_rows"))
     digests = materialize(digest_text(status, DEFAULT_LOOKBACK_DAYS))
-    people = active_subscribers(inputs.subscribers, subscription_changes, days)
-    messages = outbox(people, digests, sender, keep=("subscriber_id",))
+    stretches = materialize(subscribed_stretches(inputs.subscribers, subscription_changes, days[0], days[-1]))
+    messages = outbox(dealt_days(stretches, MESSAGES_PER_TASK), digests, sender, keep=("subscriber_id",))
     root = f"{out_root.rstrip('/')}/outbox"
-    write_by_day(messages, root)
+    _write_days(messages, root)
     return _read_days(spark, root, messages, days)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crossline.operators.ingest import clean_universe
 from crossline.operators.many_runs import RUN
 from crossline.operators.membership import membership_periods
-from crossline.operators.replay import active_subscribers, delivered_bars
+from crossline.operators.replay import active_subscribers, dealt_days, delivered_bars, subscribed_stretches
 from crossline.operators.scan import Screener
 from crossline.plans import daily, replay
 from crossline.plans.inputs import RawInputs
@@ -86,6 +86,18 @@ def test_subscriptions_on_each_day(spark):
     assert sorted((r.subscriber_id, r[RUN].day) for r in got.collect()) == [(1, 2), (1, 5), (1, 6), (2, 4), (2, 5), (2, 6)]
 
 
+def test_daily_rows_of_one_stored_file_are_dealt_to_many_tasks(spark):
+    """Stretches are few rows, but each becomes a row a day."""
+    people = spark.range(400).selectExpr("id as subscriber_id", "concat(id, '@x.test') as email", "cast(null as timestamp) as subscribed_at").coalesce(1)
+    left = people.where("subscriber_id % 7 = 0").selectExpr("subscriber_id", "timestamp '2025-03-20 12:00:00' as changed_at", "false as active")
+    days = [dt.date(2025, 3, 5) + dt.timedelta(days=n) for n in range(40)]
+    got = dealt_days(subscribed_stretches(people, left, days[0], days[-1]), 1000)
+    wanted = active_subscribers(people, left, days)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, wanted.collect()))
+    sizes = [row["count"] for row in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 3000
+
+
 def test_messages_follow_the_replayed_report(spark, sf001, inputs, changes, tmp_path):
     subscriptions = Tables(spark, sf001).subscription_changes
     day = dt.date(2025, 10, 24)

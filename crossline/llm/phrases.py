@@ -38,6 +38,10 @@ TO_END = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
 SET_BITS = 1 << 26
 #: Bytes of text whose phrases are counted together before they are shuffled.
 BLOCK_BYTES = 4_000_000
+#: Bytes of phrases and counts that a task adds up over its blocks before it passes them on.
+HELD_BYTES = 32_000_000
+#: Partitions of text that one task may count frequent phrases in.
+MOST_TOGETHER = 8
 UNKNOWN = "und"
 
 
@@ -111,21 +115,65 @@ def count_phrases(texts: dict[str, list[bytes]], longest: int, allowed: np.ndarr
         at = at[now[at] & now[at + 1]]
 
 
-def _pass(docs: DataFrame, schema: str, longest: int, *sets: np.ndarray | None) -> DataFrame:
-    """One pass of :func:`count_phrases` over ``docs`` (lang, text), with sums over all blocks."""
-    sent = docs.sparkSession.sparkContext.broadcast(sets)
+def _summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for each phrase of ``held``."""
+    *keys, n = held[0].schema.names
+    sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([(n, "sum")])
+    return sums.select([*keys, f"{n}_sum"]).rename_columns([*keys, n]).combine_chunks().to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def count_blocks(batches: Iterator[pa.RecordBatch], longest: int, sets: tuple[np.ndarray | None, ...],
+                 block_bytes: int = BLOCK_BYTES, held_bytes: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """:func:`count_phrases` for the texts of ``batches`` (lang, text), one block after the other.
+
+    Frequent phrases return in most blocks, so their counts are added up before
+    they are passed on.  Buckets aren't: most of them stand for rare phrases.
+    """
+    def blocks() -> Iterator[dict[str, list[bytes]]]:
         texts, size = {}, 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 texts.setdefault(lang, []).append(text)
                 size += len(text)
-                if size >= BLOCK_BYTES:
-                    yield from count_phrases(texts, longest, *sent.value)
+                if size >= block_bytes:
+                    yield texts
                     texts, size = {}, 0
         if texts:
-            yield from count_phrases(texts, longest, *sent.value)
+            yield texts
+
+    if sets[-1] is None:
+        for texts in blocks():
+            yield from count_phrases(texts, longest, *sets)
+        return
+    held = []
+    for texts in blocks():
+        held += count_phrases(texts, longest, *sets)
+        if sum(part.nbytes for part in held) > held_bytes:
+            held = _summed(held)
+            if sum(part.nbytes for part in held) > held_bytes // 2:
+                yield from held
+                held = []
+    if held:
+        yield from _summed(held)
+
+
+def _together(docs: DataFrame) -> DataFrame:
+    """``docs`` in fewer and larger partitions, two for each core if they don't get too large.
+
+    Nearly every task meets nearly every frequent phrase.  Were there more tasks
+    for more text, which has more frequent phrases too, their partial counts
+    would grow with the product of both.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(max(2 * cores, docs.rdd.getNumPartitions() // MOST_TOGETHER))
+
+
+def _pass(docs: DataFrame, schema: str, longest: int, *sets: np.ndarray | None) -> DataFrame:
+    """One pass of :func:`count_phrases` over ``docs`` (lang, text), with sums over all blocks."""
+    sent = docs.sparkSession.sparkContext.broadcast(sets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from count_blocks(batches, longest, sent.value)
 
     counts = docs.mapInArrow(count, f"{schema}, n long")
     return counts.groupBy(*counts.columns[:-1]).agg(F.sum("n").alias("n"))
@@ -166,7 +214,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sa
         proposed, counted = proposed | _heavy(part, lowered, longest, proposed, counted), proposed
     heavy = _heavy(docs, min_count, longest, proposed, None)
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    exact = _pass(docs, "lang string, phrase string", longest, proposed | heavy, proposed, heavy)
+    exact = _pass(_together(docs), "lang string, phrase string", longest, proposed | heavy, proposed, heavy)
     return exact.where(F.col("n") >= min_count).select("lang", words.alias("words"), "phrase", "n")
 
 

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from crossline.llm.phrases import collocations, frequent_phrases
+from crossline.llm.phrases import collocations, count_blocks, frequent_phrases
 
 SCHEMA = "lang string, text string, phrase string, n int"
 
@@ -62,5 +64,21 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     assert 1000 * got[0][3] * got[0][6] > 2 ** 50 and got == ranked(rows, 100, 2, 1)
 
 
+@pytest.mark.parametrize("held_bytes, most", [(1 << 20, 1), (2_000, 200)])
+def test_frequent_phrases_leave_a_task_once(rows, held_bytes, most):
+    """However many blocks a task reads; phrases beyond the memory set aside leave it in parts."""
+    texts = [(lang or "und", text or "") for lang, text, *_ in rows[:200]]
+    batches = [pa.record_batch([*map(pa.array, zip(*texts[i:i + 7]))], ["lang", "text"]) for i in range(0, 200, 7)]
+    every = np.full(4, 2 ** 64 - 1, np.uint64)
+    got, times = Counter(), Counter()
+    for batch in count_blocks(iter(batches), 2, (every, every, every), 500, held_bytes):
+        for row in batch.to_pylist():
+            got[row["lang"], row["phrase"]] += row["n"]
+            times[row["lang"], row["phrase"]] += 1
+    counts, totals = all_counts(texts, 2)
+    want = {(lang, " ".join(p)): n for lang in counts for p, n in counts[lang].items()}
+    assert got == want | {(lang, ""): n for lang, n in totals.items()} and max(times.values()) <= most
+
+
 def test_no_documents(spark):
     assert frequent_phrases(spark.createDataFrame([], SCHEMA)).count() == 0

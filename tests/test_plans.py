@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from crossline import session
 from crossline.operators.ingest import current_bars
 from crossline.operators.scan import Screener
 from crossline.sources.tables import Tables
@@ -74,3 +75,13 @@ def test_many_run_dates_window_by_run_date_and_ticker(spark, sf001):
     assert over_bars and all("windowspecdefinition(report_date" in line for line in over_bars)
     assert all("windowspecdefinition(ticker" in line for line in windows if "fetch_day" in line)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_larger_tables_are_stored_in_more_buckets(spark, monkeypatch):
+    """A task reads one bucket, so buckets must not grow with the table."""
+    monkeypatch.setattr(session, "BUCKET_ROWS", 50)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100 * partitions).selectExpr("cast(id as string) as ticker")
+    stored = session.materialize_by(rows, "ticker")
+    assert len(stored.inputFiles()) == 2 * partitions
+    assert sorted(stored.collect()) == sorted(rows.collect())

streaming_golden_alerts: read the stored bars as they are for the first alerts

Symptom: streaming_golden_alerts read the deliveries and the stored bars many times over before it computed any cross.
Evidence: For 0.11 GB of bars it read 44.0 million rows, although the feed has 3.2 million; the stored bars were joined to the touched exchanges, made distinct, and then copied twice.
Fix: The first alerts take every stored bar without joins or copies; later ones keep the bars of touched exchanges with a plain filter and write them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1405 -> 883 s, shuffle 7.39 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 2.65 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 675 -> 369 MB; at 6 GB of input CPU 6511 -> 3413 s, shuffle 45.31 -> 29.31 GB, spill 0.29 -> 0.29 GB, read 47.55 -> 17.03 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1624 -> 897 s, shuffle 7.39 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 2.65 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 675 -> 369 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from crossline.operators.alignment import home_exchange
 from crossline.operators.history import History
 from crossline.operators.ingest import BAR_COLUMNS, BAR_KEY, bar_rejects, current_bars
+from crossline.session import materialize
 from crossline.sources.tables import DAILY_BARS
 from crossline.streaming.store import VersionedTable
 
@@ -116,30 +117,33 @@ def refresh_alerts(spark: SparkSession, batch: DataFrame, root: str, factor: str
     bar_store, store = bar_store_of(spark, root), _alert_store(spark, root)
     number = store.number()
     content = store.content(number)
-    earlier_bars = _stored_bars(bar_store, bar_store.content(content.get("bars_version", 0)))
     earlier_homes = store.read(content.get("homes", []), HOMES)
     previous = store.read(content.get("alerts", []), ALERTS)
 
     bars_version = upsert_batch(spark, batch, root)
-    bars = _stored_bars(bar_store, bar_store.content(bars_version))
+    bars = _stored_bars(bar_store, bar_store.content(bars_version)).select("ticker", "trade_date", "close", "exchange_code")
     homes_written = store.write(home_exchange(bars).select("ticker", "exchange_code"))
     homes = store.read([homes_written], HOMES)
 
-    arrived = batch.select(*BAR_KEY).distinct()
-    tickers = arrived.select("ticker").distinct()
-    touched = (batch.select("exchange_code")
-               .unionByName(earlier_bars.join(arrived, list(BAR_KEY), "left_semi").select("exchange_code"))
-               .unionByName(earlier_homes.join(tickers, "ticker", "left_semi").select("exchange_code"))
-               .unionByName(homes.join(tickers, "ticker", "left_semi").select("exchange_code")).distinct())
-    touched = spark.createDataFrame(touched.collect(), "exchange_code string")      # at most all venues
-    on_touched = lambda df: df.join(F.broadcast(touched), "exchange_code", "left_semi")
-    listed = on_touched(homes).select("ticker")
-    affected = listed.unionByName(on_touched(earlier_homes).select("ticker")).distinct()
-
-    needed = on_touched(bars).unionByName(bars.join(affected, "ticker", "left_semi")).select(
-        "ticker", "trade_date", "close", "exchange_code").distinct()
-    fresh = (History(needed).crosses.where(F.col("factor") == factor).join(listed, "ticker", "left_semi")
-             .select("ticker", "cross_date"))
+    # Before the first alerts every exchange is new, so the stored bars are read as they are.
+    needed, listed, affected = bars, homes.select("ticker"), homes.select("ticker")
+    if number:
+        earlier_bars = _stored_bars(bar_store, bar_store.content(content["bars_version"]))
+        arrived = batch.select(*BAR_KEY).distinct()
+        tickers = arrived.select("ticker").distinct()
+        touched = (batch.select("exchange_code")
+                   .unionByName(earlier_bars.join(arrived, list(BAR_KEY), "left_semi").select("exchange_code"))
+                   .unionByName(earlier_homes.join(tickers, "ticker", "left_semi").select("exchange_code"))
+                   .unionByName(homes.join(tickers, "ticker", "left_semi").select("exchange_code")).distinct())
+        codes = [row.exchange_code for row in touched.collect()]      # at most all venues
+        on_touched = F.coalesce(F.col("exchange_code").isin(codes), F.lit(False))
+        listed = homes.where(on_touched).select("ticker")
+        affected = listed.unionByName(earlier_homes.where(on_touched).select("ticker")).distinct()
+        elsewhere = bars.where(~on_touched).join(affected, "ticker", "left_semi")
+        needed = materialize(bars.where(on_touched).unionByName(elsewhere))
+
+    fresh = (History(needed, materialize_shared=False).crosses.where(F.col("factor") == factor)
+             .join(listed, "ticker", "left_semi").select("ticker", "cross_date"))
     fresh_written = store.write(fresh)
     fresh = store.read([fresh_written], ALERTS)
     replaced = previous.join(affected, "ticker", "left_semi")

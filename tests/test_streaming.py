@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crossline import jobs
+from crossline.sources.tables import DAILY_BARS, Tables
 from crossline.streaming import bars as streamed_bars
 from crossline.streaming import company_info as streamed_info
 
@@ -70,6 +71,25 @@ def test_alerts_equal_the_batch_history(spark, small, tmp_path, factor):
     assert got == sorted(tuple(r) for r in history.collect())
 
 
+def counted(spark, bars, reads):
+    """``bars`` as deliveries that add 1 to ``reads`` each time they are read."""
+    def seen(rows):
+        reads.add(1)
+        return rows
+    return spark.createDataFrame(bars.rdd.coalesce(1).mapPartitions(seen), DAILY_BARS)
+
+
+def test_alerts_start_on_a_table_that_already_has_bars(spark, small, tmp_path):
+    """The first alerts cover all stored bars, also of exchanges and tickers that the batch leaves alone."""
+    bars, root, reads = Tables(spark, small).daily_bars, str(tmp_path / "out"), spark.sparkContext.accumulator(0)
+    venue = bars.agg({"exchange_code": "min"}).first()[0]
+    streamed_bars.upsert_batch(spark, bars, root)
+    streamed_bars.refresh_alerts(spark, counted(spark, bars.where(f"exchange_code = '{venue}'"), reads), root, "golden")
+    history = jobs.cross_history(spark, small).where("factor = 'golden'").select("ticker", "cross_date")
+    assert sorted(streamed_bars.current_alerts(spark, root).collect()) == sorted(history.collect())
+    assert reads.value <= 3
+
+
 def test_latest_company_info_survives_a_restart(spark, small, tmp_path):
     files = split_into_files(f"{small}/company_info.parquet", str(tmp_path / "parts"), 3, seed=7)
     feed, root, checkpoint = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")

streaming_drop_alerts: read each batch of deliveries fewer times

Symptom: streaming_drop_alerts read every batch again for its months, its exchanges and each comparison with stored bars.
Evidence: In the code, the first batch has three reads and each later one seven, all with every column.
Fix: An empty table isn't searched for months to merge with, and later batches keep their keys and exchanges in a small copy for all comparisons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1444 -> 884 s, shuffle 7.39 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 2.65 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 675 -> 369 MB; at 6 GB of input CPU 6478 -> 3466 s, shuffle 45.31 -> 29.31 GB, spill 0.29 -> 0.29 GB, read 47.57 -> 16.99 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1293 -> 833 s, shuffle 7.39 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 2.65 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 675 -> 369 MB.

@@ -73,7 +73,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     content = store.content(number)
     months = content.get("months", {})
     month = F.trunc("trade_date", "month")
-    touched = [str(row[0]) for row in batch.select(month).distinct().collect()]
+    # An empty table has no months to merge with, so the batch isn't searched for them.
+    touched = [str(row[0]) for row in batch.select(month).distinct().collect()] if months else []
     stored = store.read([months[m] for m in touched if m in months], DAILY_BARS)
     merged = current_bars(stored.select(*BAR_COLUMNS).unionByName(batch.select(*BAR_COLUMNS)), cluster_by_ticker=False)
     part = F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_MONTH))
@@ -129,12 +130,13 @@ def refresh_alerts(spark: SparkSession, batch: DataFrame, root: str, factor: str
     needed, listed, affected = bars, homes.select("ticker"), homes.select("ticker")
     if number:
         earlier_bars = _stored_bars(bar_store, bar_store.content(content["bars_version"]))
-        arrived = batch.select(*BAR_KEY).distinct()
+        # Reading a batch reads all its columns, so the few that are needed here are kept.
+        arrived = materialize(batch.select(*BAR_KEY, "exchange_code").distinct())
         tickers = arrived.select("ticker").distinct()
-        touched = (batch.select("exchange_code")
+        touched = (arrived.select("exchange_code")
                    .unionByName(earlier_bars.join(arrived, list(BAR_KEY), "left_semi").select("exchange_code"))
-                   .unionByName(earlier_homes.join(tickers, "ticker", "left_semi").select("exchange_code"))
-                   .unionByName(homes.join(tickers, "ticker", "left_semi").select("exchange_code")).distinct())
+                   .unionByName(earlier_homes.unionByName(homes).join(tickers, "ticker", "left_semi").select("exchange_code"))
+                   .distinct())
         codes = [row.exchange_code for row in touched.collect()]      # at most all venues
         on_touched = F.coalesce(F.col("exchange_code").isin(codes), F.lit(False))
         listed = homes.where(on_touched).select("ticker")

@@ -90,6 +90,17 @@ def test_alerts_start_on_a_table_that_already_has_bars(spark, small, tmp_path):
     assert reads.value <= 3
 
 
+def test_each_batch_is_read_a_few_times_only(spark, small, tmp_path):
+    """Bars, rejects and, once there are earlier ones, the months and keys that they meet."""
+    bars, root, reads = Tables(spark, small).daily_bars, str(tmp_path / "out"), []
+    for condition in ("day(trade_date) % 2 = 0", "day(trade_date) % 2 = 1"):
+        reads.append(spark.sparkContext.accumulator(0))
+        streamed_bars.refresh_alerts(spark, counted(spark, bars.where(condition), reads[-1]), root, "drop")
+    history = jobs.cross_history(spark, small).where("factor = 'drop'").select("ticker", "cross_date")
+    assert sorted(streamed_bars.current_alerts(spark, root).collect()) == sorted(history.collect())
+    assert [n.value for n in reads] == [2, 4]
+
+
 def test_latest_company_info_survives_a_restart(spark, small, tmp_path):
     files = split_into_files(f"{small}/company_info.parquet", str(tmp_path / "parts"), 3, seed=7)
     feed, root, checkpoint = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossline.operators.alignment import CALENDAR_BROADCAST_MAX_ROWS
 from crossline.operators.backtests import session_change
 from crossline.operators.indicators import ticker_window
 from crossline.session import materialize
@@ -25,8 +26,10 @@ def cross_event_study(flagged: DataFrame, before: int = 10, after: int = 21) ->
     of its exchange on that date.  A cross without one at an offset is left out
     there only.  ``standard_error`` is null for a single cross.
     """
-    changes = flagged.select("ticker", "exchange_code", "trade_date", "factor", session_change().alias("change"))
-    market = changes.groupBy("exchange_code", "trade_date").agg(F.avg("change").alias("market"))
+    changes = materialize(flagged.select("ticker", "exchange_code", "trade_date", "factor", session_change().alias("change")))
+    # One row per session of an exchange, like the calendar, so it is broadcast within the same limit.
+    market = materialize(changes.groupBy("exchange_code", "trade_date").agg(F.avg("change").alias("market")))
+    market = F.broadcast(market) if market.count() <= CALENDAR_BROADCAST_MAX_ROWS else market.hint("merge")
     excess = changes.join(market, ["exchange_code", "trade_date"]).withColumn("excess", F.col("change") - F.col("market"))
     offsets = range(-before, after + 1)
     around = F.array(*[F.struct(F.lit(n).alias("session_offset"), F.lag("excess", -n).over(ticker_window()).alias("excess")) for n in offsets])

@@ -1,6 +1,7 @@
 """Plan shape: pushed filters, no Python evaluation, partitioned windows."""
 
 import datetime as dt
+import re
 
 from crossline import session
 from crossline.operators.ingest import current_bars
@@ -85,3 +86,14 @@ def test_larger_tables_are_stored_in_more_buckets(spark, monkeypatch):
     stored = session.materialize_by(rows, "ticker")
     assert len(stored.inputFiles()) == 2 * partitions
     assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def test_event_study_moves_rows_only_by_ticker(spark, sf001):
+    """The exchanges' mean returns are sent to the rows, not the rows to them."""
+    from crossline.operators.corporate_actions import adjusted_flags
+    from crossline.operators.cross_studies import cross_event_study
+    from crossline.operators.history import History
+
+    t = Tables(spark, sf001)
+    plan = plan_text(cross_event_study(adjusted_flags(History(current_bars(t.daily_bars)), t.corporate_actions)))
+    assert "hashpartitioning(exchange_code" not in plan and plan.count("hashpartitioning(ticker") == 1, plan
